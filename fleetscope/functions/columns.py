@@ -13,13 +13,13 @@ EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 def epoch_seconds(col: str | Column) -> Column:
     """Whole seconds since 1970-01-01 of a timestamp_ntz, independent of the session zone."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestampdiff("SECOND", F.expr(EPOCH_NTZ), c)
+    return F.timestamp_diff("SECOND", F.expr(EPOCH_NTZ), c)
 
 
 def from_epoch(col: str | Column) -> Column:
     """timestamp_ntz for epoch seconds, independent of the session zone."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestampadd("SECOND", c, F.expr(EPOCH_NTZ))
+    return F.timestamp_add("SECOND", c, F.expr(EPOCH_NTZ))
 
 
 def round_half_up_ratio(num: Column, den: Column, scale: int, precision: int = 20) -> Column:
