@@ -16,6 +16,12 @@ def epoch_seconds(col: str | Column) -> Column:
     return F.timestamp_diff("SECOND", F.expr(EPOCH_NTZ), c)
 
 
+def epoch_micros(col: str | Column) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp_ntz, independent of the session zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), c)
+
+
 def from_epoch(col: str | Column) -> Column:
     """timestamp_ntz for epoch seconds, independent of the session zone."""
     c = F.col(col) if isinstance(col, str) else col
