@@ -104,3 +104,46 @@ def running(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str
     else:
         combined = F.greatest(F.col(out_col), F.col("_seq_carry"))
     return out.withColumn(out_col, combined).drop("_seq_v", "_seq_carry")
+
+
+def greedy_chain(rows: DataFrame, group: Sequence[str], pos: str, key: str, step: int,
+                 bucket_width: int) -> DataFrame:
+    """Positions reached from position 0 by ``next(i) = first j with key_j >= key_i + step``.
+
+    ``rows`` holds ``(group..., pos, key)`` with positions ``0..n-1`` per
+    group and ``key`` non-decreasing along them.  This is the greedy clock of
+    "accept, then skip everything closer than ``step``", computed without
+    walking the rows in order: each row's next pointer comes from an as-of
+    step over the keys, jump tables ``J_k = next^(2^k)`` are built by
+    self-joins, and the chain is expanded from position 0 with the largest
+    jump first.  Every step is an equi-join on ``(group, position)``, and the
+    number of rounds grows with the logarithm of the group size.  Lineage is
+    cut with reliable checkpoints.  Returns ``(group..., pos)``.
+    """
+    from fleetscope.session import checkpoint_root
+    checkpoint_root(rows.sparkSession)
+    group = list(group)
+    base = rows.select(*group, F.col(pos).alias("_pos"), F.col(key).alias("_key")).checkpoint()
+    probes = base.select(*group, (F.col("_key") + step).alias("_key"), F.lit(0).alias("_kind"),
+                         F.col("_pos").alias("_ord"), F.lit(None).cast("long").alias("_tpos"),
+                         F.col("_pos").alias("_src"))
+    points = base.select(*group, "_key", F.lit(1).alias("_kind"), F.col("_pos").alias("_ord"),
+                         F.col("_pos").cast("long").alias("_tpos"), F.lit(None).cast("long").alias("_src"))
+    u = (probes.unionByName(points)
+         .withColumn("_o1", -F.col("_key")).withColumn("_o2", -F.col("_kind")).withColumn("_o3", -F.col("_ord"))
+         .withColumn("_nb", -F.floor(F.col("_key") / bucket_width)))
+    u = carry_forward(u, group, "_nb", ["_o1", "_o2", "_o3"], "_tpos", "_nxt")
+    jump = (u.filter((F.col("_kind") == 0) & F.col("_nxt").isNotNull())
+            .select(*group, F.col("_src").alias("_pos"), "_nxt").checkpoint())
+    longest = base.groupBy(*group).count().agg(F.max("count")).collect()[0][0] or 0
+    levels = [jump]
+    while (1 << len(levels)) < longest:
+        j = levels[-1]
+        a = j.select(*group, "_pos", F.col("_nxt").alias("_mid"))
+        b = j.select(*group, F.col("_pos").alias("_mid"), "_nxt")
+        levels.append(a.join(b, [*group, "_mid"]).select(*group, "_pos", "_nxt").checkpoint())
+    path = base.filter(F.col("_pos") == 0).select(*group, "_pos")
+    for j in reversed(levels):
+        hop = path.join(j, [*group, "_pos"], "inner").select(*group, F.col("_nxt").alias("_pos"))
+        path = path.unionByName(hop).checkpoint()
+    return path.select(*group, F.col("_pos").alias(pos))

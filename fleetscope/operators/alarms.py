@@ -61,41 +61,12 @@ def _greedy_fold(pdf: pd.DataFrame, interval_us: int) -> pd.DataFrame:
 
 
 def _doubling_accept(big: DataFrame, interval_us: int) -> DataFrame:
-    """The greedy suppression clock of very long bursts, by pointer doubling.
-
-    Each event points at the first event of its burst at least ``interval``
-    later; accepted events are the path from the burst's first event.  Jump
-    tables ``J_k = next^(2^k)`` are built by self-joins, then the path is
-    expanded from the first event with the largest jump down to the smallest.
-    Every step is an equi-join on ``(burst, position)``; rounds grow with the
-    logarithm of the burst length.
-    """
-    checkpoint_root(big.sparkSession)
-    keys = ["burst"]
+    """The greedy suppression clock of very long bursts, by pointer doubling over joins."""
     ev = big.withColumn("_one", F.lit(1)).withColumn("day", _day())
-    ev = seq.running(ev, keys, "day", ["ts_us", "event_id"], "_one", "pos").withColumn("pos", F.col("pos") - 1)
-    ev = ev.select("burst", "event_id", "ts_us", "pos", "day").checkpoint()
-    probes = ev.select("burst", (F.col("ts_us") + interval_us).alias("ts_us"), F.lit(0).alias("kind"),
-                       F.col("event_id"), F.lit(None).cast("long").alias("tpos"), F.col("pos").alias("src"))
-    points = ev.select("burst", "ts_us", F.lit(1).alias("kind"), "event_id", F.col("pos").alias("tpos"),
-                       F.lit(None).cast("long").alias("src"))
-    u = (probes.unionByName(points)
-         .withColumn("o1", -F.col("ts_us")).withColumn("o2", -F.col("kind")).withColumn("o3", -F.col("event_id"))
-         .withColumn("nb", -F.floor(F.col("ts_us") / 86_400_000_000)))
-    u = seq.carry_forward(u, keys, "nb", ["o1", "o2", "o3"], "tpos", "nxt")
-    jump = u.filter(F.col("kind") == 0).select("burst", F.col("src").alias("pos"), "nxt") \
-        .filter(F.col("nxt").isNotNull()).checkpoint()
-    longest = big.groupBy("burst").count().agg(F.max("count")).collect()[0][0]
-    levels = [jump]
-    while (1 << len(levels)) < longest:
-        j = levels[-1]
-        nxt = j.alias("a").join(j.alias("b"), (F.col("a.burst") == F.col("b.burst")) & (F.col("a.nxt") == F.col("b.pos")))
-        levels.append(nxt.select(F.col("a.burst"), F.col("a.pos"), F.col("b.nxt")).checkpoint())
-    path = ev.filter(F.col("pos") == 0).select("burst", "pos")
-    for j in reversed(levels):
-        hop = path.join(j, ["burst", "pos"], "inner").select("burst", F.col("nxt").alias("pos"))
-        path = path.unionByName(hop).checkpoint()
-    return ev.join(path, ["burst", "pos"], "left_semi").select("event_id")
+    ev = seq.running(ev, ["burst"], "day", ["ts_us", "event_id"], "_one", "pos") \
+        .withColumn("pos", F.col("pos") - 1).select("burst", "event_id", "ts_us", "pos")
+    chain = seq.greedy_chain(ev, ["burst"], "pos", "ts_us", interval_us, 86_400_000_000)
+    return ev.join(chain, ["burst", "pos"], "left_semi").select("event_id")
 
 
 def suppress_repeats(events: DataFrame, classes: Sequence[int] = DEFAULT_SUPPRESSED,
