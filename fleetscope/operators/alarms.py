@@ -137,9 +137,12 @@ def alarm_enrichment(alarm_feed: DataFrame) -> DataFrame:
 
 def route(events: DataFrame, min_severity: dict[str, int] | None = None,
           class_lists: dict[str, Sequence[int]] | None = None,
-          sms_recipients: Sequence[str] = DEFAULT_SMS_RECIPIENTS) -> DataFrame:
+          sms_recipients: Sequence[str] | None = DEFAULT_SMS_RECIPIENTS) -> DataFrame:
     """One outbox row per event and channel that must receive it; sms fans out per recipient.
 
+    With ``sms_recipients=None`` there is no fan-out: one row per channel,
+    recipient null.
+
     The channel table is a literal array of a few structs, so routing is a
     generator over each row, not a join.
     """
@@ -151,8 +154,9 @@ def route(events: DataFrame, min_severity: dict[str, int] | None = None,
         for ch, m in min_severity.items()])
     ex = events.withColumn("ch", F.explode(channels))
     ex = ex.filter((F.col("severity") >= F.col("ch.min_sev")) | F.array_contains("ch.classes", F.col("class_id")))
-    recips = F.when(F.col("ch.channel") == "sms",
-                    F.array(*[F.lit(r) for r in sms_recipients])).otherwise(F.array(F.lit(None).cast("string")))
+    nobody = F.array(F.lit(None).cast("string"))
+    recips = (F.when(F.col("ch.channel") == "sms", F.array(*[F.lit(r) for r in sms_recipients])).otherwise(nobody)
+              if sms_recipients else nobody)
     ex = ex.withColumn("recipient", F.explode(recips)).withColumn("channel", F.col("ch.channel"))
     syslog = F.when(F.col("channel") == "syslog", code_label("severity", SYSLOG_LEVELS))
     return ex.withColumn("syslog_level", syslog).drop("ch")

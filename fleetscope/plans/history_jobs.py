@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.operators import checkpoints, statistics
 from fleetscope.operators.findings import fleet_findings as run_checks
-from fleetscope.session import new_work_dir
+from fleetscope.session import list_dirs, new_work_dir
 from fleetscope.sources import snapshots, unload
 from fleetscope.sources.tables import read_table
 
@@ -31,14 +31,7 @@ def _version_no(path: str | None) -> int:
 
 
 def _latest_version(spark: SparkSession, dest: str) -> str | None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(dest)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(hpath)
-                   if s.getPath().getName().startswith("v")
-                   and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
+    names = [n for n in list_dirs(spark, dest) if n.startswith("v")]
     return f"{dest}/{names[-1]}" if names else None
 
 
