@@ -27,58 +27,110 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in names]
 
 
-def previous(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
-             cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
-    """Add ``prefix + c``: the value of ``c`` in the previous row of the same key."""
-    keys, order, cols = list(keys), list(order), list(cols)
+_FULL = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+# Operations of a sequence pass: how a row's value is computed inside its
+# bucket, which per-bucket summary repairs it, and how summaries combine.
+OPS = ("lag", "lead", "last", "last_before", "sum", "sum_before", "max", "max_before")
+
+
+def sequence_pass(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
+                  ops: Sequence[tuple[str, str, str | Column]], materialize: bool = True) -> DataFrame:
+    """Several ordered per-key operations in one pass, exact across buckets.
+
+    ``ops`` holds ``(out_col, op, col)`` with ``op`` one of :data:`OPS`:
+    ``lag``/``lead`` (previous / next row's value), ``last`` (latest non-null
+    value up to and including the row; ``last_before`` excludes it), and
+    running ``sum``/``max`` (``*_before`` excludes the row).
+
+    One window pass runs per ``(keys, bucket)``; one summary row per bucket
+    (its edge values, last non-null values and totals) is carried to the
+    following or preceding buckets through a window over the small bucket
+    table and joined back.  The input is referenced twice (rows and
+    summaries), so it is first cut from its lineage with a reliable
+    checkpoint unless ``materialize`` is false; chained passes therefore stay
+    linear instead of recomputing their inputs.
+    """
+    keys, order = list(keys), list(order)
+    base = df.checkpoint() if materialize else df
     wb = Window.partitionBy(*keys, bucket).orderBy(*order)
-    out = df.withColumn("_seq_rn", F.row_number().over(wb))
-    for c in cols:
-        out = out.withColumn(prefix + c, F.lag(c).over(wb))
-    last = (df.groupBy(*keys, bucket)
-            .agg(F.max_by(F.struct(*_cols(cols)), F.struct(*_cols(order))).alias("_seq_last")))
+    full = wb.rowsBetween(*_FULL)
+    desc = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c).desc() for c in order])
+    out = base.withColumn("_seq_first", F.row_number().over(wb) == 1) \
+        .withColumn("_seq_last", F.row_number().over(desc) == 1)
+    summaries, fixes = [], []
+    for i, (name, op, col) in enumerate(ops):
+        if op not in OPS:
+            raise ValueError(f"unknown sequence operation {op!r}")
+        c = F.col(col) if isinstance(col, str) else col
+        s_name = f"_seq_s{i}"
+        if op == "lag":
+            out = out.withColumn(name, F.lag(c).over(wb))
+            summaries.append((s_name, F.last(c).over(full), "lag"))
+        elif op == "lead":
+            out = out.withColumn(name, F.lead(c).over(wb))
+            summaries.append((s_name, F.first(c).over(full), "lead"))
+        elif op in ("last", "last_before"):
+            end = Window.currentRow if op == "last" else -1
+            out = out.withColumn(name, F.last(c, ignorenulls=True).over(wb.rowsBetween(_PRE, end)))
+            summaries.append((s_name, F.last(c, ignorenulls=True).over(full), "last"))
+        else:
+            agg = F.sum if op.startswith("sum") else F.max
+            end = Window.currentRow if not op.endswith("_before") else -1
+            out = out.withColumn(name, agg(c).over(wb.rowsBetween(_PRE, end)))
+            summaries.append((s_name, agg(c).over(full), op.split("_")[0]))
+        fixes.append((name, op, s_name))
+    per = out.withColumns({n: e for n, e, _ in summaries}).filter(F.col("_seq_last")) \
+        .select(*keys, bucket, *[n for n, _, _ in summaries])
     wk = Window.partitionBy(*keys).orderBy(bucket)
-    carry = last.select(*keys, bucket, F.lag("_seq_last").over(wk).alias("_seq_carry"))
+    before = wk.rowsBetween(_PRE, -1)
+    carries = []
+    for n, _, kind in summaries:
+        if kind == "lag":
+            carries.append(F.lag(n).over(wk).alias(n))
+        elif kind == "lead":
+            carries.append(F.lead(n).over(wk).alias(n))
+        elif kind == "last":
+            carries.append(F.last(n, ignorenulls=True).over(before).alias(n))
+        elif kind == "sum":
+            carries.append(F.sum(n).over(before).alias(n))
+        else:
+            carries.append(F.max(n).over(before).alias(n))
+    carry = per.select(*keys, bucket, *carries)
     out = out.join(carry, [*keys, bucket], "left")
-    for c in cols:
-        out = out.withColumn(prefix + c, F.when(F.col("_seq_rn") == 1, F.col(f"_seq_carry.{c}"))
-                             .otherwise(F.col(prefix + c)))
-    return out.drop("_seq_rn", "_seq_carry")
+    for name, op, s_name in fixes:
+        cur, car = F.col(name), F.col(s_name)
+        if op == "lag":
+            val = F.when(F.col("_seq_first"), car).otherwise(cur)
+        elif op == "lead":
+            val = F.when(F.col("_seq_last"), car).otherwise(cur)
+        elif op in ("last", "last_before"):
+            val = F.coalesce(cur, car)
+        elif op.startswith("sum"):
+            val = F.when(cur.isNull() & car.isNull(), F.lit(None)).otherwise(
+                F.coalesce(cur, F.lit(0)) + F.coalesce(car, F.lit(0)))
+        else:
+            val = F.greatest(cur, car)
+        out = out.withColumn(name, val)
+    return out.drop("_seq_first", "_seq_last", *[n for n, _, _ in summaries])
+
+
+def previous(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
+             cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
+    """Add ``prefix + c``: the value of ``c`` in the previous row of the same key."""
+    return sequence_pass(df, keys, bucket, order, [(prefix + c, "lag", c) for c in cols])
 
 
 def following(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
               cols: Sequence[str], prefix: str = "next_") -> DataFrame:
     """Add ``prefix + c``: the value of ``c`` in the next row of the same key."""
-    keys, order, cols = list(keys), list(order), list(cols)
-    wb = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c).desc() for c in order])
-    out = df.withColumn("_seq_rn", F.row_number().over(wb))
-    for c in cols:
-        out = out.withColumn(prefix + c, F.lag(c).over(wb))
-    first = (df.groupBy(*keys, bucket)
-             .agg(F.min_by(F.struct(*_cols(cols)), F.struct(*_cols(order))).alias("_seq_first")))
-    wk = Window.partitionBy(*keys).orderBy(bucket)
-    carry = first.select(*keys, bucket, F.lead("_seq_first").over(wk).alias("_seq_carry"))
-    out = out.join(carry, [*keys, bucket], "left")
-    for c in cols:
-        out = out.withColumn(prefix + c, F.when(F.col("_seq_rn") == 1, F.col(f"_seq_carry.{c}"))
-                             .otherwise(F.col(prefix + c)))
-    return out.drop("_seq_rn", "_seq_carry")
+    return sequence_pass(df, keys, bucket, order, [(prefix + c, "lead", c) for c in cols])
 
 
 def carry_forward(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
                   col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the latest non-null ``col`` at or before each row of the same key."""
-    keys, order = list(keys), list(order)
-    wb = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(_PRE, Window.currentRow)
-    out = df.withColumn(out_col, F.last(col, ignorenulls=True).over(wb))
-    last = (df.groupBy(*keys, bucket)
-            .agg(F.max_by(F.col(col), F.when(F.col(col).isNotNull(), F.struct(*_cols(order))))
-                 .alias("_seq_last")))
-    wk = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(_PRE, -1)
-    carry = last.select(*keys, bucket, F.last("_seq_last", ignorenulls=True).over(wk).alias("_seq_carry"))
-    return (out.join(carry, [*keys, bucket], "left")
-            .withColumn(out_col, F.coalesce(F.col(out_col), F.col("_seq_carry")))
-            .drop("_seq_carry"))
+    return sequence_pass(df, keys, bucket, order, [(out_col, "last", col)])
 
 
 def running(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
@@ -87,23 +139,7 @@ def running(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str
 
     With ``inclusive`` the row itself counts; otherwise only rows before it.
     """
-    keys, order = list(keys), list(order)
-    agg = {"sum": F.sum, "max": F.max}[how]
-    c = F.col(col) if isinstance(col, str) else col
-    df = df.withColumn("_seq_v", c)
-    end = Window.currentRow if inclusive else -1
-    wb = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(_PRE, end)
-    out = df.withColumn(out_col, agg("_seq_v").over(wb))
-    per = df.groupBy(*keys, bucket).agg(agg("_seq_v").alias("_seq_b"))
-    wk = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(_PRE, -1)
-    carry = per.select(*keys, bucket, agg("_seq_b").over(wk).alias("_seq_carry"))
-    out = out.join(carry, [*keys, bucket], "left")
-    if how == "sum":
-        combined = F.coalesce(F.col(out_col), F.lit(0)) + F.coalesce(F.col("_seq_carry"), F.lit(0))
-        combined = F.when(F.col(out_col).isNull() & F.col("_seq_carry").isNull(), F.lit(None)).otherwise(combined)
-    else:
-        combined = F.greatest(F.col(out_col), F.col("_seq_carry"))
-    return out.withColumn(out_col, combined).drop("_seq_v", "_seq_carry")
+    return sequence_pass(df, keys, bucket, order, [(out_col, how if inclusive else f"{how}_before", col)])
 
 
 def greedy_chain(rows: DataFrame, group: Sequence[str], pos: str, key: str, step: int,

@@ -57,16 +57,16 @@ def uptime_intervals(stamped: DataFrame) -> DataFrame:
              .filter(F.col("kind").isNotNull())
              .withColumn("day", F.to_date("event_ts")))
     keys = ["instance_id"]
-    beats = seq.previous(beats, keys, "day", ORDER, ["event_ts"], prefix="hb_")
+    state_kind = F.when(F.col("kind") != "H", F.col("kind"))
+    beats = seq.sequence_pass(beats, keys, "day", ORDER, [
+        ("hb_event_ts", "lag", "event_ts"),
+        ("prev_kind", "last_before", state_kind),
+        ("_known", "max_before", F.when(F.col("kind").isin("O", "X"), 1).otherwise(0)),
+    ])
     last_beat = beats.groupBy("instance_id").agg(F.max("event_ts").alias("last_beat"))
-
-    states = beats.filter(F.col("kind") != "H").withColumn(
-        "_ox", F.when(F.col("kind").isin("O", "X"), 1).otherwise(0))
-    states = seq.previous(states, keys, "day", ORDER, ["kind"], prefix="prev_")
-    states = seq.running(states, keys, "day", ORDER, "_ox", "_known", how="max", inclusive=False)
     prior = (F.when(F.coalesce(F.col("_known"), F.lit(0)) == 0, F.lit("unknown"))
              .when(F.col("prev_kind").isin("O", "C"), F.lit("online")).otherwise(F.lit("offline")))
-    states = states.withColumn("prior", prior)
+    states = beats.filter(F.col("kind") != "H").withColumn("prior", prior)
     k = F.col("kind")
     opens = ((k == "X") | ((k == "O") & (F.col("prior") != "online"))
              | ((k == "C") & (F.col("prior") == "offline")) | ((k == "S") & (F.col("prior") == "online")))

@@ -13,8 +13,16 @@ SNAPSHOT_TABLES = ["dbspaces", "dbchunks", "partition_snapshots", "session_snaps
 
 
 def dedup_with_counts(df: DataFrame) -> DataFrame:
-    """Distinct rows with ``_copies``, the number of times each arrived (one shuffle)."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    """Distinct rows with ``day`` and ``_copies``, the number of times each row arrived.
+
+    Rows are hash-partitioned by ``(instance_id, day)`` once; the grouping on
+    all columns reuses that partitioning, and so does the partitioned write,
+    so each task writes whole day folders and there is a single shuffle.
+    """
+    cols = df.columns
+    return (df.withColumn("day", F.to_date("snapshot_ts")).repartition("instance_id", "day")
+            .groupBy("instance_id", "day", *[c for c in cols if c != "instance_id"])
+            .agg(F.count(F.lit(1)).alias("_copies")))
 
 
 def load_report(name: str, counted: DataFrame) -> DataFrame:
@@ -31,7 +39,7 @@ def load_snapshot_table(name: str, df: DataFrame, dest: str) -> DataFrame:
     report; a rerun overwrites the days it covers.
     """
     counted = dedup_with_counts(df).persist(StorageLevel.MEMORY_AND_DISK)
-    (counted.drop("_copies").withColumn("day", F.to_date("snapshot_ts"))
+    (counted.drop("_copies")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("instance_id", "day").parquet(f"{dest}/{name}"))
     return load_report(name, counted)
