@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.columns import code_label, epoch_seconds, has_bit, trunc_ratio
+from fleetscope.functions.columns import code_label, epoch_seconds, from_epoch, has_bit, trunc_ratio
 from fleetscope.functions.labels import ISOLATION_LEVELS, PARTITION_COUNTERS
 from fleetscope.operators.catalog import partition_labels
 from fleetscope.sources.tables import SNAPSHOT
@@ -290,3 +290,34 @@ SELECT p.instance_id, p.snapshot_ts, p.partnum, l.label, l.content, {', '.join('
 FROM partition_snapshots p JOIN l USING (instance_id, snapshot_ts, partnum)
 WHERE p.dbsname = 'billing' AND ({' OR '.join('p.' + c + ' <> 0' for c in PARTITION_COUNTERS)})
 """
+
+
+def session_detail(sessions: DataFrame, threads: DataFrame, partitions: DataFrame | None = None,
+                   users: Sequence[str] | None = None) -> DataFrame:
+    """One nested row per session: identity, memory, times, its threads and its temporary tables.
+
+    Child rows are collected per ``(snapshot, sid)`` (one session's threads, a
+    small group) and joined to the session row.  When selecting by user,
+    threads whose status ends in D or F (finished work) are left out.
+    """
+    from fleetscope.operators.tempspace import temp_object_classification
+    s = sessions.filter(F.col("username").isin(list(users))) if users else sessions
+    t = threads.filter(F.col("sid") != 0).withColumn("status", thread_status())
+    if users:
+        t = t.filter(~F.substring("status", 7, 1).isin("D", "F"))
+    kids = t.groupBy(*SNAPSHOT, "sid").agg(F.sort_array(F.collect_list(F.struct(
+        "tid", "name", "status", "nlocks", "nreads", "nwrites", "lockreqs", "lockwts", "cpu_time",
+        "iowaittime"))).alias("threads"))
+    now = epoch_seconds("snapshot_ts")
+    out = s.select(*SNAPSHOT, "sid", "username", "hostname", "progname", "pid", "dbname",
+                   F.struct("memtotal", "memused").alias("memory"),
+                   from_epoch("connected").alias("connected_at"),
+                   (now - F.col("connected")).alias("connected_s"),
+                   code_label("isolation", ISOLATION_LEVELS).alias("isolation_label"), "lockmode")
+    out = out.join(kids, SNAPSHOT + ["sid"], "left")
+    if partitions is not None:
+        temps = (temp_object_classification(partitions, s)
+                 .groupBy(*SNAPSHOT, "sid").agg(F.sort_array(F.collect_list(F.struct(
+                     "partnum", "tabname", "kind", "nptotal"))).alias("temp_tables")))
+        out = out.join(temps, SNAPSHOT + ["sid"], "left")
+    return out

@@ -193,3 +193,77 @@ SELECT instance_id, snapshot_ts, 'total', total, NULL::DOUBLE,
        CASE WHEN total >= 5 AND total > 3000 THEN 3 END
 FROM c
 """
+
+
+def extents_check(partitions: DataFrame, red_extents: int = 150, yellow_extents: int = 80,
+                  red_left: int = 20, yellow_left: int = 40,
+                  skip_databases: Sequence[str] = ("sysmaster",)) -> DataFrame:
+    """Partitions with too many extents, or too few extents left in their header page.
+
+    ``extents`` is the partition's extent count.  Extents left are the header
+    page's free bytes div 8; the snapshots carry that only when a
+    ``header_free`` column is present, otherwise the left-rules stay silent.
+    RED if extents > ``red_extents`` or left < ``red_left``; YELLOW if
+    extents > ``yellow_extents`` or left < ``yellow_left``.  Class 912.
+    """
+    p = partitions.filter(~F.col("dbsname").isin(list(skip_databases)))
+    left = (F.floor(F.col("header_free") / 8) if "header_free" in partitions.columns
+            else F.lit(None)).cast("long")
+    ext = F.col("nextns").cast("long")
+    color = (F.when((ext > red_extents) | (left < red_left), "RED")
+             .when((ext > yellow_extents) | (left < yellow_left), "YELLOW"))
+    obj = F.concat(F.col("dbsname"), F.lit(":"), F.col("tabname"),
+                   F.when(F.col("fragment").isNotNull(), F.concat(F.lit("@"), F.col("fragment"))).otherwise(""))
+    return p.select(*SNAPSHOT, "partnum", obj.alias("object"), ext.alias("extents"), left.alias("extents_left"),
+                    color.alias("color"), color_severity(color).alias("severity"), F.lit(912).alias("class_id"))
+
+
+# Built-in check settings: (task, setting) -> value.
+DEFAULT_SETTINGS = {
+    ("space", "red"): "95", ("space", "yellow"): "90", ("space", "exclude"): "rootdbs,plogdbs,llogdbs",
+    ("pages", "red"): "14000000", ("pages", "yellow"): "10000000", ("pages", "exclude"): "",
+    ("memory", "red"): "15000000", ("memory", "yellow"): "10000000", ("memory", "exclude"): "",
+}
+
+
+def resolve_thresholds(objects: DataFrame, settings: DataFrame | None = None,
+                       defaults: dict | None = None) -> DataFrame:
+    """Effective setting per object: object override, else task setting, else built-in default.
+
+    ``objects`` holds ``(instance_id, task, object)``; ``settings`` holds
+    ``(task, object, setting, value)`` with a null object for task-wide
+    values.  An object named in its task's ``exclude`` list (comma-separated,
+    exact names) gets no rows.  The configuration tables are small and
+    broadcast; the objects are not shuffled.
+    """
+    spark = objects.sparkSession
+    defaults = defaults or DEFAULT_SETTINGS
+    dflt = spark.createDataFrame([(t, s, v) for (t, s), v in defaults.items()], "task string, setting string, dvalue string")
+    if settings is None:
+        settings = spark.createDataFrame([], "task string, object string, setting string, value string")
+    task_wide = settings.filter(F.col("object").isNull()).select("task", "setting", F.col("value").alias("tvalue"))
+    per_obj = settings.filter(F.col("object").isNotNull()).select("task", "object", "setting",
+                                                                   F.col("value").alias("ovalue"))
+    names = dflt.select("task", "setting").unionByName(settings.select("task", "setting")).distinct()
+    grid = objects.join(F.broadcast(names), "task")
+    eff = (grid.join(F.broadcast(per_obj), ["task", "object", "setting"], "left")
+           .join(F.broadcast(task_wide), ["task", "setting"], "left")
+           .join(F.broadcast(dflt), ["task", "setting"], "left")
+           .withColumn("value", F.coalesce("ovalue", "tvalue", "dvalue"))
+           .withColumn("source", F.when(F.col("ovalue").isNotNull(), "object")
+                       .when(F.col("tvalue").isNotNull(), "task").when(F.col("dvalue").isNotNull(), "default")))
+    excl = (eff.filter(F.col("setting") == "exclude")
+            .select("instance_id", "task", "object",
+                    F.array_contains(F.split(F.coalesce("value", F.lit("")), ","), F.col("object")).alias("_x")))
+    return (eff.filter(F.col("setting") != "exclude").join(excl, ["instance_id", "task", "object"], "left")
+            .filter(~F.coalesce("_x", F.lit(False)))
+            .select("instance_id", "task", "object", "setting", "value", "source"))
+
+
+EXTENTS_CHECK_SQL = """
+SELECT instance_id, snapshot_ts, partnum, dbsname || ':' || tabname || coalesce('@' || fragment, '') AS object,
+       nextns::BIGINT AS extents, NULL::BIGINT AS extents_left,
+       CASE WHEN nextns > 150 THEN 'RED' WHEN nextns > 80 THEN 'YELLOW' END AS color,
+       CASE WHEN nextns > 150 THEN 4 WHEN nextns > 80 THEN 3 END AS severity, 912 AS class_id
+FROM partition_snapshots WHERE dbsname <> 'sysmaster'
+"""
