@@ -96,7 +96,7 @@ def read_unload(spark: SparkSession, path: str, schema: T.StructType, sep: str =
     """Read unload text files into typed rows."""
     if not multiline:
         return parse_unload(spark.read.text(path), schema, sep)
-    whole = spark.read.option("wholetext", True).text(path)
+    whole = spark.read.text(path, wholetext=True)
     records = whole.select(F.explode(F.split(_protect(F.col("value"), sep), "\n")).alias("value")) \
         .filter(F.col("value") != "")
     return parse_unload(records, schema, sep, protected=True)
