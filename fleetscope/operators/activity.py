@@ -321,3 +321,80 @@ def session_detail(sessions: DataFrame, threads: DataFrame, partitions: DataFram
                      "partnum", "tabname", "kind", "nptotal"))).alias("temp_tables")))
         out = out.join(temps, SNAPSHOT + ["sid"], "left")
     return out
+
+
+def session_sql(statements: DataFrame, sql_trace: DataFrame | None = None,
+                sids: Sequence[int] | None = None) -> DataFrame:
+    """Per session, the current main statement with its counters, and the last traced statement.
+
+    ``statements`` holds ``(instance_id, snapshot_ts, sid, stmt_type, sql_text,
+    estcost, estrows, last_sql_text)``; ``sql_trace`` holds ``(instance_id,
+    snapshot_ts, sid, sql_id, sql_text)``.  The traced statement is the one
+    with the highest ``sql_id`` (``max_by``, no self join); without a trace
+    the session's own last statement is used.
+    """
+    s = statements.filter(F.col("sid").isin(list(sids))) if sids else statements
+    if sql_trace is not None:
+        last = sql_trace.groupBy(*SNAPSHOT, "sid").agg(F.max_by("sql_text", "sql_id").alias("traced_sql"),
+                                                     F.max("sql_id").alias("traced_sql_id"))
+        s = s.join(last, SNAPSHOT + ["sid"], "left")
+    else:
+        s = s.withColumn("traced_sql", F.lit(None).cast("string")).withColumn("traced_sql_id", F.lit(None).cast("long"))
+    return s.select(*SNAPSHOT, "sid", "stmt_type", F.col("sql_text").alias("current_sql"), "estcost", "estrows",
+                    "traced_sql_id", F.coalesce("traced_sql", "last_sql_text").alias("last_sql"))
+
+
+def session_listeners(connections: DataFrame, listeners: DataFrame, sids: Sequence[int] | None = None,
+                      users: Sequence[str] | None = None) -> DataFrame:
+    """The listener each session came through; sessions without one came through shared memory.
+
+    ``listeners``: ``(instance_id, listener, service, host)``; a listener
+    without a host borrows host and service name from one with the same
+    service.  ``connections``: ``(instance_id, snapshot_ts, sid, username,
+    listener)``.
+    """
+    named = listeners.filter(F.col("host").isNotNull()).groupBy("instance_id", "service").agg(
+        F.min("host").alias("_host"))
+    fixed = (listeners.join(named, ["instance_id", "service"], "left")
+             .select("instance_id", "listener", "service", F.coalesce("host", "_host").alias("host")))
+    c = connections
+    if sids:
+        c = c.filter(F.col("sid").isin(list(sids)))
+    if users:
+        c = c.filter(F.col("username").isin(list(users)))
+    j = c.join(fixed, ["instance_id", "listener"], "left")
+    return j.select(*SNAPSHOT, "sid", "username", F.coalesce("listener", F.lit("shared memory")).alias("listener"),
+                    "service", "host")
+
+
+def top_cached_partitions(buffer_usage: DataFrame, partitions: DataFrame, n: int | None = 20) -> DataFrame:
+    """Partitions ranked per snapshot and buffer pool by buffer pages held.
+
+    ``buffer_usage``: ``(instance_id, snapshot_ts, pool, partnum, total,
+    index_pages, data_pages, other_pages, dirty)``.  Partitions missing from
+    the snapshot are named ``UNKNOWN:<partnum>``.
+    """
+    w = Window.partitionBy(*SNAPSHOT, "pool").orderBy(F.col("total").desc(), F.col("partnum"))
+    ranked = buffer_usage.withColumn("rank", F.row_number().over(w))
+    if n:
+        ranked = ranked.filter(F.col("rank") <= n)
+    names = partitions.select(*SNAPSHOT, "partnum", F.concat_ws(":", "dbsname", "tabname").alias("_name"))
+    return (ranked.join(names, SNAPSHOT + ["partnum"], "left")
+            .withColumn("object", F.coalesce("_name", F.concat(F.lit("UNKNOWN:"), F.col("partnum").cast("string"))))
+            .select(*SNAPSHOT, "pool", "partnum", "object", "total", "index_pages", "data_pages", "other_pages",
+                    "dirty", "rank"))
+
+
+def load_job_status(sessions: DataFrame, load_runs: DataFrame,
+                    not_found: str = "(?i)job .* not found") -> DataFrame:
+    """The latest load result per session; a not-found message forces code 2, no run gives -2.
+
+    ``load_runs``: ``(instance_id, sid, run_id, code, output)``.
+    """
+    last = load_runs.groupBy("instance_id", "sid").agg(
+        F.max_by(F.struct("run_id", "code", "output"), "run_id").alias("r"))
+    j = sessions.select(*SNAPSHOT, "sid", "username").join(last, ["instance_id", "sid"], "left")
+    code = (F.when(F.col("r").isNull(), F.lit(-2))
+            .when(F.coalesce(F.col("r.output"), F.lit("")).rlike(not_found), F.lit(2))
+            .otherwise(F.col("r.code")))
+    return j.select(*SNAPSHOT, "sid", "username", F.col("r.run_id").alias("run_id"), code.cast("int").alias("code"))

@@ -160,3 +160,42 @@ UNION ALL SELECT 'dbname', count(*), count(*) - count(dbname), count(DISTINCT db
 UNION ALL SELECT 'isolation', count(*), count(*) - count(isolation), count(DISTINCT isolation),
        min(isolation)::VARCHAR, max(isolation)::VARCHAR FROM session_snapshots
 """
+
+
+def plan_statistics(columns: DataFrame, indexes: DataFrame, quick_low: bool = False) -> DataFrame:
+    """Distribution modes per table: HIGH, MEDIUM and LOW column lists.
+
+    ``columns``: ``(tabid, colno, colname)``; ``indexes``: ``(tabid, idxname,
+    parts)`` with up to 16 column numbers, negative for descending, 0 ending
+    the list.  HIGH takes columns that lead an index, MEDIUM the other
+    columns, LOW all indexed columns (the whole table when it has no index).
+    With ``quick_low``, LOW takes the unindexed columns instead, or the first
+    indexed column when every column is indexed.
+    """
+    parts = indexes.select("tabid", "idxname", F.posexplode("parts").alias("pos", "part")) \
+        .filter(F.col("part") != 0) \
+        .select("tabid", "idxname", "pos", F.abs("part").alias("colno"))
+    stop = indexes.select("tabid", "idxname", F.array_position("parts", F.lit(0)).alias("_end"))
+    parts = parts.join(stop, ["tabid", "idxname"]).filter((F.col("_end") == 0) | (F.col("pos") < F.col("_end") - 1))
+    leading = parts.filter(F.col("pos") == 0).select("tabid", "colno").distinct()
+    indexed = parts.select("tabid", "colno").distinct()
+    cols = columns.select("tabid", "colno", "colname")
+    high = cols.join(leading, ["tabid", "colno"], "left_semi")
+    medium = cols.join(leading, ["tabid", "colno"], "left_anti")
+    in_idx = cols.join(indexed, ["tabid", "colno"], "left_semi")
+    has_index = indexed.select("tabid").distinct()
+    if quick_low:
+        un = cols.join(indexed, ["tabid", "colno"], "left_anti")
+        first = in_idx.groupBy("tabid").agg(F.min_by("colname", "colno").alias("colname"))
+        low = un.select("tabid", "colname").unionByName(
+            first.join(un.select("tabid").distinct(), "tabid", "left_anti"))
+    else:
+        low = in_idx.select("tabid", "colname").unionByName(
+            cols.join(has_index, "tabid", "left_anti").select("tabid", F.lit("*").alias("colname")).distinct())
+
+    def listed(df, mode):
+        return df.groupBy("tabid").agg(F.sort_array(F.collect_set("colname")).alias("columns")) \
+            .withColumn("mode", F.lit(mode))
+    return listed(high.select("tabid", "colname"), "HIGH").unionByName(
+        listed(medium.select("tabid", "colname"), "MEDIUM")).unionByName(listed(low, "LOW")) \
+        .select("tabid", "mode", "columns")
