@@ -118,3 +118,115 @@ SELECT t.instance_id, t.snapshot_ts, t.owner, t.partnum, t.dbsname, t.tabname, t
        t.pagesize, t.kind, u.sid, u.owner_sessions
 FROM t JOIN u USING (instance_id, snapshot_ts, owner)
 """
+
+
+# Column type codes of the server's catalog and their SQL names.
+COLUMN_TYPES = {
+    0: "CHAR", 1: "SMALLINT", 2: "INTEGER", 3: "FLOAT", 4: "SMALLFLOAT", 5: "DECIMAL", 6: "SERIAL", 7: "DATE",
+    8: "MONEY", 9: "NULL", 10: "DATETIME", 11: "BYTE", 12: "TEXT", 13: "VARCHAR", 14: "INTERVAL", 15: "NCHAR",
+    16: "NVARCHAR", 17: "INT8", 18: "SERIAL8", 19: "SET", 20: "MULTISET", 21: "LIST", 22: "ROW", 23: "COLLECTION",
+    40: "LVARCHAR", 41: "BLOB", 43: "LVARCHAR", 45: "BOOLEAN", 52: "BIGINT", 53: "BIGSERIAL",
+}
+# Datetime and interval qualifier units by their code; 11 to 15 are FRACTION(1) to FRACTION(5).
+TIME_UNITS = {0: "YEAR", 2: "MONTH", 4: "DAY", 6: "HOUR", 8: "MINUTE", 10: "SECOND"}
+NOT_NULL_BIT = 256
+UNIQUE_INDEX_FLAG = 8
+
+
+def _unit(code: F.Column) -> F.Column:
+    expr = F.when(code >= 11, F.concat(F.lit("FRACTION("), (code - 10).cast("string"), F.lit(")")))
+    for k, v in TIME_UNITS.items():
+        expr = expr.when(code == k, F.lit(v))
+    return expr
+
+
+def column_type_text(coltype: F.Column, collength: F.Column) -> F.Column:
+    """SQL type text of a coded column type and length, with NOT NULL when bit 256 is set."""
+    base = F.pmod(coltype, F.lit(256))
+    name = None
+    for k, v in COLUMN_TYPES.items():
+        name = F.when(base == k, F.lit(v)) if name is None else name.when(base == k, F.lit(v))
+    name = name.otherwise(F.concat(F.lit("TYPE"), base.cast("string")))
+    ln = F.when(collength < 0, collength + 65536).otherwise(collength)
+    prec, scale = F.floor(collength / 256), F.pmod(collength, F.lit(256))
+    text = (F.when(base.isin(0, 15), F.concat(name, F.lit("("), collength.cast("string"), F.lit(")")))
+            .when(base.isin(5, 8), F.concat(name, F.lit("("), prec.cast("string"),
+                                            F.when(scale != 255, F.concat(F.lit(","), scale.cast("string")))
+                                            .otherwise(F.lit("")), F.lit(")")))
+            .when(base.isin(10, 14), F.concat(name, F.lit(" "), _unit(F.shiftright(collength, 4).bitwiseAND(15)),
+                                              F.lit(" TO "), _unit(collength.bitwiseAND(15))))
+            .when(base.isin(13, 16, 40), F.concat(name, F.lit("("), F.pmod(ln, F.lit(256)).cast("string"),
+                                                  F.when(F.floor(ln / 256) > 0,
+                                                         F.concat(F.lit(","), F.floor(ln / 256).cast("string")))
+                                                  .otherwise(F.lit("")), F.lit(")")))
+            .otherwise(name))
+    return F.when(coltype.bitwiseAND(NOT_NULL_BIT) != 0,
+                  F.concat(text, F.lit(" NOT NULL"))).otherwise(text)
+
+
+def describe_temp_tables(columns: DataFrame, indexes: DataFrame) -> DataFrame:
+    """One readable definition per temporary table from its coded column and index rows.
+
+    ``columns``: ``(instance_id, snapshot_ts, partnum, tabname, colno, colname,
+    coltype, collength)``; ``indexes``: ``(instance_id, snapshot_ts, partnum,
+    idxname, idxflags, parts)`` with parts as in the statistics planner.
+    Columns are ordered by number with a sorted array of structs; an index's
+    parts are resolved to names with one equi-join.
+    """
+    key = [*SNAPSHOT, "partnum"]
+    cols = columns.select(*key, "tabname", "colno", "colname",
+                          column_type_text(F.col("coltype"), F.col("collength")).alias("typ"))
+    table = cols.groupBy(*key, "tabname").agg(F.sort_array(F.collect_list(F.struct(
+        "colno", F.concat_ws(" ", "colname", "typ").alias("d")))).alias("_c"))
+    table = table.select(*key, "tabname", F.concat(F.lit("CREATE TEMP TABLE "), F.col("tabname"), F.lit(" ("),
+                                                    F.array_join(F.col("_c.d"), ", "), F.lit(")")).alias("definition"))
+    parts = (indexes.select(*key, "idxname", "idxflags", F.posexplode("parts").alias("pos", "part"))
+             .withColumn("_end", F.min(F.when(F.col("part") == 0, F.col("pos"))).over(
+                 Window.partitionBy(*key, "idxname")))
+             .filter((F.col("part") != 0) & (F.col("_end").isNull() | (F.col("pos") < F.col("_end"))))
+             .withColumn("colno", F.abs("part")))
+    named = parts.join(cols.select(*key, "colno", "colname", "tabname"), key + ["colno"], "left")
+    idx = named.groupBy(*key, "tabname", "idxname", "idxflags").agg(F.sort_array(F.collect_list(F.struct(
+        "pos", F.concat(F.coalesce("colname", F.concat(F.lit("#"), F.col("colno").cast("string"))),
+                        F.when(F.col("part") < 0, F.lit(" DESC")).otherwise(F.lit(""))).alias("d")))).alias("_p"))
+    idx = idx.select(*key, F.concat(
+        F.lit("CREATE "), F.when(F.col("idxflags").bitwiseAND(UNIQUE_INDEX_FLAG) != 0, F.lit("UNIQUE ")).otherwise(""),
+        F.lit("INDEX "), F.col("idxname"), F.lit(" ON "), F.col("tabname"), F.lit(" ("),
+        F.array_join(F.col("_p.d"), ", "), F.lit(")")).alias("index_definition"))
+    idx = idx.groupBy(*key).agg(F.sort_array(F.collect_list("index_definition")).alias("indexes"))
+    return table.join(idx, key, "left")
+
+
+def plan_temp_objects(roots: DataFrame, plan_nodes: DataFrame, max_depth: int = 100) -> DataFrame:
+    """Temporary objects created by the nodes of captured query-plan trees, for all sessions at once.
+
+    ``roots``: ``(instance_id, snapshot_ts, sid, node_id)``; ``plan_nodes``:
+    ``(instance_id, snapshot_ts, node_id, kind, flags, left_id, right_id,
+    partnum)``.  A frontier of ``(session, node)`` advances one tree level per
+    round with an equi-join; hash-join and group nodes yield their spill
+    partition; a scan with flag 32 yields VIEW when flag 64 is also set, else
+    OTHER.  More than ``max_depth`` levels raises.
+    """
+    from fleetscope.session import checkpoint_root
+    checkpoint_root(roots.sparkSession)
+    nodes = plan_nodes.select(*SNAPSHOT, "node_id", "kind", "flags", "left_id", "right_id", "partnum")
+    frontier = roots.select(*SNAPSHOT, "sid", "node_id", F.lit(0).alias("depth"))
+    found = []
+    for depth in range(max_depth + 1):
+        level = frontier.join(nodes, SNAPSHOT + ["node_id"], "inner").checkpoint()
+        obj = (F.when(F.col("kind").isin("HASH JOIN", "GROUP"), F.col("kind"))
+               .when((F.col("kind") == "SCAN") & has_bit("flags", 32),
+                     F.when(has_bit("flags", 64), "VIEW").otherwise("OTHER")))
+        found.append(level.withColumn("object_kind", obj).filter(F.col("object_kind").isNotNull())
+                     .select(*SNAPSHOT, "sid", "node_id", "kind", "partnum", "object_kind", "depth"))
+        kids = level.select(*SNAPSHOT, "sid", F.explode(F.array("left_id", "right_id")).alias("node_id")) \
+            .filter(F.col("node_id").isNotNull() & (F.col("node_id") != 0))
+        frontier = kids.withColumn("depth", F.lit(depth + 1))
+        if frontier.isEmpty():
+            break
+    else:
+        raise RuntimeError(f"plan trees deeper than {max_depth} levels")
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    return out

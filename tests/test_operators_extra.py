@@ -94,3 +94,36 @@ def test_statistics_plan_modes(spark):
     assert got[(100, "LOW")] == ["b", "c"] and got[(101, "LOW")] == ["*"]
     quick = {(r.tabid, r.mode): r.columns for r in statistics.plan_statistics(cols, idx, quick_low=True).collect()}
     assert quick[(100, "LOW")] == ["a"]
+
+
+def test_describe_temp_tables(spark):
+    from fleetscope.operators import tempspace
+    # Made-up coded catalog rows of one temp table.
+    cols = spark.createDataFrame([
+        (1, TS, 77, "t1", 1, "id", 2 + 256, 4),
+        (1, TS, 77, "t1", 2, "amount", 5, 8 * 256 + 2),
+        (1, TS, 77, "t1", 3, "at", 10, 0 * 16 + 10),
+        (1, TS, 77, "t1", 4, "note", 13, -65536 + 3 * 256 + 40),
+        (1, TS, 77, "t1", 5, "code", 0, 3),
+    ], "instance_id long, snapshot_ts timestamp_ntz, partnum long, tabname string, colno int, colname string,"
+       " coltype int, collength int")
+    idx = spark.createDataFrame([(1, TS, 77, "ix1", 8, [1, -3] + [0] * 14)],
+                                "instance_id long, snapshot_ts timestamp_ntz, partnum long, idxname string,"
+                                " idxflags int, parts array<int>")
+    r = tempspace.describe_temp_tables(cols, idx).first()
+    assert r.definition == ("CREATE TEMP TABLE t1 (id INTEGER NOT NULL, amount DECIMAL(8,2), "
+                            "at DATETIME YEAR TO SECOND, note VARCHAR(40,3), code CHAR(3))")
+    assert r.indexes == ["CREATE UNIQUE INDEX ix1 ON t1 (id, at DESC)"]
+
+
+def test_plan_temp_objects(spark):
+    from fleetscope.operators import tempspace
+    roots = spark.createDataFrame([(1, TS, 7, 1)], "instance_id long, snapshot_ts timestamp_ntz, sid long, node_id long")
+    # Made-up plan tree: hash join over a view scan and a group over a plain scan.
+    nodes = spark.createDataFrame([
+        (1, TS, 1, "HASH JOIN", 0, 2, 3, 900), (1, TS, 2, "SCAN", 32 | 64, 0, 0, 901),
+        (1, TS, 3, "GROUP", 0, 4, 0, 902), (1, TS, 4, "SCAN", 32, 0, 0, 903)],
+        "instance_id long, snapshot_ts timestamp_ntz, node_id long, kind string, flags long, left_id long,"
+        " right_id long, partnum long")
+    got = sorted((r.node_id, r.object_kind, r.depth) for r in tempspace.plan_temp_objects(roots, nodes).collect())
+    assert got == [(1, "HASH JOIN", 0), (2, "VIEW", 1), (3, "GROUP", 1), (4, "OTHER", 2)]
