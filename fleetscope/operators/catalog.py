@@ -114,3 +114,82 @@ FROM partition_snapshots WHERE seqscans > 0
 """
 
 COUNTERS = PARTITION_COUNTERS
+
+
+ROOT_HEADER_PARTNUM = 0x00100001
+LITTLE_ENDIAN_MARK, BIG_ENDIAN_MARK = "01001000", "00100001"
+ALTER_SLOT = 6
+
+
+def _swap_bytes(hexstr: F.Column) -> F.Column:
+    """A hex string with its byte order reversed (pairs of digits, not characters)."""
+    return F.array_join(F.reverse(F.regexp_extract_all(hexstr, F.lit("(..)"), 1)), "")
+
+
+def pending_alters(partitions: DataFrame, page_headers: DataFrame, page_slots: DataFrame,
+                   instances: DataFrame, max_pages: int = 10_000) -> DataFrame:
+    """Pages still stored in an old row format, per partition and format version.
+
+    ``page_headers``: ``(instance_id, snapshot_ts, pg_partnum, pg_pagenum,
+    pg_next)``; ``page_slots``: ``(instance_id, snapshot_ts, pg_partnum,
+    pg_pagenum, slot, hexdata)``.  The byte order comes from the first slot
+    of the root header page (``01001000`` little-endian, ``00100001``
+    big-endian; other values give no rows).  For every partition outside
+    ``sysmaster`` whose header page links to a next page, the chain is walked
+    with a frontier of equi-joins (at most ``max_pages`` pages, else an
+    error), the alter slot's hex of every page is concatenated in chain order
+    and cut into records of 48 hex digits (40 before major version 10).  A
+    record's digits 1-4 are the format version and 9-16 the page count,
+    byte-swapped on little-endian servers; records with pages are kept.
+    """
+    from fleetscope.session import checkpoint_root
+    checkpoint_root(partitions.sparkSession)
+    key = list(SNAPSHOT)
+    order_mark = (page_slots.filter((F.col("pg_partnum") == ROOT_HEADER_PARTNUM) & (F.col("pg_pagenum") == 1)
+                                    & (F.col("slot") == 1))
+                  .select(*key, F.substring(F.regexp_replace("hexdata", r"\s+", ""), 1, 8).alias("_mark"))
+                  .select(*key, F.when(F.col("_mark") == LITTLE_ENDIAN_MARK, True)
+                          .when(F.col("_mark") == BIG_ENDIAN_MARK, False).alias("little")))
+    cand = (partitions.filter(F.col("dbsname") != "sysmaster")
+            .select(*key, "partnum", "lockid", "dbsname", "tabname",
+                    (F.shiftleft(F.shiftright("partnum", 20), 20) + 1).alias("pg_partnum"),
+                    F.col("partnum").bitwiseAND(0xFFFFF).alias("pg_pagenum")))
+    heads = page_headers.select(*key, "pg_partnum", "pg_pagenum", "pg_next")
+    frontier = cand.join(heads, key + ["pg_partnum", "pg_pagenum"]).filter(F.col("pg_next") != 0) \
+        .withColumn("step", F.lit(0))
+    chain = [frontier.select(*key, "partnum", "pg_partnum", "pg_pagenum", "step")]
+    for step in range(1, max_pages + 1):
+        nxt = (frontier.select(*key, "partnum", "pg_partnum", F.col("pg_next").alias("pg_pagenum"))
+               .join(heads, key + ["pg_partnum", "pg_pagenum"]).withColumn("step", F.lit(step)).checkpoint())
+        if nxt.isEmpty():
+            break
+        chain.append(nxt.select(*key, "partnum", "pg_partnum", "pg_pagenum", "step"))
+        frontier = nxt.filter(F.col("pg_next") != 0)
+    else:
+        raise RuntimeError(f"page chains longer than {max_pages} pages")
+    pages = chain[0]
+    for c in chain[1:]:
+        pages = pages.unionByName(c)
+    slots = page_slots.filter(F.col("slot") == ALTER_SLOT).select(
+        *key, "pg_partnum", "pg_pagenum", F.regexp_replace("hexdata", r"\s+", "").alias("hex"))
+    text = (pages.join(slots, key + ["pg_partnum", "pg_pagenum"])
+            .groupBy(*key, "partnum").agg(F.array_join(
+                F.sort_array(F.collect_list(F.struct("step", "hex"))).getField("hex"), "").alias("hex")))
+    rec_len = F.when(F.col("major_version") < 10, 40).otherwise(48)
+    recs = (text.join(instances.select("instance_id", "major_version"), "instance_id")
+            .join(order_mark, key)
+            .withColumn("rec_len", rec_len)
+            .withColumn("i", F.explode(F.sequence(F.lit(0), F.floor(F.length("hex") / F.col("rec_len")) - 1)))
+            .withColumn("rec", F.expr("substring(hex, i * rec_len + 1, rec_len)")))
+    raw_v, raw_n = F.substring("rec", 1, 4), F.substring("rec", 9, 8)
+    version = F.conv(F.when(F.col("little"), _swap_bytes(raw_v)).otherwise(raw_v), 16, 10).cast("long")
+    pages_n = F.conv(F.when(F.col("little"), _swap_bytes(raw_n)).otherwise(raw_n), 16, 10).cast("long")
+    found = (recs.select(*key, "partnum", version.alias("version"), pages_n.alias("pages"))
+             .filter(F.col("pages") > 0)
+             .join(cand.select(*key, "partnum", "lockid", "dbsname", "tabname"), key + ["partnum"]))
+    w = Window.partitionBy(*key).orderBy("dbsname", "tabname", F.abs(F.col("lockid") - F.col("partnum")).desc(),
+                                         "partnum", "version")
+    kind = (F.when(F.col("partnum") != F.col("lockid"), "Part")
+            .when(F.lag("lockid").over(w) == F.col("lockid"), "Part Main").otherwise("Table"))
+    return found.withColumn("kind", kind).select(*key, "dbsname", "tabname", "partnum", "lockid", "kind",
+                                                 "version", "pages")

@@ -127,3 +127,25 @@ def test_plan_temp_objects(spark):
         " right_id long, partnum long")
     got = sorted((r.node_id, r.object_kind, r.depth) for r in tempspace.plan_temp_objects(roots, nodes).collect())
     assert got == [(1, "HASH JOIN", 0), (2, "VIEW", 1), (3, "GROUP", 1), (4, "OTHER", 2)]
+
+
+def test_pending_alters_follow_page_chain(spark):
+    from fleetscope.operators import catalog
+    # Made-up pages: partition 0x300005 of a little-endian server, a header page linking to one more page.
+    part = 0x300005
+    hp = (part >> 20 << 20) + 1
+    parts = spark.createDataFrame([(1, TS, part, part, "billing", "invoices")],
+                                  "instance_id long, snapshot_ts timestamp_ntz, partnum long, lockid long,"
+                                  " dbsname string, tabname string")
+    heads = spark.createDataFrame([(1, TS, hp, 5, 9), (1, TS, hp, 9, 0)],
+                                  "instance_id long, snapshot_ts timestamp_ntz, pg_partnum long, pg_pagenum long,"
+                                  " pg_next long")
+    rec1 = "0200" + "0000" + "05000000" + "0" * 32   # version 2, 5 pages, little-endian
+    rec2 = "0300" + "0000" + "00000000" + "0" * 32   # version 3, no pages
+    slots = spark.createDataFrame([
+        (1, TS, 0x100001, 1, 1, "01 00 10 00 ff"),
+        (1, TS, hp, 5, 6, rec1[:30]), (1, TS, hp, 9, 6, rec1[30:] + rec2)],
+        "instance_id long, snapshot_ts timestamp_ntz, pg_partnum long, pg_pagenum long, slot int, hexdata string")
+    inst = spark.createDataFrame([(1, 12)], "instance_id long, major_version int")
+    got = [(r.kind, r.version, r.pages) for r in catalog.pending_alters(parts, heads, slots, inst).collect()]
+    assert got == [("Table", 2, 5)]
