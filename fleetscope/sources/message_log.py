@@ -65,13 +65,19 @@ def _trim_ws(col: F.Column) -> F.Column:
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
-def stamp_lines(lines: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
+def stamp_lines(lines: DataFrame, block: int = LINE_BLOCK, dedup: bool = False) -> DataFrame:
     """Event time and normalized message of every time-prefixed line.
 
     Header lines set the date of later ``HH:MM:SS`` lines of the same file;
     ``MM/DD/YY`` lines carry their own date (year 2000 + YY).  Other lines
-    (headers, blank lines, stray text) give no row.
+    (headers, blank lines, stray text) give no row.  With ``dedup`` re-sent
+    copies are dropped on the same hash partitioning, ``(instance, file, line
+    block)``, that the date carry uses, so the log is shuffled once.
     """
+    if dedup:
+        lines = (lines.withColumn("_blk", F.floor(F.col("line_no") / block))
+                 .repartition("instance_id", "file", "_blk")
+                 .dropDuplicates(["instance_id", "file", "_blk", "line_no"]))
     t = lines.withColumn("_t", _trim_ws(F.col("line")))
     header_date = F.when(
         F.col("_t").rlike(HEADER_RE),
@@ -99,7 +105,7 @@ def stamp_lines(lines: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
 
 
 def message_log_ingest(server_log: DataFrame) -> DataFrame:
-    return stamp_lines(unique_lines(server_log))
+    return stamp_lines(server_log, dedup=True)
 
 
 def write_stamped(stamped: DataFrame, path: str) -> None:
