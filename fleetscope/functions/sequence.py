@@ -116,21 +116,21 @@ def sequence_pass(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequen
 
 
 def previous(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
-             cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
+             cols: Sequence[str], prefix: str = "prev_", materialize: bool = True) -> DataFrame:
     """Add ``prefix + c``: the value of ``c`` in the previous row of the same key."""
-    return sequence_pass(df, keys, bucket, order, [(prefix + c, "lag", c) for c in cols])
+    return sequence_pass(df, keys, bucket, order, [(prefix + c, "lag", c) for c in cols], materialize)
 
 
 def following(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
-              cols: Sequence[str], prefix: str = "next_") -> DataFrame:
+              cols: Sequence[str], prefix: str = "next_", materialize: bool = True) -> DataFrame:
     """Add ``prefix + c``: the value of ``c`` in the next row of the same key."""
-    return sequence_pass(df, keys, bucket, order, [(prefix + c, "lead", c) for c in cols])
+    return sequence_pass(df, keys, bucket, order, [(prefix + c, "lead", c) for c in cols], materialize)
 
 
 def carry_forward(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
-                  col: str, out_col: str) -> DataFrame:
+                  col: str, out_col: str, materialize: bool = True) -> DataFrame:
     """Add ``out_col``: the latest non-null ``col`` at or before each row of the same key."""
-    return sequence_pass(df, keys, bucket, order, [(out_col, "last", col)])
+    return sequence_pass(df, keys, bucket, order, [(out_col, "last", col)], materialize)
 
 
 def running(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],

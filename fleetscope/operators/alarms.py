@@ -13,10 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetscope.functions import sequence as seq
 from fleetscope.functions.columns import code_label, epoch_micros, epoch_seconds
@@ -34,8 +32,9 @@ FORCED_EMERGENCY_CLASS = 44
 CHANNEL_MIN_SEVERITY = {"sms": 4, "mail": 3, "syslog": 3, "monitoring": 3}
 DEFAULT_SMS_RECIPIENTS = ("oncall-a", "oncall-b")
 
-# Bursts longer than this are suppressed by the join-based plan, not in one task.
-FOLD_LIMIT = 50_000
+# Bursts longer than this are suppressed by the join-based plan instead of an
+# in-task fold (the fold copies its growing result, so it is kept short).
+FOLD_LIMIT = 2_000
 
 EVENT_COLUMNS = ["event_id", "instance_id", "ts", "severity", "class_id", "class_msg", "detail", "see_also"]
 
@@ -49,15 +48,19 @@ def _day(col: str = "ts") -> F.Column:
     return F.to_date(col)
 
 
-def _greedy_fold(pdf: pd.DataFrame, interval_us: int) -> pd.DataFrame:
-    """Accept the first event of a burst, then each event at least ``interval`` after the last accepted."""
-    pdf = pdf.sort_values(["ts_us", "event_id"])
-    keep, last = [], None
-    for eid, t in zip(pdf["event_id"].to_numpy(), pdf["ts_us"].to_numpy()):
-        if last is None or last + interval_us <= t:
-            keep.append(int(eid))
-            last = t
-    return pd.DataFrame({"event_id": keep}, dtype="int64")
+def _fold_burst(events: F.Column, interval_us: int) -> F.Column:
+    """Event ids a burst accepts: the first, then each at least ``interval_us`` after the last accepted.
+
+    ``events`` is the burst's ``(ts_us, event_id)`` structs in order; the fold
+    is a JVM-side ``aggregate`` over that array (no Python worker).
+    """
+    start = F.struct(F.lit(None).cast("long").alias("last"), F.array().cast("array<long>").alias("keep"))
+
+    def step(acc, x):
+        take = acc["last"].isNull() | (acc["last"] + F.lit(interval_us) <= x["ts_us"])
+        return F.when(take, F.struct(x["ts_us"].alias("last"),
+                                     F.concat(acc["keep"], F.array(x["event_id"])).alias("keep"))).otherwise(acc)
+    return F.aggregate(events, start, step, lambda acc: acc["keep"])
 
 
 def _doubling_accept(big: DataFrame, interval_us: int) -> DataFrame:
@@ -78,8 +81,9 @@ def suppress_repeats(events: DataFrame, classes: Sequence[int] = DEFAULT_SUPPRES
     lies less than ``interval_s`` before it; dropped events do not move the
     clock.  The first event of each run of one class is always accepted, and
     so is an event following a gap of at least the interval, so runs split
-    into independent bursts.  Bursts are folded one task each, and bursts
-    longer than ``fold_limit`` go to the pointer-doubling plan.
+    into independent bursts.  A burst of at most ``fold_limit`` events is
+    folded by ``aggregate`` over its sorted events; longer bursts go to the
+    pointer-doubling plan, so no burst is walked in one task.
     """
     interval_s = min(int(interval_s), MAX_INTERVAL_S)
     interval_us = interval_s * 1_000_000
@@ -90,19 +94,20 @@ def suppress_repeats(events: DataFrame, classes: Sequence[int] = DEFAULT_SUPPRES
     starts = (F.col("prev_class_id").isNull() | (F.col("prev_class_id") != F.col("class_id"))
               | (F.col("ts_us") - F.col("prev_ts_us") >= interval_us))
     ev = ev.withColumn("_start", F.when(starts, F.col("event_id")))
-    ev = seq.carry_forward(ev, ["instance_id"], "day", order, "_start", "burst")
+    # The input is the previous pass over a checkpoint: cheap to read twice, so no second cut.
+    ev = seq.carry_forward(ev, ["instance_id"], "day", order, "_start", "burst", materialize=False)
     ev = ev.drop("prev_class_id", "prev_ts_us", "_start")
     sizes = ev.filter(listed).groupBy("burst").agg(F.count(F.lit(1)).alias("burst_n"))
     ev = ev.join(sizes, "burst", "left")
     direct = ~listed | (F.col("burst_n") == 1)
     folded_in = ev.filter(~direct)
     small = folded_in.filter(F.col("burst_n") <= fold_limit)
-    schema = T.StructType([T.StructField("event_id", T.LongType())])
-    kept_small = (small.select("burst", "event_id", "ts_us").groupBy("burst")
-                  .applyInPandas(lambda pdf: _greedy_fold(pdf, interval_us), schema))
+    kept_small = (small.groupBy("burst")
+                  .agg(F.sort_array(F.collect_list(F.struct("ts_us", "event_id"))).alias("_ev"))
+                  .select(F.explode(_fold_burst(F.col("_ev"), interval_us)).alias("event_id")))
     big = folded_in.filter(F.col("burst_n") > fold_limit).select("burst", "event_id", "ts_us", "ts")
     kept = kept_small
-    if fold_limit is not None and not big.isEmpty():
+    if not sizes.filter(F.col("burst_n") > fold_limit).isEmpty():
         kept = kept.unionByName(_doubling_accept(big, interval_us))
     kept = kept.withColumn("_kept", F.lit(True))
     out = ev.join(kept, "event_id", "left")

@@ -53,11 +53,15 @@ def sampled_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_load_report(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Write the six snapshot tables without copies and return the load report as written."""
+    from concurrent.futures import ThreadPoolExecutor
     dest = dest or new_work_dir(spark, "snapshots")
-    report = None
-    for name in snapshots.SNAPSHOT_TABLES:
-        part = snapshots.load_snapshot_table(name, read_table(spark, root, name), dest)
-        report = part if report is None else report.unionByName(part)
+    # The six tables are independent: their jobs are submitted together and share the cluster.
+    with ThreadPoolExecutor(max_workers=len(snapshots.SNAPSHOT_TABLES)) as pool:
+        parts = list(pool.map(lambda name: snapshots.load_snapshot_table(name, read_table(spark, root, name), dest),
+                              snapshots.SNAPSHOT_TABLES))
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.unionByName(part)
     report.write.mode("overwrite").parquet(f"{dest}/_load_report")
     return spark.read.parquet(f"{dest}/_load_report")
 
