@@ -59,3 +59,25 @@ UNION ALL
 SELECT instance_id, snapshot_ts, 'checkpoint', 'checkpoint', color,
        CASE color WHEN 'RED' THEN 4 WHEN 'YELLOW' THEN 3 END FROM ({checkpoint_sql})
 """
+
+
+def daily_health(findings: DataFrame) -> DataFrame:
+    """Per instance, day and check: the worst color seen and how many findings were red or yellow."""
+    rank = F.when(F.col("color") == "RED", 2).when(F.col("color") == "YELLOW", 1).otherwise(0)
+    g = findings.groupBy("instance_id", F.to_date("snapshot_ts").alias("day"), "check").agg(
+        F.max(rank).alias("_w"), F.count_if(F.col("color") == "RED").alias("red"),
+        F.count_if(F.col("color") == "YELLOW").alias("yellow"), F.count(F.lit(1)).alias("checked"))
+    return g.select("instance_id", "day", "check",
+                    F.when(F.col("_w") == 2, "RED").when(F.col("_w") == 1, "YELLOW").alias("worst"),
+                    "red", "yellow", "checked")
+
+
+def daily_health_sql(findings_sql: str) -> str:
+    return f"""
+WITH f AS ({findings_sql})
+SELECT instance_id, snapshot_ts::DATE AS day, "check",
+       CASE WHEN bool_or(color = 'RED') THEN 'RED' WHEN bool_or(color = 'YELLOW') THEN 'YELLOW' END AS worst,
+       sum(CASE WHEN color = 'RED' THEN 1 ELSE 0 END)::BIGINT AS red,
+       sum(CASE WHEN color = 'YELLOW' THEN 1 ELSE 0 END)::BIGINT AS yellow, count(*) AS checked
+FROM f GROUP BY ALL
+"""

@@ -370,3 +370,23 @@ LEFT JOIN partition_snapshots t ON t.instance_id = c.instance_id AND t.snapshot_
      AND t.partnum = c.lockid
 WHERE c.lockreqs > 0
 """
+
+
+def lock_wait_daily(waiters: DataFrame) -> DataFrame:
+    """Lock waits per instance, day and object: waiting threads seen, sessions, longest wait and hold.
+
+    Built from the one-hop waiter rows; one aggregation with map-side partial
+    counts, so the rows per object and day never meet in one task.
+    """
+    return waiters.groupBy("instance_id", F.to_date("snapshot_ts").alias("day"),
+                           F.coalesce("object", F.lit("?")).alias("object")).agg(
+        F.count(F.lit(1)).alias("waits"), F.countDistinct("waiter_sid").alias("sessions"),
+        F.max("waited_s").alias("max_waited_s"), F.max("held_s").alias("max_held_s"))
+
+
+LOCK_WAIT_DAILY_SQL = f"""
+WITH w AS ({LOCK_WAITERS_SQL})
+SELECT instance_id, snapshot_ts::DATE AS day, coalesce(object, '?') AS object, count(*) AS waits,
+       count(DISTINCT waiter_sid) AS sessions, max(waited_s) AS max_waited_s, max(held_s) AS max_held_s
+FROM w GROUP BY ALL
+"""

@@ -98,3 +98,9 @@ def fleet_findings(spark: SparkSession, root: str, dest: str | None = None, cycl
     if cycle:
         out = out.filter(F.col("snapshot_ts") == F.lit(cycle).cast("timestamp_ntz"))
     return out.select("instance_id", "snapshot_ts", "check", "object", "color", "severity")
+
+
+def daily_health(spark: SparkSession, root: str) -> DataFrame:
+    """Worst color per instance, day and check over all snapshot checks (computed, not stored)."""
+    from fleetscope.operators.findings import daily_health as summarize
+    return summarize(run_checks(spark, root))

@@ -127,3 +127,7 @@ def wait_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def top_sampled_sessions(spark: SparkSession, root: str) -> DataFrame:
     return activity.top_sampled_sessions(_t(spark, root, "thread_snapshots"))
+
+
+def lock_wait_daily(spark: SparkSession, root: str) -> DataFrame:
+    return locks.lock_wait_daily(lock_waiters(spark, root))

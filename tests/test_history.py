@@ -23,8 +23,11 @@ from fleetscope.plans import audit_jobs as AU
     (H.fleet_findings, findings.fleet_findings_sql(storage.SPACE_CHECK_SQL, storage.BACKUP_CHECK_SQL,
                                                    storage.PAGE_CHECK_SQL, checks.SESSION_MEMORY_SQL,
                                                    checks.CHECKPOINT_DURATION_SQL)),
+    (H.daily_health, findings.daily_health_sql(findings.fleet_findings_sql(
+        storage.SPACE_CHECK_SQL, storage.BACKUP_CHECK_SQL, storage.PAGE_CHECK_SQL, checks.SESSION_MEMORY_SQL,
+        checks.CHECKPOINT_DURATION_SQL))),
 ], ids=["merge", "column_statistics", "exact_histogram", "load_report", "audit_normalize", "audit_summary",
-        "audit_first_load", "fleet_findings"])
+        "audit_first_load", "fleet_findings", "daily_health"])
 def test_matches_sql(spark, sample, job, sql):
     root, con = sample
     assert_same(job(spark, root), con, sql)

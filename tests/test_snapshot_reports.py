@@ -36,6 +36,7 @@ CASES = [
     (S.partition_profile, activity.PARTITION_PROFILE_SQL),
     (S.cache_hit_ratios, activity.CACHE_HIT_SQL),
     (S.partition_counter_deltas, activity.PARTITION_DELTAS_SQL),
+    (S.lock_wait_daily, locks.LOCK_WAIT_DAILY_SQL),
 ]
 
 
