@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from fleetscope.functions import sequence as seq
 from fleetscope.functions.columns import code_label, epoch_micros, epoch_seconds
 from fleetscope.functions.labels import SEVERITY_NAMES, SYSLOG_LEVELS
-from fleetscope.session import checkpoint_root
 
 # Classes whose rapid repeats are suppressed by default, and the default
 # minimum gap between two accepted events of one class (seconds).
@@ -249,10 +248,8 @@ def alert_purge(alarm_feed: DataFrame, as_of: str | None = None, class_id: int =
     ev = unique_events(alarm_feed)
     alerts = ev.filter((F.col("class_id") == class_id) | F.lower(F.coalesce("class_msg", F.lit(""))).like(pattern))
     if as_of is None:
-        latest = ev.agg(F.max("ts").alias("as_of"))
-        alerts = alerts.crossJoin(F.broadcast(latest))
-    else:
-        alerts = alerts.withColumn("as_of", F.lit(as_of).cast("timestamp_ntz"))
+        as_of = ev.agg(F.max("ts")).first()[0]  # one scalar
+    alerts = alerts.withColumn("as_of", F.lit(as_of).cast("timestamp_ntz"))
     old = alerts.filter(F.col("ts") <= F.col("as_of") - F.make_dt_interval(F.lit(min_age_days)))
     w = Window.partitionBy("instance_id").orderBy("ts", "event_id")
     ranked = old.withColumn("purge_rank", F.row_number().over(w)).filter(F.col("purge_rank") <= limit)

@@ -115,21 +115,48 @@ def next_prime(x: F.Column) -> F.Column:
     return F.coalesce(above, F.lit(PRIME_MAX))
 
 
-def cache_sizing(partitions: DataFrame, instances: DataFrame, pct: float = 100.0) -> DataFrame:
-    """Recommended data-dictionary cache size per instance from its newest snapshot.
+CACHE_SKIPPED_DATABASES = ("sysmaster", "sysha")
 
-    ``n`` is the number of tables (main partitions) of the instance's known
-    databases, scaled by ``pct`` and floored; buckets are the next prime above
-    ``n div 10`` with a depth of 10.  Routine and distribution caches need
-    routine and distribution catalogs, which the snapshots do not carry.
+
+def _scaled_per_database(rows: DataFrame, pct: float, name: str) -> DataFrame:
+    """Per instance: the sum over databases of floor(count * pct / 100)."""
+    per_db = (rows.filter(~F.col("dbsname").isin(list(CACHE_SKIPPED_DATABASES)))
+              .groupBy("instance_id", "dbsname").agg(F.count(F.lit(1)).alias("_c")))
+    return per_db.groupBy("instance_id").agg(
+        F.sum(F.floor(F.col("_c") * F.lit(pct) / 100)).cast("long").alias(name))
+
+
+def cache_sizing(partitions: DataFrame, instances: DataFrame, pct: float = 100.0,
+                 routines: DataFrame | None = None, distributions: DataFrame | None = None) -> DataFrame:
+    """Recommended dictionary, routine and distribution cache sizes per instance.
+
+    Dictionary: ``n`` tables (main partitions) of the newest snapshot, scaled
+    by ``pct`` and floored; buckets are the next prime above ``n div 10``,
+    depth 10.  Routines (``instance_id, dbsname`` per routine) and
+    distributions (``instance_id, dbsname, tabid, colno``, distinct pairs
+    counted) are scaled per database, summed, and sized as the next prime
+    above ``floor(1.1 n / 4)`` buckets with a pool of four times that; system
+    databases are skipped.  Without those catalogs their columns are null.
     """
     t = latest_snapshot(partitions).filter(F.col("partnum") == F.col("lockid"))
     n = t.groupBy("instance_id").agg(F.countDistinct("dbsname", "tabname").alias("tables"))
     n = n.withColumn("n", F.floor(F.col("tables") * F.lit(pct) / 100).cast("long"))
-    return (instances.select("instance_id", "server").join(n, "instance_id", "left")
-            .select("instance_id", "server", F.coalesce("tables", F.lit(0)).alias("tables"),
-                    next_prime(F.floor(F.coalesce("n", F.lit(0)) / 10)).alias("dict_buckets"),
-                    F.lit(10).alias("dict_depth")))
+    out = (instances.select("instance_id", "server").join(n, "instance_id", "left")
+           .select("instance_id", "server", F.coalesce("tables", F.lit(0)).alias("tables"),
+                   next_prime(F.floor(F.coalesce("n", F.lit(0)) / 10)).alias("dict_buckets"),
+                   F.lit(10).alias("dict_depth")))
+    for label, rows in (("routine", routines), ("distribution", distributions)):
+        if rows is None:
+            out = out.withColumn(f"{label}_buckets", F.lit(None).cast("int")) \
+                .withColumn(f"{label}_pool", F.lit(None).cast("int"))
+            continue
+        if label == "distribution":
+            rows = rows.select("instance_id", "dbsname", "tabid", "colno").distinct()
+        counts = _scaled_per_database(rows, pct, f"_{label}_n")
+        buckets = next_prime(F.floor(F.coalesce(F.col(f"_{label}_n"), F.lit(0)) * 11 / 40))
+        out = (out.join(counts, "instance_id", "left").withColumn(f"{label}_buckets", buckets)
+               .withColumn(f"{label}_pool", F.col(f"{label}_buckets") * 4).drop(f"_{label}_n"))
+    return out
 
 
 def across_databases(databases: Sequence[str], report: Callable[[str], DataFrame],

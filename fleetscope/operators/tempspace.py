@@ -230,3 +230,27 @@ def plan_temp_objects(roots: DataFrame, plan_nodes: DataFrame, max_depth: int =
     for f in found[1:]:
         out = out.unionByName(f)
     return out
+
+
+def attribute_sort_files(sort_files: DataFrame, pools: DataFrame, bucket_bits: int = 24) -> DataFrame:
+    """Sort files assigned to the session whose memory pool holds the file's address.
+
+    ``sort_files``: ``(instance_id, snapshot_ts, name, bytes)`` with a hex
+    address as the name's suffix; ``pools``: ``(instance_id, snapshot_ts, sid,
+    pool_address, pool_size)``.  A file belongs to the pool with
+    ``pool_address <= address <= pool_address + pool_size``.  This is a
+    bucketed range join: each pool is spread over the ``2^bucket_bits``-byte
+    buckets it covers, files are matched on their bucket, then filtered by the
+    exact bounds, so no pair outside a shared bucket is ever formed.
+    """
+    files = (sort_files.withColumn("address", F.conv(F.regexp_extract("name", r"([0-9a-fA-F]+)$", 1), 16, 10)
+                                   .cast("decimal(20,0)"))
+             .withColumn("_b", F.floor(F.col("address") / F.lit(2 ** bucket_bits)).cast("long")))
+    lo = F.col("pool_address").cast("decimal(20,0)")
+    hi = (F.col("pool_address").cast("decimal(20,0)") + F.col("pool_size"))
+    spans = pools.select(*SNAPSHOT, "sid", lo.alias("_lo"), hi.alias("_hi"),
+                         F.explode(F.sequence(F.floor(lo / F.lit(2 ** bucket_bits)).cast("long"),
+                                              F.floor(hi / F.lit(2 ** bucket_bits)).cast("long"))).alias("_b"))
+    return (files.join(spans, SNAPSHOT + ["_b"])
+            .filter((F.col("address") >= F.col("_lo")) & (F.col("address") <= F.col("_hi")))
+            .select(*SNAPSHOT, "sid", "name", "address", "bytes"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators import activity, checks, tables, tempspace
-from fleetscope.sources.tables import SNAPSHOT, dedup, read_table
+from fleetscope.sources.tables import dedup, read_table
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:

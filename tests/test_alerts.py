@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 
 from fleetscope.operators import alerts
 from fleetscope.plans import alert_jobs as AJ

@@ -149,3 +149,28 @@ def test_pending_alters_follow_page_chain(spark):
     inst = spark.createDataFrame([(1, 12)], "instance_id long, major_version int")
     got = [(r.kind, r.version, r.pages) for r in catalog.pending_alters(parts, heads, slots, inst).collect()]
     assert got == [("Table", 2, 5)]
+
+
+def test_sort_files_by_pool_address_range(spark):
+    from fleetscope.operators import tempspace
+    # Made-up pools and sort files; one file falls in no pool, one pool spans several buckets.
+    pools = spark.createDataFrame([(1, TS, 7, 0x10000000, 0x3000000), (1, TS, 8, 0x20000000, 0x100)],
+                                  "instance_id long, snapshot_ts timestamp_ntz, sid long, pool_address long,"
+                                  " pool_size long")
+    files = spark.createDataFrame([(1, TS, "SORTTEMP_0x12000010", 10), (1, TS, "SORTTEMP_0x20000100", 20),
+                                   (1, TS, "SORTTEMP_0x30000000", 30)],
+                                  "instance_id long, snapshot_ts timestamp_ntz, name string, bytes long")
+    got = sorted((r.sid, r.bytes) for r in tempspace.attribute_sort_files(files, pools).collect())
+    assert got == [(7, 10), (8, 20)]
+
+
+def test_cache_sizing_with_catalogs(spark):
+    from fleetscope.operators import tables
+    parts = spark.createDataFrame([(1, TS, 1, 1, "db1", "t%d" % i) for i in range(3)],
+                                  "instance_id long, snapshot_ts timestamp_ntz, partnum long, lockid long,"
+                                  " dbsname string, tabname string")
+    inst = spark.createDataFrame([(1, "srv")], "instance_id long, server string")
+    # Made-up routine catalog: 200 routines in db1, 50 in a skipped system database.
+    routines = spark.createDataFrame([(1, "db1")] * 200 + [(1, "sysmaster")] * 50, "instance_id long, dbsname string")
+    r = tables.cache_sizing(parts, inst, routines=routines).first()
+    assert (r.dict_buckets, r.routine_buckets, r.routine_pool) == (31, 59, 236)
