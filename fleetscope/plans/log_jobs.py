@@ -31,8 +31,8 @@ def message_log_ingest(spark: SparkSession, root: str, dest: str | None = None)
     """Stamp the raw log, store it partitioned by instance and day, and return the stored lines."""
     path = dest or new_work_dir(spark, "stamped-log")
     ml.write_stamped(stamped_lines(spark, root), path)
-    return spark.read.parquet(path).select("instance_id", "file", "line_no", "event_ts", "message",
-                                           "collected_at")
+    return spark.read.parquet(path).select(F.col("instance_id").cast("bigint"), "file", "line_no", "event_ts",
+                                           "message", "collected_at")
 
 
 def message_log_noise_filter(spark: SparkSession, root: str) -> DataFrame:

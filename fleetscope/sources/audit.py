@@ -123,7 +123,8 @@ LOAD_SCHEMA = ("server string, file_no bigint, line_no bigint, ts timestamp_ntz,
 def read_loaded(spark: SparkSession, dest: str) -> DataFrame:
     """The loaded audit table; empty before the first file is loaded."""
     try:
-        return spark.read.parquet(f"{dest}/records").select(*LOAD_COLUMNS)
+        return spark.read.parquet(f"{dest}/records").select(
+            *[F.col(c).cast("bigint") if c == "file_no" else F.col(c) for c in LOAD_COLUMNS])
     except Exception:  # nothing loaded yet
         return spark.createDataFrame([], LOAD_SCHEMA)
 
