@@ -84,3 +84,22 @@ def test_purge_takes_oldest_first(spark, sample):
     out = A.alert_purge(spark, root).collect()
     assert all(r.age_s >= 5 * 86400 for r in out)
     assert max((r.purge_rank for r in out), default=0) <= 500
+
+
+def test_suppression_on_random_bursts_across_midnight(spark):
+    import datetime as dt
+    import random
+    rnd = random.Random(5)
+    # Made-up alarm events: storms of listed classes crossing midnight, mixed with other classes.
+    rows, eid = [], 0
+    for inst in range(3):
+        t = dt.datetime(2026, 3, 1, 23, 50)
+        for _ in range(600):
+            t += dt.timedelta(seconds=rnd.choice([1, 5, 20, 59, 60, 61, 300]))
+            eid += 1
+            rows.append((eid, inst, t, rnd.choice([6, 6, 6, 21, 5, 901]), 3))
+    df = spark.createDataFrame(rows, "event_id long, instance_id long, ts timestamp_ntz, class_id int, severity int")
+    want = sequential_suppression(pd.DataFrame(rows, columns=["event_id", "instance_id", "ts", "class_id", "severity"]))
+    for limit in (alarms.FOLD_LIMIT, 3):
+        got = {r.event_id for r in alarms.suppress_repeats(df, fold_limit=limit).filter("accepted").collect()}
+        assert got == want

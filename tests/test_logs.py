@@ -87,3 +87,24 @@ def test_uptime_report_drops_noise_first(spark, sample):
     report = {r.instance_id: r for r in L.uptime_report(spark, root).collect()}
     plain = {r.instance_id: r for r in L.availability_report(spark, root).collect()}
     assert set(report) == set(plain)
+
+
+def test_intervals_on_random_logs_spanning_days(spark):
+    import random
+    rnd = random.Random(11)
+    # Made-up stamped lines: random state messages and heartbeats for several instances over many days,
+    # including crashes (start-up while online), repeated shutdowns and secondary messages.
+    messages = ["Server initialization begun", "Server entered On-Line mode", "Secondary server operational",
+                "Server shutdown complete", "PANIC: made up", "Checkpoint Completed: duration was 1 seconds.",
+                "Some other message"]
+    rows = []
+    for inst in range(4):
+        t = dt.datetime(2026, 3, 1)
+        for i in range(400):
+            t += dt.timedelta(minutes=rnd.randint(1, 400))
+            rows.append((inst, f"f{inst}", i + 1, t, rnd.choice(messages), t))
+    df = spark.createDataFrame(rows, "instance_id long, file string, line_no long, event_ts timestamp_ntz, "
+                                     "message string, collected_at timestamp_ntz")
+    want = sequential_intervals([(r[0], r[1], r[2], r[3], r[4]) for r in rows])
+    got = sorted(tuple(r) for r in av.uptime_intervals(df).collect())
+    assert got == want
