@@ -1,0 +1,82 @@
+"""Jobs over telemetry tables beyond the core snapshot set.
+
+They read tables a collector can add to the same folder: logical logs,
+transactions, statements and traces, listeners and connections, buffer-pool
+usage, load runs, column and index catalogs, page headers and slots, plan
+trees and archived text captures (see the operator modules for their columns).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetscope.operators import activity, catalog, logs, statistics, tempspace
+from fleetscope.sources import captures
+from fleetscope.sources.tables import read_table
+
+
+def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_table(spark, root, name)
+
+
+def log_switch_check(spark: SparkSession, root: str) -> DataFrame:
+    return logs.check_log_switch(_t(spark, root, "logical_logs"))
+
+
+def log_space_check(spark: SparkSession, root: str) -> DataFrame:
+    return logs.check_log_space(_t(spark, root, "logical_logs"))
+
+
+def full_log_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    return logs.diagnose_full_logs(_t(spark, root, "logical_logs"), _t(spark, root, "transactions"),
+                                   _t(spark, root, "thread_snapshots"), _t(spark, root, "session_snapshots"))
+
+
+def long_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return logs.long_transactions(_t(spark, root, "transactions"), _t(spark, root, "thread_snapshots"),
+                                  _t(spark, root, "session_snapshots"))
+
+
+def session_sql(spark: SparkSession, root: str) -> DataFrame:
+    return activity.session_sql(_t(spark, root, "statements"), _t(spark, root, "sql_trace"))
+
+
+def session_listeners(spark: SparkSession, root: str) -> DataFrame:
+    return activity.session_listeners(_t(spark, root, "connections"), _t(spark, root, "listeners"))
+
+
+def top_cached_partitions(spark: SparkSession, root: str) -> DataFrame:
+    return activity.top_cached_partitions(_t(spark, root, "buffer_usage"), _t(spark, root, "partition_snapshots"))
+
+
+def load_job_status(spark: SparkSession, root: str) -> DataFrame:
+    return activity.load_job_status(_t(spark, root, "session_snapshots"), _t(spark, root, "load_runs"))
+
+
+def statistics_plan(spark: SparkSession, root: str) -> DataFrame:
+    return statistics.plan_statistics(_t(spark, root, "columns"), _t(spark, root, "indexes"))
+
+
+def describe_temp_tables(spark: SparkSession, root: str) -> DataFrame:
+    return tempspace.describe_temp_tables(_t(spark, root, "temp_columns"), _t(spark, root, "temp_indexes"))
+
+
+def plan_temp_objects(spark: SparkSession, root: str) -> DataFrame:
+    return tempspace.plan_temp_objects(_t(spark, root, "plan_roots"), _t(spark, root, "plan_nodes"))
+
+
+def pending_alters(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.pending_alters(_t(spark, root, "partition_snapshots"), _t(spark, root, "page_headers"),
+                                  _t(spark, root, "page_slots"), _t(spark, root, "fleet_instances"))
+
+
+def status_capture_parse(spark: SparkSession, root: str, kind: str = "buffers") -> DataFrame:
+    return captures.parse_status_captures(_t(spark, root, f"capture_{kind}"), kind)
+
+
+def session_capture_parse(spark: SparkSession, root: str) -> DataFrame:
+    return captures.parse_session_captures(_t(spark, root, "capture_sessions"))
+
+
+def struct_capture_parse(spark: SparkSession, root: str) -> DataFrame:
+    return captures.parse_struct_captures(_t(spark, root, "capture_structs"))
