@@ -94,7 +94,7 @@ SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY instance_id, file, line_
 
 
 def checkpoint_schedule_sql(ingest_sql: str) -> str:
-    """Reference statement of the checkpoint alarms over the stamped lines of ``ingest_sql``."""
+    """Independent DuckDB statement of the checkpoint alarms over the stamped lines of ``ingest_sql``."""
     return f"""
 WITH s AS ({ingest_sql}),
 c AS (SELECT s.*, regexp_extract(message, 'Checkpoint Completed: duration was ([0-9]+) seconds', 1)::BIGINT AS d,
