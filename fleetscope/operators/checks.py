@@ -233,8 +233,10 @@ def resolve_thresholds(objects: DataFrame, settings: DataFrame | None = None,
     ``objects`` holds ``(instance_id, task, object)``; ``settings`` holds
     ``(task, object, setting, value)`` with a null object for task-wide
     values.  An object named in its task's ``exclude`` list (comma-separated,
-    exact names) gets no rows.  The configuration tables are small and
-    broadcast; the objects are not shuffled.
+    exact names) gets no rows.  The built-in defaults have a fixed size and
+    are broadcast; the settings table is user data without a size bound, so
+    its joins carry no hint and Spark broadcasts them only below
+    ``spark.sql.autoBroadcastJoinThreshold`` (a shuffle join otherwise).
     """
     spark = objects.sparkSession
     defaults = defaults or DEFAULT_SETTINGS
@@ -245,9 +247,9 @@ def resolve_thresholds(objects: DataFrame, settings: DataFrame | None = None,
     per_obj = settings.filter(F.col("object").isNotNull()).select("task", "object", "setting",
                                                                    F.col("value").alias("ovalue"))
     names = dflt.select("task", "setting").unionByName(settings.select("task", "setting")).distinct()
-    grid = objects.join(F.broadcast(names), "task")
-    eff = (grid.join(F.broadcast(per_obj), ["task", "object", "setting"], "left")
-           .join(F.broadcast(task_wide), ["task", "setting"], "left")
+    grid = objects.join(names, "task")
+    eff = (grid.join(per_obj, ["task", "object", "setting"], "left")
+           .join(task_wide, ["task", "setting"], "left")
            .join(F.broadcast(dflt), ["task", "setting"], "left")
            .withColumn("value", F.coalesce("ovalue", "tvalue", "dvalue"))
            .withColumn("source", F.when(F.col("ovalue").isNotNull(), "object")
