@@ -187,8 +187,10 @@ def pending_alters(partitions: DataFrame, page_headers: DataFrame, page_slots: D
     found = (recs.select(*key, "partnum", version.alias("version"), pages_n.alias("pages"))
              .filter(F.col("pages") > 0)
              .join(cand.select(*key, "partnum", "lockid", "dbsname", "tabname"), key + ["partnum"]))
-    w = Window.partitionBy(*key).orderBy("dbsname", "tabname", F.abs(F.col("lockid") - F.col("partnum")).desc(),
-                                         "partnum", "version")
+    # The previous row only matters within one table (rows of other tables carry other lock ids),
+    # so the window is per table rather than per snapshot.
+    w = Window.partitionBy(*key, "dbsname", "tabname").orderBy(F.abs(F.col("lockid") - F.col("partnum")).desc(),
+                                                               "partnum", "version")
     kind = (F.when(F.col("partnum") != F.col("lockid"), "Part")
             .when(F.lag("lockid").over(w) == F.col("lockid"), "Part Main").otherwise("Table"))
     return found.withColumn("kind", kind).select(*key, "dbsname", "tabname", "partnum", "lockid", "kind",
