@@ -78,7 +78,7 @@ def test_quantiles_are_actual_values_near_rank(spark, sample):
     groups = {}
     for inst, ct, cp in con.execute("SELECT DISTINCT instance_id, clock_time, cp_time FROM checkpoint_history").fetchall():
         import datetime as dt
-        day = dt.datetime.utcfromtimestamp(ct).date()
+        day = dt.datetime.fromtimestamp(ct, dt.UTC).date()
         groups.setdefault((inst, day), []).append(cp)
     for r in H.checkpoint_duration_quantiles(spark, root).collect():
         vals = sorted(groups[(r.instance_id, r.day)])
