@@ -204,15 +204,14 @@ def parse_session_captures(lines: DataFrame) -> DataFrame:
     body = t.filter(F.col("_hdr").isNull() & (F.col("section") != "-")).withColumn(
         "_off", F.col("line_no") - F.col("_hdr_line"))
     words = F.split(F.trim("line"), r"\s+")
-    ident = body.filter((F.col("section") == "identity") & (F.col("_off") == 1)).select(
-        *KEY, F.get(words, 0).try_cast("long").alias("sid"), F.get(words, 1).alias("username"),
+    sec = F.col("section")
+    ident = F.struct(
+        F.get(words, 0).try_cast("long").alias("sid"), F.get(words, 1).alias("username"),
         F.get(words, 2).alias("tty"), F.get(words, 3).try_cast("long").alias("pid"),
         F.substring_index(F.get(words, 4), ".", 1).alias("hostname"), F.get(words, 5).try_cast("int").alias("nthreads"),
         F.get(words, 6).try_cast("long").alias("memtotal"), F.get(words, 7).try_cast("long").alias("memused"))
-    threads = body.filter(F.col("section") == "threads").groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct(
-        "line_no", F.get(words, 0).try_cast("long").alias("tid"), F.get(words, 1).alias("name"),
-        F.array_join(F.slice(words, 6, 5), " ").alias("status")))).alias("threads"))
-    settings_row = body.filter((F.col("section") == "settings") & (F.col("_off") == 2))
+    thread = F.struct("line_no", F.get(words, 0).try_cast("long").alias("tid"), F.get(words, 1).alias("name"),
+                      F.array_join(F.slice(words, 6, 5), " ").alias("status"))
     # Each column word is searched after the previous one, so the second "SQL" is the error column.
     starts, prev = [], "0"
     for _, word in SETTING_COLUMNS:
@@ -222,20 +221,22 @@ def parse_session_captures(lines: DataFrame) -> DataFrame:
     for i, (name, _) in enumerate(SETTING_COLUMNS):
         nxt = starts[i + 1] if i + 1 < len(starts) else F.length("line") + 1
         cut.append(F.trim(F.col("line").substr(starts[i], nxt - starts[i])).alias(name))
-    settings = settings_row.select(*KEY, *cut)
-
-    def text_of(section):
-        return body.filter(F.col("section") == section).groupBy(*KEY).agg(
-            F.array_join(F.sort_array(F.collect_list(F.struct("line_no", F.trim("line").alias("t")))).getField("t"),
-                         " ").alias(section))
-
-    def rows_of(section):
-        return body.filter(F.col("section") == section).groupBy(*KEY).agg(
-            F.sort_array(F.collect_list(F.struct("line_no", F.trim("line").alias("text")))).getField("text")
-            .alias(section))
-
-    out = ident
-    for part in (threads, settings, text_of("current_sql"), text_of("last_sql"), rows_of("host_variables"),
-                 rows_of("temp_tables")):
-        out = out.join(part, KEY, "left")
-    return out
+
+    def lines_of(section):
+        return F.sort_array(F.collect_list(F.when(sec == section, F.struct("line_no", F.trim("line").alias("t")))))
+
+    def nonempty(arr):
+        return F.when(F.size(arr) > 0, arr)
+
+    # One aggregation per capture gathers every section, so the capture's lines are shuffled once.
+    agg = body.groupBy(*KEY).agg(
+        F.first(F.when((sec == "identity") & (F.col("_off") == 1), ident), ignorenulls=True).alias("_id"),
+        F.sort_array(F.collect_list(F.when(sec == "threads", thread))).alias("_threads"),
+        F.first(F.when((sec == "settings") & (F.col("_off") == 2), F.struct(*cut)), ignorenulls=True).alias("_set"),
+        *[lines_of(s_).alias(f"_{s_}") for s_ in ("current_sql", "last_sql", "host_variables", "temp_tables")])
+    texts = [F.when(F.size(f"_{s_}") > 0, F.array_join(F.col(f"_{s_}.t"), " ")).alias(s_)
+             for s_ in ("current_sql", "last_sql")]
+    rows = [nonempty(F.col(f"_{s_}.t")).alias(s_) for s_ in ("host_variables", "temp_tables")]
+    return agg.filter(F.col("_id").isNotNull()).select(
+        *KEY, "_id.*", nonempty(F.col("_threads")).alias("threads"),
+        *[F.col(f"_set.{name}").alias(name) for name, _ in SETTING_COLUMNS], *texts, *rows)
