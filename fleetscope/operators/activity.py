@@ -398,3 +398,34 @@ def load_job_status(sessions: DataFrame, load_runs: DataFrame,
             .when(F.coalesce(F.col("r.output"), F.lit("")).rlike(not_found), F.lit(2))
             .otherwise(F.col("r.code")))
     return j.select(*SNAPSHOT, "sid", "username", F.col("r.run_id").alias("run_id"), code.cast("int").alias("code"))
+
+
+def _state_case():
+    from fleetscope.operators.checks import THREAD_STATE_CASE_SQL
+    return THREAD_STATE_CASE_SQL
+
+
+# Waits per thread and reason over all snapshots, plus CPU and I/O time per thread name.
+WAIT_PROFILE_SQL = f"""
+WITH t AS (SELECT * FROM thread_snapshots WHERE sid <> 0),
+w AS (SELECT instance_id, tid, name, {_state_case()} AS reason,
+             epoch(snapshot_ts)::BIGINT - start_wait AS wait_s
+      FROM t WHERE start_wait <> 0)
+SELECT instance_id, tid, name, reason, count(*) AS waits, sum(wait_s)::DOUBLE AS cumulative_s,
+       max(wait_s)::DOUBLE AS longest_s
+FROM w GROUP BY instance_id, tid, name, reason
+UNION ALL
+SELECT instance_id, NULL::BIGINT, name, 'total', NULL::BIGINT, sum(cpu_time + iowaittime), NULL::DOUBLE
+FROM t GROUP BY instance_id, name
+"""
+
+# The ten sessions per instance whose primary thread was most often seen running or ready (twice or more).
+TOP_SAMPLED_SESSIONS_SQL = f"""
+WITH s AS (SELECT *, {_state_case()} AS st FROM thread_snapshots WHERE (flags & 524288) <> 0 AND sid <> 0),
+p AS (SELECT instance_id, sid, username,
+             CASE st WHEN 'active' THEN 'running' WHEN 'sleeping' THEN 'ready' ELSE st END AS sampled FROM s),
+per AS (SELECT instance_id, sid, count(*) AS seen, min(username) AS username FROM p
+        WHERE regexp_matches(sampled, '^(running|ready)$') GROUP BY instance_id, sid HAVING count(*) >= 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY instance_id ORDER BY seen DESC, sid) AS rank FROM per)
+SELECT instance_id, sid, seen, username, rank FROM r WHERE rank <= 10
+"""

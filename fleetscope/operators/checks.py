@@ -160,7 +160,8 @@ FROM thread_snapshots WHERE sid <> 0 AND nlocks > 1000
 GROUP BY instance_id, snapshot_ts, sid
 """
 
-_STATE_CASE = """
+# The wait state of a thread (as thread_state), in SQL.
+THREAD_STATE_CASE_SQL = """
 CASE WHEN wtcondp <> 0 THEN 'condition' WHEN (flags & 2) <> 0 THEN 'mutex' WHEN (flags & 4) <> 0 THEN 'lock'
      WHEN (flags & 8) <> 0 THEN 'buffer' WHEN (flags & 16) <> 0 THEN 'checkpoint'
      WHEN (flags & 4096) <> 0 THEN 'log' WHEN (flags & 262144) <> 0 THEN 'transaction'
@@ -168,7 +169,7 @@ CASE WHEN wtcondp <> 0 THEN 'condition' WHEN (flags & 2) <> 0 THEN 'mutex' WHEN
 """
 
 SESSION_STATE_COUNTS_SQL = f"""
-WITH t AS (SELECT instance_id, snapshot_ts, {_STATE_CASE} AS st FROM thread_snapshots
+WITH t AS (SELECT instance_id, snapshot_ts, {THREAD_STATE_CASE_SQL} AS st FROM thread_snapshots
            WHERE NOT starts_with(name, 'dbWorker') AND NOT starts_with(name, 'dbSched'))
 SELECT instance_id, snapshot_ts,
        count(*) FILTER (WHERE st = 'condition') AS condition, count(*) FILTER (WHERE st = 'mutex') AS mutex,

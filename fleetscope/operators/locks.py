@@ -390,3 +390,22 @@ SELECT instance_id, snapshot_ts::DATE AS day, coalesce(object, '?') AS object, c
        count(DISTINCT waiter_sid) AS sessions, max(waited_s) AS max_waited_s, max(held_s) AS max_held_s
 FROM w GROUP BY ALL
 """
+
+
+# Threads holding or awaiting a lock on any partition of billing:invoices, in SQL.
+TABLE_USERS_SQL = """
+WITH parts AS (SELECT instance_id, snapshot_ts, partnum FROM partition_snapshots
+               WHERE dbsname = 'billing' AND tabname = 'invoices'),
+on_table AS (SELECT l.instance_id, l.snapshot_ts, l.address, l.owner FROM lock_snapshots l
+             WHERE EXISTS (SELECT 1 FROM parts p WHERE p.instance_id = l.instance_id
+                           AND p.snapshot_ts = l.snapshot_ts AND p.partnum = l.partnum)),
+t AS (SELECT instance_id, snapshot_ts, tid, sid, username, address, lkwait, nlocks FROM thread_snapshots)
+SELECT DISTINCT * FROM (
+  SELECT instance_id, snapshot_ts, tid, sid, username, nlocks, 'holds' AS how FROM t
+  WHERE EXISTS (SELECT 1 FROM on_table o WHERE o.instance_id = t.instance_id AND o.snapshot_ts = t.snapshot_ts
+                AND o.owner = t.address)
+  UNION ALL
+  SELECT instance_id, snapshot_ts, tid, sid, username, nlocks, 'waits' FROM t
+  WHERE EXISTS (SELECT 1 FROM on_table o WHERE o.instance_id = t.instance_id AND o.snapshot_ts = t.snapshot_ts
+                AND o.address = t.lkwait))
+"""

@@ -37,6 +37,9 @@ CASES = [
     (S.cache_hit_ratios, activity.CACHE_HIT_SQL),
     (S.partition_counter_deltas, activity.PARTITION_DELTAS_SQL),
     (S.lock_wait_daily, locks.LOCK_WAIT_DAILY_SQL),
+    (S.wait_profile, activity.WAIT_PROFILE_SQL),
+    (S.top_sampled_sessions, activity.TOP_SAMPLED_SESSIONS_SQL),
+    (S.table_users, locks.TABLE_USERS_SQL),
 ]
 
 
