@@ -142,3 +142,26 @@ def test_ledger_one_row_per_episode(spark, sample):
     ledger = AJ.alert_ledger(spark, root)
     assert ledger.count() == opens
     assert ledger.filter("state = 'NEW' and cleared_ts is not null").count() == 0
+
+
+def test_backup_digest_picks_highest_precedence(spark, sample):
+    root, _ = sample
+    from pyspark.sql import functions as F
+
+    from fleetscope.operators import checks, storage
+    spaces = spark.read.parquet(f"{root}/dbspaces.parquet")
+    found = storage.backup_check(spaces).withColumn("object", F.concat_ws(":", "object", "rule"))
+    trans = alerts.escalating_alerts(found, checks.monitoring_runs(spaces)).filter("notify").collect()
+    rank = {"ESCALATE": 3, "OPEN": 2, "REMIND": 2, "CLEAR": 1}
+    label = {3: "ESCALATE", 2: "OPEN_OR_REMIND", 1: "CLEAR"}
+    groups = {}
+    for t in trans:
+        groups.setdefault((t.instance_id, t.snapshot_ts, t.object.rsplit(":", 1)[1]), []).append(t)
+    want = {}
+    for key, rows in groups.items():
+        top = max(rank[r.action] for r in rows)
+        chosen = [r for r in rows if rank[r.action] == top]
+        want[key] = (label[top], len(chosen), max(r.severity for r in chosen), sorted({r.object for r in chosen}))
+    got = {(r.instance_id, r.snapshot_ts, r.rule): (r.digest, r.objects, r.severity, list(r.object_list))
+           for r in AJ.backup_alert_digest(spark, root).collect()}
+    assert got == want and want

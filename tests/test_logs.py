@@ -108,3 +108,15 @@ def test_intervals_on_random_logs_spanning_days(spark):
     want = sequential_intervals([(r[0], r[1], r[2], r[3], r[4]) for r in rows])
     got = sorted(tuple(r) for r in av.uptime_intervals(df).collect())
     assert got == want
+
+
+def test_timeline_lists_every_interval_with_its_instance(spark, sample):
+    root, con = sample
+    from fleetscope.plans import log_jobs
+    intervals = log_jobs.uptime_intervals(spark, root).collect()
+    servers = dict(con.execute("SELECT instance_id, server FROM fleet_instances").fetchall())
+    got = sorted((r.instance_id, r.server, r.state, r.start_ts, r.end_ts, r.elapsed_s)
+                 for r in log_jobs.interval_timeline(spark, root).collect())
+    want = sorted((i.instance_id, servers.get(i.instance_id), i.state, i.start_ts, i.end_ts,
+                   int((i.end_ts - i.start_ts).total_seconds())) for i in intervals)
+    assert got == want and want
