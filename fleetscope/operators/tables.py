@@ -108,11 +108,24 @@ def primes_upto(n: int) -> list[int]:
 PRIME_MIN, PRIME_MAX = 31, 20389
 
 
+# Gaps between consecutive primes up to PRIME_MAX are at most 52, so the next prime lies in this window.
+PRIME_WINDOW = 64
+
+
 def next_prime(x: F.Column) -> F.Column:
-    """Smallest prime strictly above ``x``, clamped to [31, 20389]; a literal array, no join."""
-    primes = F.array(*[F.lit(p) for p in primes_upto(PRIME_MAX) if p >= PRIME_MIN])
-    above = F.array_min(F.filter(primes, lambda p: p > x))
-    return F.coalesce(above, F.lit(PRIME_MAX))
+    """Smallest prime strictly above ``x``, clamped to [31, 20389] (the maximum for a null ``x``).
+
+    Trial division of the next ``PRIME_WINDOW`` integers, as array functions in
+    the JVM: a small expression per row instead of a literal list of primes.
+    """
+    lo = F.greatest(x.cast("long") + 1, F.lit(PRIME_MIN).cast("long"))
+
+    def is_prime(c):
+        return F.forall(F.sequence(F.lit(2).cast("long"), F.floor(F.sqrt(c)).cast("long")), lambda d: c % d != 0)
+
+    first = F.array_min(F.filter(F.sequence(lo, lo + PRIME_WINDOW), is_prime))
+    return (F.when(x.isNull() | (lo > PRIME_MAX), F.lit(PRIME_MAX))
+            .otherwise(F.least(first, F.lit(PRIME_MAX))).cast("int"))
 
 
 CACHE_SKIPPED_DATABASES = ("sysmaster", "sysha")
