@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,18 +41,19 @@ def column_statistics(df: DataFrame, columns: Sequence[str] = DEFAULT_COLUMNS) -
 
 
 def _bins_in_one_task(pdf: pd.DataFrame, target: int) -> pd.DataFrame:
+    """Greedy equal-depth bins: each closes at the first value where its count reaches ``target``.
+
+    Counts are positive, so the running total is increasing and each closing
+    point is one binary search over it: one step per bin, not per value.
+    """
     pdf = pdf.sort_values("v")
-    bins, lo, n, d, no = [], None, 0, 0, 1
-    for v, c in zip(pdf["v"].to_numpy(), pdf["c"].to_numpy()):
-        if lo is None:
-            lo = v
-        n += int(c)
-        d += 1
-        if n >= target:
-            bins.append((no, lo, v, n, d))
-            no, lo, n, d = no + 1, None, 0, 0
-    if lo is not None:
-        bins.append((no, lo, pdf["v"].iloc[-1], n, d))
+    v = pdf["v"].to_numpy()
+    cum = np.cumsum(pdf["c"].to_numpy().astype(np.int64))
+    bins, start, base, no = [], 0, 0, 1
+    while start < len(v):
+        end = min(int(np.searchsorted(cum, base + target, side="left")), len(v) - 1)
+        bins.append((no, int(v[start]), int(v[end]), int(cum[end] - base), end - start + 1))
+        base, start, no = int(cum[end]), end + 1, no + 1
     return pd.DataFrame(bins, columns=["bin_no", "lo", "hi", "n", "distinct"])
 
 

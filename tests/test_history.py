@@ -114,3 +114,31 @@ def test_findings_rerun_replaces_cycle(spark, sample, tmp_path):
     once = H.fleet_findings(spark, root, str(tmp_path), str(cycle)).count()
     twice = H.fleet_findings(spark, root, str(tmp_path), str(cycle)).count()
     assert once == twice > 0
+
+
+def test_in_task_bins_match_sequential_greedy_model():
+    import random
+
+    import pandas as pd
+
+    from fleetscope.operators.statistics import _bins_in_one_task
+
+    def model(values, counts, target):
+        bins, cur, no = [], [], 1
+        for v, c in sorted(zip(values, counts)):
+            cur.append((v, c))
+            if sum(x[1] for x in cur) >= target:
+                bins.append((no, cur[0][0], cur[-1][0], sum(x[1] for x in cur), len(cur)))
+                cur, no = [], no + 1
+        if cur:
+            bins.append((no, cur[0][0], cur[-1][0], sum(x[1] for x in cur), len(cur)))
+        return bins
+
+    rng = random.Random(11)
+    for _ in range(500):
+        values = rng.sample(range(-500, 500), rng.randint(0, 30))
+        counts = [rng.randint(1, 9) for _ in values]
+        target = rng.choice([1, 2, 5, 20, 1000])
+        pdf = pd.DataFrame({"v": values, "c": counts}, dtype="int64")
+        got = [tuple(int(x) for x in r) for r in _bins_in_one_task(pdf, target).itertuples(index=False)]
+        assert got == model(values, counts, target)
