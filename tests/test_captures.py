@@ -87,3 +87,24 @@ Last parsed SQL statement :
     assert (r.database, r.isolation, r.lock_mode) == ("billing", "CR", "Not Wait")
     assert r.current_sql == "select * from invoices where id = ?"
     assert r.last_sql == "select 1 from dual"
+
+
+def test_session_capture_missing_sections_are_null(spark):
+    # Made-up captures: one with identity and temp tables only, one without an identity row.
+    first = """id       user     tty      pid      hostname threads  total      used
+7        batch    -        99       db02     0        4096       1024
+
+Temp tables :
+  tmp_orders
+  tmp_lines
+"""
+    second = """tid      name     rstcb            flags    curstk   status
+5        sqlexec  4a2b3c           ---P---  512      running
+"""
+    lines = _lines(spark, first, "a").unionByName(_lines(spark, second, "b"))
+    rows = captures.parse_session_captures(lines).collect()
+    assert [r.capture for r in rows] == ["a"]
+    r = rows[0]
+    assert (r.sid, r.username, r.memtotal) == (7, "batch", 4096)
+    assert r.threads is None and r.current_sql is None and r.last_sql is None and r.host_variables is None
+    assert r.database is None and r.temp_tables == ["tmp_orders", "tmp_lines"]
