@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions import sequence as seq
@@ -29,6 +29,20 @@ KEY = ["capture"]
 ORDER = ["line_no"]
 
 
+def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
+    """Archived capture files as ``(capture, line_no, line)``: one capture per file, lines numbered from 1.
+
+    A capture is one run of the status tool, bounded by the server's own
+    views, so each file is read whole and split into numbered lines in the
+    JVM; the parsers then spread the lines over blocks.  The capture is named
+    by the file's path.
+    """
+    whole = spark.read.text(path, wholetext=True)
+    return whole.select(F.col("_metadata.file_path").alias("capture"),
+                        F.posexplode(F.split("value", "\r?\n")).alias("_pos", "line")) \
+        .select("capture", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+
+
 def _blocked(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_blk", F.floor(F.col("line_no") / LINE_BLOCK))
 

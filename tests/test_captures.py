@@ -108,3 +108,17 @@ Temp tables :
     assert (r.sid, r.username, r.memtotal) == (7, "batch", 4096)
     assert r.threads is None and r.current_sql is None and r.last_sql is None and r.host_variables is None
     assert r.database is None and r.temp_tables == ["tmp_orders", "tmp_lines"]
+
+
+def test_read_capture_files_numbers_lines_per_file(spark, tmp_path):
+    # Made-up structure dumps in two files.
+    (tmp_path / "a.txt").write_text("struct pool\n  name = \"a\"\n  size = 1\n")
+    (tmp_path / "b.txt").write_text("struct pool\r\n  name = \"b\"\r\n")
+    lines = captures.read_capture_files(spark, str(tmp_path))
+    per = {}
+    for r in lines.collect():
+        per.setdefault(r.capture.rsplit("/", 1)[1], []).append((r.line_no, r.line))
+    assert sorted(per["a.txt"])[:3] == [(1, "struct pool"), (2, '  name = "a"'), (3, "  size = 1")]
+    assert sorted(per["b.txt"])[:2] == [(1, "struct pool"), (2, '  name = "b"')]
+    blocks = captures.parse_struct_captures(lines, fields=["name"]).collect()
+    assert sorted(b.name for b in blocks) == ["a", "b"]
