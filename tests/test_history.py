@@ -63,7 +63,8 @@ def test_sampled_histogram_within_dkw_bound(spark, sample):
     values = sorted(r[0] for r in con.execute(
         "SELECT memtotal FROM session_snapshots WHERE memtotal IS NOT NULL").fetchall())
     df = spark.read.parquet(f"{root}/session_snapshots.parquet")
-    bins = sorted(statistics.sampled_histogram(df, resolution=5.0, sample_size=400).collect())
+    # A fixed seed makes the drawn sample, and so the test, reproducible.
+    bins = sorted(statistics.sampled_histogram(df, resolution=5.0, sample_size=400, seed=7).collect())
     total = sum(b.n for b in bins)
     assert abs(total - len(values)) <= len(bins)
     cum = 0
