@@ -30,7 +30,7 @@ PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p
 # A space before a visible character always begins a piece.
 WORD_SPACE = re.compile(r" (?=[\S\x1c-\x1f])")
 LOOSE_SPACE = re.compile(r" (?:\s|$)")
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 250_000
 CACHE_CHARS = 40
 
 
