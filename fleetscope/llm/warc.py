@@ -157,6 +157,7 @@ def read_archives(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES)
     """
     ranges = files.select("path", "bytes", F.explode(F.sequence(
         F.lit(0), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes))).alias("start"))
+    tasks = max(ranges.count(), 1)      # rows this small would otherwise be merged into a few tasks
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, _ = fs.FileSystem.from_uri(folder)
@@ -173,7 +174,7 @@ def read_archives(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES)
                 if rows:
                     yield pd.DataFrame(rows)
 
-    return ranges.repartition(F.col("path"), F.col("start")).mapInPandas(read, RECORD)
+    return ranges.repartition(tasks).mapInPandas(read, RECORD)
 
 
 def archive_folder(spark: SparkSession, name: str) -> str:
