@@ -30,7 +30,7 @@ PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p
 # A space before a visible character always begins a piece.
 WORD_SPACE = re.compile(r" (?=[\S\x1c-\x1f])")
 LOOSE_SPACE = re.compile(r" (?:\s|$)")
-CACHE_ENTRIES = 250_000
+CACHE_ENTRIES = 160_000
 CACHE_CHARS = 40
 
 
@@ -159,7 +159,10 @@ class BytePairs:
         return struct.pack(f"<{len(out)}I", *reversed(out))
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join(map(self.encoded_pieces.__getitem__, self.pieces.findall(" " + chunk)))
+        first, *others = self.pieces.findall(" " + chunk)
+        if not others:
+            return self._encode_piece(self._letters_of(first))
+        return self.encoded[first[1:]] + b"".join(map(self.encoded_pieces.__getitem__, others))
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
@@ -206,7 +209,10 @@ class BytePairs:
         return n - merges
 
     def _count_chunk(self, chunk: str) -> int:
-        return sum(map(self.counted_pieces.__getitem__, self.pieces.findall(" " + chunk)))
+        first, *others = self.pieces.findall(" " + chunk)
+        if not others:
+            return self._count_piece(self._letters_of(first))
+        return self.counted[first[1:]] + sum(map(self.counted_pieces.__getitem__, others))
 
     def count(self, text: str) -> int:
         """Number of tokens of the text; no ids are made."""

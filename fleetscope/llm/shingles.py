@@ -21,7 +21,7 @@ _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <
                     for b in range(256))
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = np.array([pow(0xD6E8FEB86659FD93, k + 1, 1 << 64) for k in range(WIDTH)], dtype=np.uint64)
-_BATCH_BYTES = 1 << 20
+_BATCH_BYTES = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -50,7 +50,7 @@ def _word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def batches(texts: Sequence[str]) -> Iterator[slice]:
-    """Consecutive slices of about a megabyte of text; a longer text has a slice of its own."""
+    """Consecutive slices of a few hundred kilobytes of text; a longer text has a slice of its own."""
     first, size = 0, 0
     for i, t in enumerate(texts):
         if size and size + len(t) > _BATCH_BYTES:
