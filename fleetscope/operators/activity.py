@@ -144,15 +144,16 @@ def wait_profile(threads: DataFrame, sids: Sequence[int] | None = None) -> DataF
 
     Snapshots sample each thread's current wait; a reason is the thread's wait
     state (see the session-state counts), and a wait's length is the time since
-    ``start_wait`` at the snapshot.  Per thread and reason: the number of
-    snapshots that caught the wait, their summed and longest lengths.  A second
+    ``start_wait`` at the last snapshot that caught it.  Per thread and reason:
+    the number of waits, their summed and longest lengths.  A second
     set of rows, reason ``total``, sums CPU and I/O wait time per thread name.
     """
     from fleetscope.operators.checks import thread_state
     t = threads.filter(F.col("sid").isin(list(sids))) if sids else threads.filter(F.col("sid") != 0)
     waiting = t.filter(F.col("start_wait") != 0).select(
-        "instance_id", "tid", "name", thread_state().alias("reason"),
-        (epoch_seconds("snapshot_ts") - F.col("start_wait")).alias("wait_s"))
+        "instance_id", "tid", "name", thread_state().alias("reason"), "start_wait",
+        (epoch_seconds("snapshot_ts") - F.col("start_wait")).alias("wait_s")) \
+        .groupBy("instance_id", "tid", "name", "reason", "start_wait").agg(F.max("wait_s").alias("wait_s"))
     per = waiting.groupBy("instance_id", "tid", "name", "reason").agg(
         F.count(F.lit(1)).alias("waits"), F.sum("wait_s").cast("double").alias("cumulative_s"),
         F.max("wait_s").cast("double").alias("longest_s"))
@@ -367,7 +368,7 @@ def session_listeners(connections: DataFrame, listeners: DataFrame, sids: Sequen
                     "service", "host")
 
 
-def top_cached_partitions(buffer_usage: DataFrame, partitions: DataFrame, n: int | None = 20) -> DataFrame:
+def top_cached_partitions(buffer_usage: DataFrame, partitions: DataFrame, n: int | None = None) -> DataFrame:
     """Partitions ranked per snapshot and buffer pool by buffer pages held.
 
     ``buffer_usage``: ``(instance_id, snapshot_ts, pool, partnum, total,
@@ -409,8 +410,8 @@ def _state_case():
 WAIT_PROFILE_SQL = f"""
 WITH t AS (SELECT * FROM thread_snapshots WHERE sid <> 0),
 w AS (SELECT instance_id, tid, name, {_state_case()} AS reason,
-             epoch(snapshot_ts)::BIGINT - start_wait AS wait_s
-      FROM t WHERE start_wait <> 0)
+             max(epoch(snapshot_ts)::BIGINT - start_wait) AS wait_s
+      FROM t WHERE start_wait <> 0 GROUP BY ALL, start_wait)
 SELECT instance_id, tid, name, reason, count(*) AS waits, sum(wait_s)::DOUBLE AS cumulative_s,
        max(wait_s)::DOUBLE AS longest_s
 FROM w GROUP BY instance_id, tid, name, reason

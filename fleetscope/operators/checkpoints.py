@@ -16,31 +16,33 @@ MERGED_COLUMNS = ["instance_id", "clock_time", "cp_time", "first_seen", "last_se
 
 
 def merge_observations(observations: DataFrame) -> DataFrame:
-    """One row per checkpoint: longest duration seen, first and last collection, times seen."""
+    """One row per checkpoint: longest duration seen, first and last collection, times seen, and all collections.
+
+    A checkpoint stays in the ring buffer for a few collections only, so ``seen_at`` is short.
+    """
     return observations.groupBy(*KEY).agg(
         F.max("cp_time").alias("cp_time"), F.min("collected_at").alias("first_seen"),
-        F.max("collected_at").alias("last_seen"), F.count(F.lit(1)).alias("times_seen"))
+        F.max("collected_at").alias("last_seen"), F.count(F.lit(1)).alias("times_seen"),
+        F.collect_set("collected_at").alias("seen_at"))
 
 
 def upsert_merged(target: DataFrame | None, observations: DataFrame) -> DataFrame:
     """The merged table after adding a batch of observations to ``target``.
 
-    Observations whose collection time lies within a checkpoint's already
-    merged ``[first_seen, last_seen]`` are treated as merged before, so
-    replaying a batch changes nothing.  Target and batch are combined per key
-    by one aggregation over their union (no row-level updates).
+    Observations of a collection that is already merged for their checkpoint
+    are skipped, so replaying a batch changes nothing, and collections may
+    arrive in any order.  Target and batch are combined per key by one
+    aggregation over their union (no row-level updates).
     """
     if target is None:
         return merge_observations(observations)
-    seen = target.select(*KEY, F.col("first_seen").alias("_f"), F.col("last_seen").alias("_l"))
-    fresh = (observations.join(seen, KEY, "left")
-             .filter(F.col("_f").isNull() | (F.col("collected_at") < F.col("_f"))
-                     | (F.col("collected_at") > F.col("_l")))
-             .drop("_f", "_l"))
-    parts = merge_observations(fresh).unionByName(target.select(*MERGED_COLUMNS))
+    fresh = (observations.join(target.select(*KEY, "seen_at"), KEY, "left")
+             .filter(F.col("seen_at").isNull() | ~F.array_contains("seen_at", F.col("collected_at"))).drop("seen_at"))
+    parts = merge_observations(fresh).unionByName(target.select(*MERGED_COLUMNS, "seen_at"))
     return parts.groupBy(*KEY).agg(
         F.max("cp_time").alias("cp_time"), F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"), F.sum("times_seen").cast("long").alias("times_seen"))
+        F.max("last_seen").alias("last_seen"), F.sum("times_seen").cast("long").alias("times_seen"),
+        F.flatten(F.collect_list("seen_at")).alias("seen_at"))
 
 
 def duration_quantiles(checkpoints: DataFrame, accuracy: int = 10_000) -> DataFrame:

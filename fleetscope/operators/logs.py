@@ -68,9 +68,9 @@ def diagnose_full_logs(logical_logs: DataFrame, transactions: DataFrame, threads
 
     The oldest used log is the smallest ``uniqid`` among used, not backed-up
     logs.  Without such transactions the finding is ``needs backup`` when no
-    log is backed up, else ``unexplained`` at severity 4.  ``logs_full`` tells
-    the snapshots where no log besides the current one is usable (free, new
-    or backed up), the situation the diagnosis is for.
+    log is backed up, else ``unexplained`` at severity 4.  Only snapshots with
+    full logs are diagnosed: those where no log besides the current one is
+    usable (free, new or backed up).
     """
     usable = (F.col("is_backed_up") | ~F.col("is_used") | F.col("is_new")) & ~F.col("is_current")
     per = logical_logs.groupBy(*SNAPSHOT).agg(
@@ -79,7 +79,7 @@ def diagnose_full_logs(logical_logs: DataFrame, transactions: DataFrame, threads
     tx = (transactions.select(*SNAPSHOT, F.col("address").alias("tx_address"), "owner", F.col("logbeg").alias("oldest_used"))
           .join(threads.select(*SNAPSHOT, F.col("address").alias("owner"), "sid"), SNAPSHOT + ["owner"], "left")
           .join(sessions.select(*SNAPSHOT, "sid", "username"), SNAPSHOT + ["sid"], "left"))
-    j = per.join(tx, SNAPSHOT + ["oldest_used"], "left")
+    j = per.filter("logs_full").join(tx, SNAPSHOT + ["oldest_used"], "left")
     finding = (F.when(F.col("tx_address").isNotNull(), "blocking transaction")
                .when(F.col("backed_up") == 0, "needs backup").otherwise("unexplained"))
     return j.select(*SNAPSHOT, "logs_full", "oldest_used", "tx_address", "sid", "username", finding.alias("finding"),

@@ -12,13 +12,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Iterative operators cut lineage there and streaming jobs keep their
-    progress there.  A cluster names it; only an unset session (a test run)
-    gets a fresh folder under the system temporary directory.
+    progress there.  A session that names none gets a folder below its
+    warehouse, which a cluster shares as well.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        import tempfile
-        path = tempfile.mkdtemp(prefix="fleetscope-ckpt-")
+        path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), f"checkpoints-{uuid.uuid4().hex}")
         spark.conf.set("spark.checkpoint.dir", path)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:

@@ -4,6 +4,7 @@ import bisect
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same, rows
 from fleetscope.operators import checks, checkpoints, findings, statistics, storage
@@ -40,6 +41,17 @@ def test_merge_is_idempotent(spark, sample, tmp_path):
     assert rows(first.collect()) == rows(again.collect())
 
 
+def test_late_collections_are_merged(spark):
+    seen = [(1, 100, 1.0, "2026-03-01 00:00:00"), (1, 100, 9.0, "2026-03-01 01:00:00"), (1, 100, 2.0, "2026-03-01 02:00:00")]
+    rows_in = [spark.createDataFrame([r], "instance_id long, clock_time long, cp_time double, collected_at string")
+               .withColumn("collected_at", F.col("collected_at").cast("timestamp_ntz")) for r in seen]
+    merged = None
+    for k in (0, 2, 1, 1):                                     # out of order, and the last one twice
+        merged = checkpoints.upsert_merged(merged, rows_in[k])
+    r = merged.first()
+    assert (r.cp_time, r.times_seen, r.first_seen.hour, r.last_seen.hour) == (9.0, 3, 0, 2)
+
+
 def test_audit_rerun_adds_nothing(spark, sample, tmp_path):
     root, _ = sample
     lines = spark.read.parquet(f"{root}/audit_trail.parquet")

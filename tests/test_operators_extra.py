@@ -42,7 +42,7 @@ def test_full_log_diagnosis_and_long_transactions(spark):
     assert [(r.tx_address, r.sid, r.username, r.finding) for r in d] == [(500, 7, "appsrv", "blocking transaction")]
     assert d[0].logs_full
     spare = _logs(spark, [(10, 1, 1, 1, 2048, True, True, False, False), (11, 1, 1, 1, 2048, True, False, True, False)])
-    assert not logs.diagnose_full_logs(spare, tx, th, se).first().logs_full
+    assert logs.diagnose_full_logs(spare, tx, th, se).count() == 0      # not full: nothing to explain
     none = logs.diagnose_full_logs(ll, tx.filter("logbeg = 99"), th, se).first()
     assert (none.finding, none.severity) == ("needs backup", None)
     lt = logs.long_transactions(tx, th, se).collect()
