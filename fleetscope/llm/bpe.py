@@ -30,7 +30,7 @@ PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p
 # A space before a visible character always begins a piece.
 WORD_SPACE = re.compile(r" (?=[\S\x1c-\x1f])")
 LOOSE_SPACE = re.compile(r" (?:\s|$)")
-CACHE_ENTRIES = 160_000
+CACHE_ENTRIES = 450_000
 CACHE_CHARS = 40
 
 
@@ -44,16 +44,16 @@ def byte_letters() -> list[str]:
 class _Cache(dict):
     """Values computed on first use.  When full, entries not used again until it next fills are forgotten."""
 
-    def __init__(self, make: Callable):
+    def __init__(self, make: Callable, entries: int):
         super().__init__()
-        self.make, self.older = make, {}
+        self.make, self.entries, self.older = make, entries, {}
 
     def __missing__(self, key):
         value = self.older.get(key)
         if value is None:
             value = self.make(key)
         if len(key) <= CACHE_CHARS:
-            if len(self) >= CACHE_ENTRIES:
+            if len(self) >= self.entries:
                 self.older = dict(self)
                 self.clear()
             self[key] = value
@@ -63,7 +63,8 @@ class _Cache(dict):
 class BytePairs:
     """A byte-level BPE vocabulary, given as the text of its JSON file."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_entries: int | None = None):
+        entries = cache_entries or CACHE_ENTRIES
         spec = json.loads(definition)
         model, split = spec["model"], spec["pre_tokenizer"]
         plain = (model["type"] == "BPE" and spec["normalizer"] is None and split["type"] == "ByteLevel"
@@ -88,10 +89,10 @@ class BytePairs:
                             if all(c in to_byte for c in t)}
         self.token_bytes |= {i: t.encode() for t, i in self.added.items()}
         self.suffixes = None
-        self.fits = _Cache(lambda pair: self._compatible(*pair))
-        self.encoded_pieces = _Cache(lambda p: self._encode_piece(self._letters_of(p)))
-        self.counted_pieces = _Cache(lambda p: self._count_piece(self._letters_of(p)))
-        self.encoded, self.counted = _Cache(self._encode_chunk), _Cache(self._count_chunk)
+        self.fits = _Cache(lambda pair: self._compatible(*pair), entries)
+        self.encoded_pieces = _Cache(lambda p: self._encode_piece(self._letters_of(p)), entries)
+        self.counted_pieces = _Cache(lambda p: self._count_piece(self._letters_of(p)), entries)
+        self.encoded, self.counted = _Cache(self._encode_chunk, entries), _Cache(self._count_chunk, entries)
 
     # Pieces
 
@@ -225,9 +226,9 @@ class BytePairs:
 
 
 @lru_cache(maxsize=2)
-def vocabulary(definition: str) -> BytePairs:
+def vocabulary(definition: str, cache_entries: int | None = None) -> BytePairs:
     """The vocabulary of a tokenizer definition, built once in each process."""
-    return BytePairs(definition)
+    return BytePairs(definition, cache_entries)
 
 
 def read_definition(spark: SparkSession, path: str) -> str:
@@ -238,17 +239,18 @@ def read_definition(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
-def encode(text: Column, definition: str, spark: SparkSession) -> Column:
+def encode(text: Column, definition: str, spark: SparkSession, cache_entries: int | None = None) -> Column:
     """Token ids of a text column, packed as little-endian unsigned 32-bit integers.
 
     Added tokens of the file are recognised inside texts; none are added
-    around them.  Null and empty texts have no ids (an empty value).
+    around them.  Null and empty texts have no ids (an empty value).  Fewer
+    ``cache_entries`` save memory in the workers and cost time.
     """
     shared = spark.sparkContext.broadcast(definition)
 
     @F.pandas_udf("binary")
     def packed_ids(texts: pd.Series) -> pd.Series:
-        encode_text = vocabulary(shared.value).encode
+        encode_text = vocabulary(shared.value, cache_entries).encode
         return pd.Series([encode_text(t) if t else b"" for t in texts], dtype=object)
 
     return packed_ids(text)

@@ -142,6 +142,6 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str, tokenizers: str | None = None) -> DataFrame:
     """Documents as token ids, packed as little-endian unsigned 32-bit integers."""
-    ids = bpe.encode(F.col("text"), _definition(spark, tokenizers), spark)
+    ids = bpe.encode(F.col("text"), _definition(spark, tokenizers), spark, cache_entries=160_000)
     return docs.select("doc_id", "lang", "source", ids.alias("token_ids")) \
         .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
