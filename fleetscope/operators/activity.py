@@ -411,7 +411,7 @@ WAIT_PROFILE_SQL = f"""
 WITH t AS (SELECT * FROM thread_snapshots WHERE sid <> 0),
 w AS (SELECT instance_id, tid, name, {_state_case()} AS reason,
              max(epoch(snapshot_ts)::BIGINT - start_wait) AS wait_s
-      FROM t WHERE start_wait <> 0 GROUP BY ALL, start_wait)
+      FROM t WHERE start_wait <> 0 GROUP BY instance_id, tid, name, reason, start_wait)
 SELECT instance_id, tid, name, reason, count(*) AS waits, sum(wait_s)::DOUBLE AS cumulative_s,
        max(wait_s)::DOUBLE AS longest_s
 FROM w GROUP BY instance_id, tid, name, reason
