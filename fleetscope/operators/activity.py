@@ -293,15 +293,14 @@ WHERE p.dbsname = 'billing' AND ({' OR '.join('p.' + c + ' <> 0' for c in PARTIT
 """
 
 
-def session_detail(sessions: DataFrame, threads: DataFrame, partitions: DataFrame | None = None,
-                   users: Sequence[str] | None = None) -> DataFrame:
-    """One nested row per session: identity, memory, times, its threads and its temporary tables.
+def session_detail(sessions: DataFrame, threads: DataFrame, temp_objects: DataFrame | None = None,
+                   session_states: DataFrame | None = None, users: Sequence[str] | None = None) -> DataFrame:
+    """One nested row per session: identity, memory, times, threads, temporary tables and statements with counters.
 
     Child rows are collected per ``(snapshot, sid)`` (one session's threads, a
     small group) and joined to the session row.  When selecting by user,
     threads whose status ends in D or F (finished work) are left out.
     """
-    from fleetscope.operators.tempspace import temp_object_classification
     s = sessions.filter(F.col("username").isin(list(users))) if users else sessions
     t = threads.filter(F.col("sid") != 0).withColumn("status", thread_status())
     if users:
@@ -316,14 +315,18 @@ def session_detail(sessions: DataFrame, threads: DataFrame, partitions: DataFram
                    (now - F.col("connected")).alias("connected_s"),
                    code_label("isolation", ISOLATION_LEVELS).alias("isolation_label"), "lockmode")
     out = out.join(kids, SNAPSHOT + ["sid"], "left")
-    if partitions is not None:
-        temps = (temp_object_classification(partitions, s)
-                 .groupBy(*SNAPSHOT, "sid").agg(F.sort_array(F.collect_list(F.struct(
+    if temp_objects is not None:
+        temps = (temp_objects.groupBy(*SNAPSHOT, "sid").agg(F.sort_array(F.collect_list(F.struct(
                      "partnum", "tabname", "kind", "nptotal"))).alias("temp_tables")))
         out = out.join(temps, SNAPSHOT + ["sid"], "left")
+    if session_states is not None:
+        out = out.join(session_states.select(*SNAPSHOT, "sid", "statements"), SNAPSHOT + ["sid"], "left")
     return out
 
 
+STATEMENT_COUNTERS = ("bufreads", "pagreads", "bufwrites", "pagwrites", "sorts", "disksorts")
+
+
 def session_sql(statements: DataFrame, sql_trace: DataFrame | None = None,
                 sids: Sequence[int] | None = None) -> DataFrame:
     """Per session, the current main statement with its counters, and the last traced statement.
@@ -331,7 +334,8 @@ def session_sql(statements: DataFrame, sql_trace: DataFrame | None = None,
     ``statements`` holds ``(instance_id, snapshot_ts, sid, stmt_type, sql_text,
     estcost, estrows, last_sql_text)``; ``sql_trace`` holds ``(instance_id,
     snapshot_ts, sid, sql_id, sql_text)``.  The traced statement is the one
-    with the highest ``sql_id`` (``max_by``, no self join); without a trace
+    with the highest ``sql_id`` (``max_by``, no self join).  Counters of the
+    current statement are kept where ``statements`` has them; without a trace
     the session's own last statement is used.
     """
     s = statements.filter(F.col("sid").isin(list(sids))) if sids else statements
@@ -342,7 +346,7 @@ def session_sql(statements: DataFrame, sql_trace: DataFrame | None = None,
     else:
         s = s.withColumn("traced_sql", F.lit(None).cast("string")).withColumn("traced_sql_id", F.lit(None).cast("long"))
     return s.select(*SNAPSHOT, "sid", "stmt_type", F.col("sql_text").alias("current_sql"), "estcost", "estrows",
-                    "traced_sql_id", F.coalesce("traced_sql", "last_sql_text").alias("last_sql"))
+                    *[c for c in STATEMENT_COUNTERS if c in statements.columns], "traced_sql_id", F.coalesce("traced_sql", "last_sql_text").alias("last_sql"))
 
 
 def session_listeners(connections: DataFrame, listeners: DataFrame, sids: Sequence[int] | None = None,

@@ -31,7 +31,8 @@ from fleetscope.functions.columns import epoch_seconds
 STARTUP = ("Server initialization begun", "Shared memory segments attached", "Fast recovery started")
 ONLINE = ("Server entered On-Line mode",)
 SECONDARY = ("Secondary server operational",)
-STOP = ("Server shutdown complete", "PANIC")
+PANIC = "PANIC"
+STOP = ("Server shutdown complete", PANIC)
 HEARTBEAT = ("Checkpoint",)
 
 DEFAULT_WINDOW = (dt.date(2026, 3, 2), dt.date(2026, 3, 27))
@@ -47,13 +48,17 @@ def _starts(col: str, prefixes: Sequence[str]) -> F.Column:
     return cond
 
 
-def uptime_intervals(stamped: DataFrame) -> DataFrame:
-    """Online and offline intervals of every instance from its stamped log lines."""
+def state_intervals(stamped: DataFrame) -> DataFrame:
+    """Intervals of every instance from its stamped log lines, each with its cause and the state that follows it.
+
+    ``cause`` is ``stop``, ``panic`` or ``crash`` for offline intervals, else null.
+    """
     kind = (F.when(_starts("message", STARTUP), "S").when(_starts("message", ONLINE), "O")
             .when(_starts("message", SECONDARY), "C").when(_starts("message", STOP), "X")
             .when(_starts("message", HEARTBEAT), "H"))
+    cause = F.when(F.col("message").startswith(PANIC), "panic").when(kind == "X", "stop").when(kind == "S", "crash")
     beats = (stamped.filter(F.col("event_ts").isNotNull())
-             .select("instance_id", *ORDER, kind.alias("kind"))
+             .select("instance_id", *ORDER, kind.alias("kind"), cause.alias("cause"))
              .filter(F.col("kind").isNotNull())
              .withColumn("day", F.to_date("event_ts")))
     keys = ["instance_id"]
@@ -73,11 +78,40 @@ def uptime_intervals(stamped: DataFrame) -> DataFrame:
     starts = (states.filter(opens)
               .withColumn("state", F.when(k.isin("O", "C"), "online").otherwise("offline"))
               .withColumn("start_ts", F.when(k == "S", F.col("hb_event_ts")).otherwise(F.col("event_ts")))
-              .select("instance_id", *ORDER, "day", "state", "start_ts"))
-    starts = seq.following(starts, keys, "day", ORDER, ["start_ts"], prefix="next_")
+              .select("instance_id", *ORDER, "day", "state", "start_ts", "cause"))
+    starts = seq.following(starts, keys, "day", ORDER, ["start_ts", "state"], prefix="next_")
     return (starts.join(last_beat, "instance_id", "left")
             .select("instance_id", "state", "start_ts",
-                    F.coalesce(F.col("next_start_ts"), F.col("last_beat")).alias("end_ts")))
+                    F.coalesce(F.col("next_start_ts"), F.col("last_beat")).alias("end_ts"), "cause", "next_state"))
+
+
+def uptime_intervals(stamped: DataFrame) -> DataFrame:
+    """Online and offline intervals of every instance from its stamped log lines."""
+    return state_intervals(stamped).select("instance_id", "state", "start_ts", "end_ts")
+
+
+def outage_report(intervals: DataFrame, events: DataFrame, lookback_s: int = 3600) -> DataFrame:
+    """Every outage with its cause, length and recovery, and the alarms in the ``lookback_s`` seconds before it.
+
+    ``intervals`` are rows of :func:`state_intervals` and ``events`` the
+    alarms, each once.  Both meet in time slots of the lookback's length, of
+    which an outage touches at most two.
+    """
+    outages = (intervals.filter(F.col("state") == "offline")
+               .select("instance_id", "start_ts", "end_ts", (epoch_seconds("end_ts") - epoch_seconds("start_ts"))
+                       .alias("duration_s"), "cause", F.coalesce(F.col("next_state") == "online", F.lit(False))
+                       .alias("recovered")).checkpoint())
+    slot = F.floor(epoch_seconds("start_ts") / lookback_s)
+    since = F.timestamp_add("SECOND", F.lit(-lookback_s), "start_ts")
+    before = (outages.select("instance_id", "start_ts", F.explode(F.array(slot - 1, slot)).alias("slot"))
+              .join(events.select("instance_id", "ts", "severity", F.floor(epoch_seconds("ts") / lookback_s).alias("slot")),
+                    ["instance_id", "slot"])
+              .filter((F.col("ts") >= since) & (F.col("ts") < F.col("start_ts")))
+              .groupBy("instance_id", "start_ts").agg(F.count("*").alias("alarms"),
+                                                      F.max("severity").alias("worst_severity")))
+    return outages.join(before, ["instance_id", "start_ts"], "left").select(
+        "instance_id", "start_ts", "end_ts", "duration_s", "cause", "recovered",
+        F.coalesce("alarms", F.lit(0)).alias("alarms"), "worst_severity")
 
 
 def clip_intervals(intervals: DataFrame, start: dt.date = DEFAULT_WINDOW[0],

@@ -126,6 +126,52 @@ def _swap_bytes(hexstr: F.Column) -> F.Column:
     return F.array_join(F.reverse(F.regexp_extract_all(hexstr, F.lit("(..)"), 1)), "")
 
 
+def index_usage(partitions: DataFrame) -> DataFrame:
+    """Reads and writes of every index over its whole history, with its latest size.
+
+    An index is a partition whose latest snapshot has keys but no rows.  A
+    counter that fell since the previous snapshot was reset by a restart and
+    counts from zero.
+    """
+    key = ["instance_id", "partnum"]
+    runs = Window.partitionBy(*key).orderBy("snapshot_ts")
+
+    def gain(counter: str) -> F.Column:
+        before = F.lag(counter).over(runs)
+        return F.when(F.col(counter) < before, F.col(counter)).otherwise(F.col(counter) - before)
+
+    gains = partitions.select(
+        *key, "snapshot_ts", gain("isreads").alias("reads"),
+        *[gain(c).alias(c) for c in ("iswrites", "isrewrites", "isdeletes")],
+        F.struct("snapshot_ts", "dbsname", "tabname", "fragment", "nrows", "nkeys", "nptotal", "pagesize").alias("row"))
+    writes = F.coalesce(F.sum(F.col("iswrites") + F.col("isrewrites") + F.col("isdeletes")), F.lit(0))
+    g = gains.groupBy(*key).agg(F.max("row").alias("last"), F.coalesce(F.sum("reads"), F.lit(0)).alias("reads"),
+                                writes.alias("writes"),
+                                F.max(F.when(F.col("reads") > 0, F.col("snapshot_ts"))).alias("last_read"))
+    return g.filter("last.nrows = 0 and last.nkeys <> 0").select(
+        *key, F.concat("last.dbsname", F.lit(":"), "last.tabname").alias("object"), "last.fragment", "reads", "writes",
+        "last_read", round_half_up_ratio(F.col("last.nptotal") * F.col("last.pagesize"), F.lit(1 << 20), 2)
+        .alias("size_mib"))
+
+
+INDEX_USAGE_SQL = """
+WITH w AS (SELECT *, lag(isreads) OVER r AS r0, lag(iswrites) OVER r AS w0, lag(isrewrites) OVER r AS u0,
+                  lag(isdeletes) OVER r AS d0, row_number() OVER (PARTITION BY instance_id, partnum
+                                                                  ORDER BY snapshot_ts DESC) AS latest
+           FROM partition_snapshots WINDOW r AS (PARTITION BY instance_id, partnum ORDER BY snapshot_ts)),
+g AS (SELECT instance_id, partnum,
+             coalesce(sum(isreads - CASE WHEN isreads < r0 THEN 0 ELSE r0 END), 0) AS reads,
+             coalesce(sum(iswrites - CASE WHEN iswrites < w0 THEN 0 ELSE w0 END), 0)
+             + coalesce(sum(isrewrites - CASE WHEN isrewrites < u0 THEN 0 ELSE u0 END), 0)
+             + coalesce(sum(isdeletes - CASE WHEN isdeletes < d0 THEN 0 ELSE d0 END), 0) AS writes,
+             max(snapshot_ts) FILTER (isreads > r0 OR (isreads < r0 AND isreads > 0)) AS last_read
+      FROM w GROUP BY ALL)
+SELECT instance_id, partnum, dbsname || ':' || tabname, fragment, reads, writes, last_read,
+       round((nptotal * pagesize)::DECIMAL(38, 10) / 1048576, 2)
+FROM w JOIN g USING (instance_id, partnum) WHERE latest = 1 AND nrows = 0 AND nkeys <> 0
+"""
+
+
 def pending_alters(partitions: DataFrame, page_headers: DataFrame, page_slots: DataFrame,
                    instances: DataFrame, max_pages: int = 10_000) -> DataFrame:
     """Pages still stored in an old row format, per partition and format version.

@@ -190,6 +190,28 @@ def lock_wait_chains(locks: DataFrame, threads: DataFrame, max_depth: int | None
     return out.select(*SNAPSHOT, "tid", "root_tid", F.col("depth").cast("int"), "in_cycle")
 
 
+def blocking_report(chains: DataFrame, threads: DataFrame, sessions: DataFrame, statements: DataFrame) -> DataFrame:
+    """Who blocks whom: one row per thread at the root of lock waits, with what it runs and how much waits for it.
+
+    ``chains`` are rows of :func:`lock_wait_chains`, of which cycles have no
+    root and are left out; ``statements`` holds each session's current
+    statement as ``sql_text``.
+    """
+    waiters = threads.select(*SNAPSHOT, "tid", "sid", "start_wait")
+    blocked = (chains.filter(F.col("root_tid").isNotNull()).join(waiters, SNAPSHOT + ["tid"])
+               .groupBy(*SNAPSHOT, "root_tid").agg(
+                   F.count("*").alias("blocked_threads"),
+                   F.count_distinct(F.when(F.col("sid") != 0, F.col("sid"))).alias("blocked_sessions"),
+                   F.max("depth").alias("max_depth"),
+                   F.max(epoch_seconds("snapshot_ts") - F.col("start_wait")).alias("longest_wait_s")))
+    roots = threads.select(*SNAPSHOT, F.col("tid").alias("root_tid"), "sid", "username")
+    return (blocked.join(roots, SNAPSHOT + ["root_tid"], "left")
+            .join(sessions.select(*SNAPSHOT, "sid", "hostname", "progname"), SNAPSHOT + ["sid"], "left")
+            .join(statements.select(*SNAPSHOT, "sid", F.col("sql_text").alias("current_sql")), SNAPSHOT + ["sid"], "left")
+            .select(*SNAPSHOT, "root_tid", "sid", "username", "hostname", "progname", "current_sql", "blocked_threads",
+                    "blocked_sessions", "max_depth", "longest_wait_s"))
+
+
 def locks_per_session(threads: DataFrame, sessions: DataFrame) -> DataFrame:
     """Lock counters summed over each session's threads, with its database and isolation level."""
     per = (threads.filter(F.col("sid") != 0).groupBy(*SNAPSHOT, "sid")
@@ -344,6 +366,21 @@ SELECT instance_id, snapshot_ts, tid, CASE WHEN stop THEN NULL ELSE cur END AS r
 FROM last
 """
 
+BLOCKING_REPORT_SQL = f"""
+WITH chains AS ({LOCK_WAIT_CHAINS_SQL}),
+b AS (SELECT c.instance_id, c.snapshot_ts, c.root_tid, count(*) AS threads,
+             count(DISTINCT t.sid) FILTER (t.sid <> 0) AS sessions, max(c.depth) AS depth,
+             max(epoch(t.snapshot_ts)::BIGINT - t.start_wait) AS wait_s
+      FROM chains c JOIN thread_snapshots t USING (instance_id, snapshot_ts, tid)
+      WHERE c.root_tid IS NOT NULL GROUP BY ALL)
+SELECT b.instance_id, b.snapshot_ts, b.root_tid, r.sid, r.username, s.hostname, s.progname,
+       list_filter(q.statements, lambda x: x.is_current AND x.is_main)[1].statement, b.threads, b.sessions, b.depth,
+       b.wait_s
+FROM b JOIN thread_snapshots r ON r.instance_id = b.instance_id AND r.snapshot_ts = b.snapshot_ts AND r.tid = b.root_tid
+LEFT JOIN session_snapshots s ON s.instance_id = b.instance_id AND s.snapshot_ts = b.snapshot_ts AND s.sid = r.sid
+LEFT JOIN session_states q ON q.instance_id = b.instance_id AND q.snapshot_ts = b.snapshot_ts AND q.sid = r.sid
+"""
+
 LOCKS_PER_SESSION_SQL = """
 WITH t AS (SELECT instance_id, snapshot_ts, sid, sum(nlocks) AS held, sum(lockreqs) AS lockreqs,
                   sum(lockwts) AS lockwts, sum(deadlks) AS deadlks, sum(lktouts) AS lktouts

@@ -17,10 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.functions import sequence as seq
 from fleetscope.functions.columns import epoch_seconds, has_bit
-from fleetscope.sources.tables import SNAPSHOT
+from fleetscope.sources.tables import SNAPSHOT, dedup
 
 LONG_TX_FLAG = 0x800
+LOG_COMPLETE, LOG_FULL = 23, 20          # alarm classes
 
 
 def check_log_switch(logical_logs: DataFrame, interval_s: int = 60, min_free_kb: int = 100,
@@ -35,7 +37,7 @@ def check_log_switch(logical_logs: DataFrame, interval_s: int = 60, min_free_kb:
         F.max("uniqid").alias("max_uniqid"),
         F.max_by(F.col("size_pages") - F.col("used_pages"), F.col("is_current").cast("int")).alias("_free_pages"),
         F.max_by("pagesize", F.col("is_current").cast("int")).alias("_pagesize"))
-    prev = logical_logs.select(*SNAPSHOT, (F.col("uniqid") + 1).alias("max_uniqid"), "filltime")
+    prev = logical_logs.filter("uniqid > 0").select(*SNAPSHOT, (F.col("uniqid") + 1).alias("max_uniqid"), "filltime")
     j = per.join(prev, SNAPSHOT + ["max_uniqid"], "left")
     age = epoch_seconds("snapshot_ts") - F.col("filltime")
     free_kb = F.col("_free_pages") * F.col("_pagesize") / 1024
@@ -84,3 +86,70 @@ def diagnose_full_logs(logical_logs: DataFrame, transactions: DataFrame, threads
                .when(F.col("backed_up") == 0, "needs backup").otherwise("unexplained"))
     return j.select(*SNAPSHOT, "logs_full", "oldest_used", "tx_address", "sid", "username", finding.alias("finding"),
                     F.when(finding == "unexplained", F.lit(4)).alias("severity"))
+
+
+def alarm_log_state(events: DataFrame, server_states: DataFrame, threads: DataFrame, threshold: int = 50) -> DataFrame:
+    """Log-full and log-complete alarms with a severity and reason from the logs' state when they were raised.
+
+    ``events`` are the alarms, each once.  The state is the instance's latest
+    capture at or before the alarm.  A completed log matters only if at most
+    ``threshold`` percent of the logs are usable; full logs are blamed on the
+    transactions that began in the oldest log in use, else on missing backups.
+    """
+    raised = events.filter(F.col("class_id").isin(LOG_COMPLETE, LOG_FULL)).select(
+        "event_id", "instance_id", "ts", "class_id", "severity")
+    states = dedup(server_states.select(*SNAPSHOT, "logs", "transactions"), SNAPSHOT)
+    times = states.select("instance_id", F.col("snapshot_ts").alias("ts"), F.col("snapshot_ts").alias("captured"))
+    both = times.unionByName(raised, allowMissingColumns=True).withColumns(
+        {"day": F.to_date("ts"), "after": F.col("event_id").isNotNull().cast("int")})
+    placed = seq.carry_forward(both, ["instance_id"], "day", ["ts", "after", "event_id"], "captured", "capture_ts") \
+        .filter("after = 1")
+
+    oldest = F.array_min(F.transform(F.filter("logs", lambda x: x["is_used"] & (x["uniqid"] > 0)), lambda x: x["uniqid"]))
+    usable = F.size(F.filter("logs", lambda x: ~x["is_used"] | x["is_backed_up"]))
+    facts = states.withColumn("oldest", oldest).select(
+        "instance_id", F.col("snapshot_ts").alias("capture_ts"),
+        F.floor(usable * 100 / F.size("logs")).cast("int").alias("usable_pct"),
+        F.exists("logs", lambda x: x["is_used"] & x["is_backed_up"]).alias("backed_up"),
+        F.transform(F.filter("transactions", lambda x: x["begin_log"] == F.col("oldest")), lambda x: x["owner"])
+        .alias("owners"))
+    sids = (facts.select("instance_id", "capture_ts", F.explode("owners").alias("address"))
+            .join(threads.select("instance_id", F.col("snapshot_ts").alias("capture_ts"), "address", "sid"),
+                  ["instance_id", "capture_ts", "address"])
+            .groupBy("instance_id", "capture_ts").agg(F.sort_array(F.collect_set("sid")).alias("sids")))
+    found = placed.join(facts.join(sids, ["instance_id", "capture_ts"], "left"), ["instance_id", "capture_ts"], "left")
+    reason = (F.when(F.col("capture_ts").isNull(), "no_capture")
+              .when(F.col("class_id") == LOG_COMPLETE, F.when(F.col("usable_pct") <= threshold, "low_space").otherwise("ok"))
+              .when(F.size("owners") > 0, "long_transaction")
+              .when(~F.col("backed_up"), "needs_backup").otherwise("unexplained"))
+    return found.withColumn("reason", reason).select(
+        "event_id", "instance_id", "ts", "class_id", "capture_ts", "usable_pct", "reason",
+        F.when(F.col("reason").isin("low_space", "unexplained"), 4).otherwise(F.col("severity")).cast("int").alias("severity"),
+        F.when(F.col("reason") == "long_transaction", F.coalesce("sids", F.array().cast("array<bigint>")))
+        .alias("blamed_sids"))
+
+
+ALARM_LOG_STATE_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM alarm_feed WHERE class_id IN (20, 23)),
+s AS (SELECT DISTINCT ON (instance_id, snapshot_ts) * FROM server_states),
+f AS (SELECT instance_id, snapshot_ts, transactions,
+             len(list_filter(logs, lambda x: NOT x.is_used OR x.is_backed_up)) * 100 // len(logs) AS pct,
+             list_min([x.uniqid FOR x IN logs IF x.is_used AND x.uniqid > 0]) AS oldest,
+             len([x FOR x IN logs IF x.is_used AND x.is_backed_up]) AS backed_up FROM s),
+t AS (SELECT instance_id, snapshot_ts, oldest, unnest(transactions) AS x FROM f),
+b AS (SELECT t.instance_id, t.snapshot_ts, coalesce(list_sort(list(DISTINCT h.sid) FILTER (h.sid IS NOT NULL)), []) AS sids
+      FROM t LEFT JOIN thread_snapshots h ON h.instance_id = t.instance_id AND h.snapshot_ts = t.snapshot_ts
+                                         AND h.address = t.x.owner
+      WHERE t.x.begin_log = t.oldest GROUP BY ALL),
+j AS (SELECT e.*, f.snapshot_ts AS capture_ts, f.pct, f.backed_up, b.sids,
+             CASE WHEN f.snapshot_ts IS NULL THEN 'no_capture'
+                  WHEN class_id = 23 THEN CASE WHEN f.pct <= 50 THEN 'low_space' ELSE 'ok' END
+                  WHEN b.sids IS NOT NULL THEN 'long_transaction'
+                  WHEN f.backed_up = 0 THEN 'needs_backup' ELSE 'unexplained' END AS reason
+      FROM e ASOF LEFT JOIN f ON e.instance_id = f.instance_id AND e.ts >= f.snapshot_ts
+      LEFT JOIN b ON b.instance_id = f.instance_id AND b.snapshot_ts = f.snapshot_ts)
+SELECT event_id, instance_id, ts, class_id, capture_ts, pct, reason,
+       CASE WHEN reason IN ('low_space', 'unexplained') THEN 4 ELSE severity END,
+       CASE WHEN reason = 'long_transaction' THEN sids END
+FROM j
+"""

@@ -1,10 +1,8 @@
 """Temporary space: which sessions hold temporary partitions, of what kind, in which spaces.
 
-A temporary partition carries one of the temporary flag bits.  The partition
-snapshots name its owner (a user name) but not the owning session, so a
-partition is attributed to the owner's session with the smallest id in the
-same snapshot, and the number of that user's sessions is kept beside it.
-The space of a partition is ``partnum >> 20``.
+A capture names the session that owns a temporary partition, except for sort
+files, which belong to the session whose memory pool holds the address in
+their name.  The space of a partition is ``partnum >> 20``.
 """
 
 from __future__ import annotations
@@ -12,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.columns import has_bit, trunc_ratio
+from fleetscope.functions.columns import has_bit, round_half_up_ratio, trunc_ratio
 from fleetscope.sources.tables import SNAPSHOT, dedup
 
-TEMP_FLAGS = (32, 64, 128, 16384, 131072)
 TEMP_TABLE_FLAG = 32
 KINDS = ["HASH", "SORT", "VIEW", "TEMP", "GROUP"]
 MIB = 1024 * 1024
+# A sort file's name ends in its address, 64 bits in hexadecimal.
+SORT_DATABASE, SORT_FILE = "SORTTEMP", r"^th_tmprun_0*[0-9A-Fa-f]{1,16}$"
 
 
 def temp_kind() -> F.Column:
@@ -31,35 +30,40 @@ def temp_kind() -> F.Column:
             .otherwise("GROUP"))
 
 
-def _is_temp() -> F.Column:
-    cond = None
-    for b in TEMP_FLAGS:
-        c = has_bit("flags", b)
-        cond = c if cond is None else cond | c
-    return cond
+def temp_object_classification(temp_partitions: DataFrame, pools: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each temporary partition with its kind and the session that owns it.
 
+    Partitions without a known owner are left out; a sort file on the border
+    of two sessions' pools belongs to both.
+    """
+    sort_files = temp_partitions.filter("sid is null").drop("sid")
+    owned = temp_partitions.filter("sid is not null").unionByName(owned_sort_files(sort_files, pools))
+    return (owned.join(sessions.select(*SNAPSHOT, "sid", "username"), SNAPSHOT + ["sid"])
+            .select(*SNAPSHOT, "sid", "username", "partnum", "dbsname", "tabname", "flags", "nptotal", "pagesize",
+                    temp_kind().alias("kind")))
 
-def temp_object_classification(partitions: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Each temporary partition with its kind, owner and attributed session.
 
-    Sessions are first reduced to one row per ``(snapshot, user)`` (smallest
-    sid and session count), so the join cannot fan out over a user's sessions.
-    """
-    temp = partitions.filter(_is_temp()).select(
-        *SNAPSHOT, "partnum", "dbsname", "tabname", "fragment", "owner", "flags", "nptotal", "pagesize",
-        temp_kind().alias("kind"))
-    users = sessions.groupBy(*SNAPSHOT, F.col("username").alias("owner")).agg(
-        F.min("sid").alias("sid"), F.count(F.lit(1)).alias("owner_sessions"))
-    return temp.join(users, SNAPSHOT + ["owner"], "inner")
+def owned_sort_files(temp_partitions: DataFrame, pools: DataFrame) -> DataFrame:
+    """Sort files with the sessions whose memory pools hold their address, once per session."""
+    files = temp_partitions.filter((F.col("dbsname") == SORT_DATABASE) & F.col("tabname").rlike(SORT_FILE))
+    found = attribute_sort_files(files.withColumn("name", F.col("tabname")), pools)
+    return found.dropDuplicates([*SNAPSHOT, "partnum", "sid"]).select(*temp_partitions.columns, "sid")
+
+
+def sort_file_owners(temp_partitions: DataFrame, pools: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Every sort file and session that owns it, with the file's size in MiB."""
+    return (owned_sort_files(temp_partitions.drop("sid"), pools)
+            .join(sessions.select(*SNAPSHOT, "sid", "username"), SNAPSHOT + ["sid"])
+            .select(*SNAPSHOT, "partnum", "sid", "username", "tabname",
+                    round_half_up_ratio(F.col("nptotal") * F.col("pagesize"), F.lit(MIB), 2).alias("size_mib")))
 
 
-def temp_space_attribution(partitions: DataFrame, sessions: DataFrame, dbspaces: DataFrame) -> DataFrame:
-    """Temporary partitions of sessions with their space and size in bytes."""
-    objs = temp_object_classification(partitions, sessions).withColumn("dbsnum", F.shiftright("partnum", 20))
+def temp_space_attribution(objects: DataFrame, dbspaces: DataFrame) -> DataFrame:
+    """Classified temporary partitions with their space and size in bytes."""
     spaces = dedup(dbspaces.select(*SNAPSHOT, "dbsnum", F.rtrim("name").alias("space")), SNAPSHOT + ["dbsnum"])
-    return (objs.join(spaces, SNAPSHOT + ["dbsnum"], "left")
-            .select(*SNAPSHOT, "sid", "owner", "owner_sessions", "partnum", "dbsname", "tabname", "fragment",
-                    "kind", F.coalesce("space", F.concat(F.lit("dbs#"), F.col("dbsnum").cast("string"))).alias("space"),
+    return (objects.withColumn("dbsnum", F.shiftright("partnum", 20)).join(spaces, SNAPSHOT + ["dbsnum"], "left")
+            .select(*SNAPSHOT, "sid", "username", "partnum", "dbsname", "tabname", "kind",
+                    F.coalesce("space", F.concat(F.lit("dbs#"), F.col("dbsnum").cast("string"))).alias("space"),
                     (F.col("nptotal") * F.col("pagesize")).alias("bytes")))
 
 
@@ -68,7 +72,7 @@ def temp_space_overview(attributed: DataFrame) -> DataFrame:
 
     ``session_rank`` orders sessions of a snapshot by their temporary space, largest first.
     """
-    per = attributed.groupBy(*SNAPSHOT, "sid", "owner", "space").agg(
+    per = attributed.groupBy(*SNAPSHOT, "sid", "username", "space").agg(
         *[F.count_if(F.col("kind") == k).alias(k.lower()) for k in KINDS],
         F.sum("bytes").alias("space_bytes"))
     ws = Window.partitionBy(*SNAPSHOT, "sid")
@@ -77,7 +81,7 @@ def temp_space_overview(attributed: DataFrame) -> DataFrame:
     ranked = (per.select(*SNAPSHOT, "sid", "session_bytes").distinct()
               .withColumn("session_rank", F.dense_rank().over(rank_w)).drop("session_bytes"))
     return (per.join(ranked, SNAPSHOT + ["sid"])
-            .select(*SNAPSHOT, "sid", "owner", "space", *[k.lower() for k in KINDS],
+            .select(*SNAPSHOT, "sid", "username", "space", *[k.lower() for k in KINDS],
                     trunc_ratio(F.col("space_bytes"), F.lit(MIB), 2).alias("space_mib"),
                     trunc_ratio(F.col("session_bytes"), F.lit(MIB), 2).alias("session_mib"), "session_rank"))
 
@@ -87,7 +91,7 @@ def temp_space_detail(attributed: DataFrame) -> DataFrame:
 
     One ``groupingSets`` aggregation; ``level`` names the subtotal of each row.
     """
-    a = attributed.withColumn("fragment_name", F.coalesce("fragment", "tabname"))
+    a = attributed.withColumnRenamed("tabname", "fragment_name")
     keys = [*SNAPSHOT, "sid"]
     sets = [
         [*keys, "space", "kind", "fragment_name"],
@@ -106,17 +110,30 @@ def temp_space_detail(attributed: DataFrame) -> DataFrame:
                     trunc_ratio(F.col("bytes"), F.lit(MIB), 2).alias("mib"), "objects")
 
 
-TEMP_CLASSIFICATION_SQL = """
-WITH t AS (SELECT instance_id, snapshot_ts, partnum, dbsname, tabname, fragment, owner, flags, nptotal, pagesize,
-                  CASE WHEN tabname LIKE 'th_build%' OR tabname LIKE 'th_probe%' THEN 'HASH'
-                       WHEN tabname LIKE 'th_tmprun%' THEN 'SORT' WHEN tabname LIKE '\\_temp%' ESCAPE '\\' THEN 'VIEW'
-                       WHEN (flags & 32) <> 0 THEN 'TEMP' ELSE 'GROUP' END AS kind
-           FROM partition_snapshots WHERE (flags & (32 | 64 | 128 | 16384 | 131072)) <> 0),
-u AS (SELECT instance_id, snapshot_ts, username AS owner, min(sid) AS sid, count(*) AS owner_sessions
-      FROM session_snapshots GROUP BY ALL)
-SELECT t.instance_id, t.snapshot_ts, t.owner, t.partnum, t.dbsname, t.tabname, t.fragment, t.flags, t.nptotal,
-       t.pagesize, t.kind, u.sid, u.owner_sessions
-FROM t JOIN u USING (instance_id, snapshot_ts, owner)
+_TEMP_OWNERS_SQL = """
+WITH c AS (SELECT DISTINCT ON (instance_id, snapshot_ts) * FROM server_states),
+t AS (SELECT instance_id, snapshot_ts, unnest(temp_partitions, recursive := true) FROM c),
+n AS (SELECT * REPLACE (rtrim(dbsname) AS dbsname, rtrim(tabname) AS tabname) FROM t),
+f AS (SELECT * EXCLUDE (sid), ('0x' || tabname[11:])::UBIGINT AS address FROM n
+      WHERE dbsname = 'SORTTEMP' AND regexp_full_match(tabname, 'th_tmprun_[0-9a-fA-F]+')),
+p AS (SELECT instance_id, snapshot_ts, sid, unnest(pools) AS pool FROM session_states),
+o AS (SELECT DISTINCT f.* EXCLUDE (address), p.sid FROM f JOIN p USING (instance_id, snapshot_ts)
+      WHERE f.address BETWEEN p.pool.address AND p.pool.address + p.pool.size)
+"""
+
+TEMP_CLASSIFICATION_SQL = _TEMP_OWNERS_SQL + """
+, a AS (SELECT * FROM n WHERE sid IS NOT NULL UNION ALL BY NAME SELECT * FROM o)
+SELECT instance_id, snapshot_ts, sid, s.username, partnum, a.dbsname, tabname, flags, nptotal, pagesize,
+       CASE WHEN tabname LIKE 'th_build%' OR tabname LIKE 'th_probe%' THEN 'HASH'
+            WHEN tabname LIKE 'th_tmprun%' THEN 'SORT' WHEN tabname LIKE '\\_temp%' ESCAPE '\\' THEN 'VIEW'
+            WHEN (flags & 32) <> 0 THEN 'TEMP' ELSE 'GROUP' END
+FROM a JOIN session_snapshots s USING (instance_id, snapshot_ts, sid)
+"""
+
+SORT_FILE_OWNERS_SQL = _TEMP_OWNERS_SQL + """
+SELECT instance_id, snapshot_ts, partnum, sid, s.username, tabname,
+       round((nptotal * pagesize)::DECIMAL(38, 10) / 1048576, 2)
+FROM o JOIN session_snapshots s USING (instance_id, snapshot_ts, sid)
 """
 
 
@@ -235,7 +252,7 @@ def plan_temp_objects(roots: DataFrame, plan_nodes: DataFrame, max_depth: int =
 def attribute_sort_files(sort_files: DataFrame, pools: DataFrame, bucket_bits: int = 24) -> DataFrame:
     """Sort files assigned to the session whose memory pool holds the file's address.
 
-    ``sort_files``: ``(instance_id, snapshot_ts, name, bytes)`` with a hex
+    ``sort_files``: ``(instance_id, snapshot_ts, name, ...)`` with a hex
     address as the name's suffix; ``pools``: ``(instance_id, snapshot_ts, sid,
     pool_address, pool_size)``.  A file belongs to the pool with
     ``pool_address <= address <= pool_address + pool_size``.  This is a
@@ -243,7 +260,7 @@ def attribute_sort_files(sort_files: DataFrame, pools: DataFrame, bucket_bits: i
     buckets it covers, files are matched on their bucket, then filtered by the
     exact bounds, so no pair outside a shared bucket is ever formed.
     """
-    files = (sort_files.withColumn("address", F.conv(F.regexp_extract("name", r"([0-9a-fA-F]+)$", 1), 16, 10)
+    files = (sort_files.withColumn("address", F.conv(F.regexp_extract("name", r"([0-9a-fA-F]{1,16})$", 1), 16, 10)
                                    .cast("decimal(20,0)"))
              .withColumn("_b", F.floor(F.col("address") / F.lit(2 ** bucket_bits)).cast("long")))
     lo = F.col("pool_address").cast("decimal(20,0)")
@@ -253,4 +270,4 @@ def attribute_sort_files(sort_files: DataFrame, pools: DataFrame, bucket_bits: i
                                               F.floor(hi / F.lit(2 ** bucket_bits)).cast("long"))).alias("_b"))
     return (files.join(spans, SNAPSHOT + ["_b"])
             .filter((F.col("address") >= F.col("_lo")) & (F.col("address") <= F.col("_hi")))
-            .select(*SNAPSHOT, "sid", "name", "address", "bytes"))
+            .drop("_b", "_lo", "_hi"))

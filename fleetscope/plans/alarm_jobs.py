@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetscope.operators import alarms
+from fleetscope.operators import alarms, logs
 from fleetscope.session import new_work_dir
 from fleetscope.sources.tables import read_table
 
@@ -57,3 +57,8 @@ def alarm_distinct_classes_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_purge(spark: SparkSession, root: str) -> DataFrame:
     return alarms.alert_purge(_feed(spark, root))
+
+
+def alarm_log_state(spark: SparkSession, root: str) -> DataFrame:
+    return logs.alarm_log_state(alarms.unique_events(_feed(spark, root)), read_table(spark, root, "server_states"),
+                                read_table(spark, root, "thread_snapshots"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators import availability as av
-from fleetscope.operators import logrules
+from fleetscope.operators import alarms, logrules
 from fleetscope.session import new_work_dir
 from fleetscope.sources import message_log as ml
 from fleetscope.sources.tables import read_table
@@ -52,6 +52,11 @@ def uptime_intervals(spark: SparkSession, root: str) -> DataFrame:
     return av.uptime_intervals(stamped_lines(spark, root))
 
 
+def outage_report(spark: SparkSession, root: str) -> DataFrame:
+    events = alarms.unique_events(read_table(spark, root, "alarm_feed"))
+    return av.outage_report(av.state_intervals(stamped_lines(spark, root)), events)
+
+
 def interval_clip(spark: SparkSession, root: str) -> DataFrame:
     return av.clip_intervals(uptime_intervals(spark, root))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators import activity, checks, tables, tempspace
+from fleetscope.sources import server_state
 from fleetscope.sources.tables import dedup, read_table
 
 
@@ -14,13 +15,19 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def temp_object_classification(spark: SparkSession, root: str) -> DataFrame:
-    return tempspace.temp_object_classification(_t(spark, root, "partition_snapshots"),
-                                                _t(spark, root, "session_snapshots"))
+    return tempspace.temp_object_classification(
+        server_state.temp_partitions(_t(spark, root, "server_states")),
+        server_state.memory_pools(_t(spark, root, "session_states")), _t(spark, root, "session_snapshots"))
+
+
+def sort_file_owners(spark: SparkSession, root: str) -> DataFrame:
+    return tempspace.sort_file_owners(
+        server_state.temp_partitions(_t(spark, root, "server_states")),
+        server_state.memory_pools(_t(spark, root, "session_states")), _t(spark, root, "session_snapshots"))
 
 
 def temp_space_attribution(spark: SparkSession, root: str) -> DataFrame:
-    return tempspace.temp_space_attribution(_t(spark, root, "partition_snapshots"),
-                                            _t(spark, root, "session_snapshots"), _t(spark, root, "dbspaces"))
+    return tempspace.temp_space_attribution(temp_object_classification(spark, root), _t(spark, root, "dbspaces"))
 
 
 def temp_space_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -68,4 +75,4 @@ def across_databases(spark: SparkSession, root: str) -> DataFrame:
 
 def session_detail(spark: SparkSession, root: str) -> DataFrame:
     return activity.session_detail(_t(spark, root, "session_snapshots"), _t(spark, root, "thread_snapshots"),
-                                   _t(spark, root, "partition_snapshots"))
+                                   temp_object_classification(spark, root), _t(spark, root, "session_states"))

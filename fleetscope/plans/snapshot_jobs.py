@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetscope.operators import activity, catalog, checks, locks
+from fleetscope.operators import activity, catalog, checks, locks, logs, statements
+from fleetscope.sources import server_state
 from fleetscope.sources.tables import read_table
 
 
@@ -131,3 +132,42 @@ def top_sampled_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def lock_wait_daily(spark: SparkSession, root: str) -> DataFrame:
     return locks.lock_wait_daily(lock_waiters(spark, root))
+
+
+def blocking_report(spark: SparkSession, root: str) -> DataFrame:
+    threads = _t(spark, root, "thread_snapshots")
+    return locks.blocking_report(locks.lock_wait_chains(_t(spark, root, "lock_snapshots"), threads), threads,
+                                 _t(spark, root, "session_snapshots"),
+                                 server_state.current_statements(_t(spark, root, "session_states")))
+
+
+def index_usage(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.index_usage(_t(spark, root, "partition_snapshots"))
+
+
+def session_sql(spark: SparkSession, root: str) -> DataFrame:
+    trace = _t(spark, root, "sql_trace").withColumnRenamed("statement", "sql_text")
+    return activity.session_sql(server_state.current_statements(_t(spark, root, "session_states")), trace)
+
+
+def statement_costs(spark: SparkSession, root: str) -> DataFrame:
+    return statements.statement_costs(_t(spark, root, "sql_trace"))
+
+
+def log_switch_check(spark: SparkSession, root: str) -> DataFrame:
+    return logs.check_log_switch(server_state.logical_logs(_t(spark, root, "server_states")))
+
+
+def log_space_check(spark: SparkSession, root: str) -> DataFrame:
+    return logs.check_log_space(server_state.logical_logs(_t(spark, root, "server_states")))
+
+
+def long_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return logs.long_transactions(server_state.transactions(_t(spark, root, "server_states")),
+                                  _t(spark, root, "thread_snapshots"), _t(spark, root, "session_snapshots"))
+
+
+def full_log_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    states = _t(spark, root, "server_states")
+    return logs.diagnose_full_logs(server_state.logical_logs(states), server_state.transactions(states),
+                                   _t(spark, root, "thread_snapshots"), _t(spark, root, "session_snapshots"))

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 TABLES = ["fleet_instances", "server_log", "audit_trail", "alarm_feed", "checkpoint_history",
           "dbspaces", "dbchunks", "partition_snapshots", "session_snapshots", "thread_snapshots",
-          "lock_snapshots", "log_rules"]
+          "lock_snapshots", "log_rules", "server_states", "session_states", "sql_trace"]
 
 
 def data_dir(name: str) -> str:

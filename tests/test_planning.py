@@ -9,8 +9,9 @@ from fleetscope.plans import planning_jobs as P
 
 @pytest.mark.parametrize("job,sql", [
     (P.temp_object_classification, tempspace.TEMP_CLASSIFICATION_SQL),
+    (P.sort_file_owners, tempspace.SORT_FILE_OWNERS_SQL),
     (P.extents_check, checks.EXTENTS_CHECK_SQL),
-], ids=["temp_classification", "extents"])
+], ids=["temp_classification", "sort_file_owners", "extents"])
 def test_matches_sql(spark, sample, job, sql):
     root, con = sample
     assert_same(job(spark, root), con, sql)

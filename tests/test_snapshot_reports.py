@@ -40,6 +40,9 @@ CASES = [
     (S.wait_profile, activity.WAIT_PROFILE_SQL),
     (S.top_sampled_sessions, activity.TOP_SAMPLED_SESSIONS_SQL),
     (S.table_users, locks.TABLE_USERS_SQL),
+    (S.blocking_report, locks.BLOCKING_REPORT_SQL),
+    (S.index_usage, catalog.INDEX_USAGE_SQL),
+    (ST.space_forecast, storage.SPACE_FORECAST_SQL),
 ]
 
 
