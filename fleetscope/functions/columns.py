@@ -28,6 +28,22 @@ def from_epoch(col: str | Column) -> Column:
     return F.timestamp_add("SECOND", c, F.expr(EPOCH_NTZ))
 
 
+def clock_text(col: str | Column) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss``, as its clock shows it in any session zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.substring(c.cast("string"), 1, 19)
+
+
+def clock_time(text: Column, decimals: int = 0) -> Column:
+    """timestamp_ntz of a ``yyyy-MM-dd HH:mm:ss`` text in any session zone; null for any other text.
+
+    With ``decimals`` the seconds must have as many decimal places.
+    """
+    fraction = rf"\.[0-9]{{{decimals}}}" if decimals else ""
+    return F.when(text.rlike(rf"^[0-9]{{4}}(-[0-9]{{2}}){{2}} [0-9]{{2}}(:[0-9]{{2}}){{2}}{fraction}$"),
+                  text.try_cast("timestamp_ntz"))
+
+
 def round_half_up_ratio(num: Column, den: Column, scale: int, precision: int = 20) -> Column:
     """round(num / den, scale) with halves rounded away from zero, computed exactly.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.functions.columns import clock_text
 from fleetscope.operators import checkpoints, statistics
 from fleetscope.operators.findings import fleet_findings as run_checks
 from fleetscope.session import list_dirs, new_work_dir
@@ -91,7 +92,7 @@ def fleet_findings(spark: SparkSession, root: str, dest: str | None = None, cycl
     dest = dest or new_work_dir(spark, "findings")
     found = run_checks(spark, root, cycle)
     (found.withColumn("day", F.to_date("snapshot_ts"))
-     .withColumn("cycle", F.date_format("snapshot_ts", "yyyyMMddHHmmss"))
+     .withColumn("cycle", F.regexp_replace(clock_text("snapshot_ts"), "[^0-9]", ""))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "cycle").parquet(dest))
     out = spark.read.parquet(dest)

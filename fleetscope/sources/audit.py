@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.functions.columns import clock_time
 from fleetscope.session import new_work_dir
 
 NO_TABLE = 4294967295
-TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 RECORD_TAG = "ONLN"
 FIELDS = ["ts", "host", "pid", "server", "username", "errno", "event", "dbname", "tabid",
           "extra1", "extra2", "extra3", "extra4", "extra5", "extra6", "extra7"]
@@ -40,7 +40,7 @@ def normalize(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     for i, name in enumerate(FIELDS, start=1):
         raw = F.nullif(F.get("_p", i), F.lit(""))
         if name == "ts":
-            val = F.try_to_timestamp(raw, F.lit(TS_FORMAT)).cast("timestamp_ntz")
+            val = clock_time(raw, decimals=3)
         elif name in INTEGER_FIELDS:
             val = raw.try_cast("bigint")
             if name == "tabid":

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
+from fleetscope.functions.columns import clock_text, clock_time
+
 # Placeholders for escaped characters while a line is split.
 _BS, _SEP, _NL = "\u0001", "\u0002", "\u0003"
 
@@ -27,7 +28,7 @@ def _field_text(field: T.StructField, sep: str) -> F.Column:
     c = F.col(field.name)
     dtype = field.dataType
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        text = F.date_format(c, TS_FORMAT)
+        text = clock_text(c)
     elif isinstance(dtype, T.StringType):
         special = "[" + re.escape("\\" + sep + "\n") + "]"
         text = F.regexp_replace(c, f"({special})", r"\\$1")
@@ -75,7 +76,7 @@ def split_unload(line: F.Column, sep: str = "|") -> F.Column:
 
 def _typed(text: F.Column, dtype: T.DataType) -> F.Column:
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.try_to_timestamp(text, F.lit(TS_FORMAT)).cast(dtype)
+        return clock_time(text).cast(dtype)
     if isinstance(dtype, T.BooleanType):
         return F.when(text == "t", True).when(text == "f", False)
     if isinstance(dtype, T.StringType):
