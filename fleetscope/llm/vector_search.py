@@ -10,6 +10,7 @@ are merged.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -77,21 +78,25 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "ve
     Ties go to the smaller id and a query never finds rows of its own id.
     Vectors that are null or empty, hold a null or non-finite component, or
     have another length than the query take no part.  A repeated row counts as
-    often as it occurs.  With fewer than k others, all are returned.
+    often as it occurs among ``vectors``, and once among ``queries``; different
+    vectors under one query id each get their own k best.  With fewer than k
+    others, all are returned.
 
     Query blocks are copied to ``spread`` groups of vector blocks, which sets
     how many tasks share the work.
     """
     kind = "width int, ids binary, rows binary"
 
-    def blocks(df: DataFrame) -> DataFrame:
-        return df.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{vector_col}`").alias("vector")) \
-            .mapInPandas(_pack(scale), kind)
+    def rows_of(df: DataFrame) -> DataFrame:
+        return df.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{vector_col}`").alias("vector"))
 
+    # Copies of a query would each find the same neighbours, which then fill several places.
+    whole = F.transform("vector", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * scale)))
+    once = rows_of(queries).select("id", whole.alias("vector")).distinct()
     groups = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
-    asked = blocks(queries).select(groups.alias("part"), "width", F.col("ids").alias("query_ids"),
+    asked = once.mapInPandas(_pack(1.0), kind).select(groups.alias("part"), "width", F.col("ids").alias("query_ids"),
                                    F.col("rows").alias("query_rows"))
-    pairs = blocks(vectors).withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(spread)).cast("int")) \
+    pairs = rows_of(vectors).mapInPandas(_pack(scale), kind).withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(spread)).cast("int")) \
         .join(asked, ["part", "width"])
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -102,10 +107,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "ve
                 for own, query in zip(np.frombuffer(row.query_ids, "<i8"),
                                       np.frombuffer(row.query_rows, "<i8").reshape(-1, row.width), strict=True):
                     names, scores = max_score(query, own, ids, rows, k)
-                    found.append(pd.DataFrame({"query_id": own, "id": names, "score": scores}))
+                    digest = hashlib.blake2b(query.tobytes(), digest_size=16).digest()
+                    found.append(pd.DataFrame({"query_id": own, "query": digest, "id": names, "score": scores}))
                 yield pd.concat(found)
 
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (pairs.mapInPandas(search, "query_id long, id long, score long")
+    best = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "id")
+    return (pairs.mapInPandas(search, "query_id long, query binary, id long, score long")
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))

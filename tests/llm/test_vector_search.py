@@ -26,3 +26,11 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
 def test_empty_table(spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_search.top_k(vectors, vectors).count() == 0
+
+
+def test_repeated_queries_find_as_many_neighbours(spark):
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(30)], "vec_id long, embedding array<float>")
+    queries = spark.createDataFrame([(0, [1.0, 0.0])] * 4 + [(0, [1.00001, 0.0]), (0, [-1.0, 0.0])],
+                                    "vec_id long, embedding array<float>").repartition(3)
+    got = sorted((r.score < 0, r["rank"], r.vec_id) for r in vector_search.top_k(vectors, queries).collect())
+    assert got == [(False, k, 30 - k) for k in range(1, 11)] + [(True, k, k) for k in range(1, 11)]
