@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetscope.session import checkpoint_root
 
 ALLOW, BLOCK = "allow", "block"
+ROUNDS = 8                   # rounds between checkpoints
 
 
 def host_of(url: Column) -> Column:
@@ -63,28 +64,34 @@ def _normalised(edges: DataFrame, kind: str, start: str, end: str) -> DataFrame:
         .join(total, "u").select("kind", "u", "v", (F.col("n") / F.col("total")).alias("share"))
 
 
-def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 8) -> DataFrame:
-    """``(host, trust, distrust)`` after personalised PageRank from ``seeds`` (``host, trusted, blocked`` weights).
+def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, missing: float = 1e-6) -> DataFrame:
+    """``(host, trust, distrust)`` by personalised PageRank from ``seeds`` (``host, trusted, blocked`` weights).
 
     Trust follows the edges and distrust goes against them; both run in the
     same rounds.  What a host without links would pass on is lost.  Seeds of
     a kind are scaled to sum to one; hosts that nothing reaches are absent.
+
+    Masses only grow from round to round, and ever more slowly.  Rounds end when
+    all that is still to come, over all hosts, is at most ``missing`` of each kind.
     """
     steps = _normalised(edges, "trust", "source", "target").unionByName(
         _normalised(edges, "distrust", "target", "source")).checkpoint()
     start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trusted", F.lit("distrust"), "blocked"))
                          .alias("kind", "weight")).filter("weight > 0")
     total = start.groupBy("kind").agg(F.sum("weight").alias("total"))
-    start = start.join(F.broadcast(total), "kind").select("kind", F.col("host").alias("u"),
-                                                          (F.col("weight") / F.col("total")).alias("mass")).checkpoint()
-    rank = start
-    for done in range(1, rounds + 1):
-        passed = rank.join(steps, ["kind", "u"]).select("kind", F.col("v").alias("u"),
-                                                        (damping * F.col("mass") * F.col("share")).alias("mass"))
-        rank = passed.unionByName(start.withColumn("mass", (1 - damping) * F.col("mass"))) \
-            .groupBy("kind", "u").agg(F.sum("mass").alias("mass"))
-        if done % 4 == 0:
-            rank = rank.checkpoint()
+    start = start.join(F.broadcast(total), "kind").select(
+        "kind", F.col("host").alias("u"), ((1 - damping) * F.col("weight") / F.col("total")).alias("mass")).checkpoint()
+    rank, before, left = start, {}, 1.0
+    slower = damping ** ROUNDS
+    while left > missing:
+        for _ in range(ROUNDS):
+            passed = rank.join(steps, ["kind", "u"]).select("kind", F.col("v").alias("u"),
+                                                            (damping * F.col("mass") * F.col("share")).alias("mass"))
+            rank = passed.unionByName(start).groupBy("kind", "u").agg(F.sum("mass").alias("mass"))
+        rank = rank.checkpoint()
+        sums = dict(rank.groupBy("kind").agg(F.sum("mass")).collect())
+        left = max((m - before.get(k, 0.0) for k, m in sums.items()), default=0.0) * slower / (1 - slower)
+        before = sums
     return rank.groupBy(F.col("u").alias("host")).agg(
         *[F.sum(F.when(F.col("kind") == k, F.col("mass")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")])
 

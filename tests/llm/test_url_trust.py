@@ -40,7 +40,7 @@ def test_links_to_blocked_hosts_bring_distrust(spark):
     assert got == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
 
 
-def test_spread_equals_matrix_iteration(spark):
+def test_spread_equals_solved_equations(spark):
     rnd = np.random.default_rng(3)
     n = rnd.integers(0, 4, (6, 6)) * (1 - np.eye(6, dtype=int))
     n[2] = 0                                                          # a host without links
@@ -50,7 +50,12 @@ def test_spread_equals_matrix_iteration(spark):
     got = {r.host: (r.trust, r.distrust) for r in url_trust.spread_trust(edges, seeds).collect()}
     for k, m, seed in ((0, n, [2 / 3, 1 / 3, 0, 0, 0, 0]), (1, n.T, [0, 1 / 3, 0, 0, 0, 0])):
         share = m / np.maximum(m.sum(axis=1, keepdims=True), 1)
-        rank = np.array(seed)
-        for _ in range(8):
-            rank = 0.15 * np.array(seed) + 0.85 * rank @ share
-        assert [got.get(f"h{i}", (0, 0))[k] for i in range(6)] == pytest.approx(rank.tolist())
+        rank = np.linalg.solve(np.eye(6) - 0.85 * share.T, 0.15 * np.array(seed))
+        assert [got.get(f"h{i}", (0, 0))[k] for i in range(6)] == pytest.approx(rank.tolist(), abs=1e-6)
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    edges = spark.createDataFrame([(f"h{i + 1}", f"h{i}", 1) for i in range(20)], "source string, target string, n long")
+    seeds = spark.createDataFrame([("h0", 0.0, 1.0)], "host string, trusted double, blocked double")
+    got = {r.host: r.distrust for r in url_trust.spread_trust(edges, seeds).collect()}
+    assert got == pytest.approx({f"h{i}": 0.15 * 0.85 ** i for i in range(21)})
