@@ -34,3 +34,19 @@ def test_coefficient_equals_its_definition(spark):
 
     best = max((2 * len(pairs(text) & pairs(b)) / (len(pairs(text)) + len(pairs(b))), n) for n, b in licenses.NOTICES)
     assert found(spark, [text]) == [[(best[1], round(best[0], 3))]] and best[0] < 1
+
+
+def test_notices_are_found_among_other_words(spark):
+    gnu = dict(licenses.HEADERS)["GPL-3.0-or-later"]
+    got = found(spark, ["Copyright (c) 2024 Jane Doe. Released under the MIT License.",
+                        "Copyright 2024 Example Inc. All rights reserved. Licensed under the Apache License, Version 2.0.",
+                        "Some words before it and\nmore. Released under\nthe ISC License. And words\nafter it.",
+                        "A tool for all. This work is now licensed under the GNU General Public License, version 3. Enjoy it.",
+                        "tool.c - a tool. " + gnu + " See the file for more."])
+    assert [[name for name, _ in g] for g in got] == [["MIT"], ["Apache-2.0"], ["ISC"], ["GPL-3.0-only"], ["GPL-3.0-or-later"]]
+
+
+def test_full_texts_are_found(spark):
+    texts = licenses.license_texts()
+    got = found(spark, ["Some words before it. " + body + " Some words after it." for _, body in texts])
+    assert all(dict(g).get(name, 0) > 0.98 for (name, _), g in zip(texts, got, strict=True))
