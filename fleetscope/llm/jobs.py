@@ -128,16 +128,28 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
-    classes = near_duplicates.near_duplicates(docs)
-    first = classes.filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document with the smallest id of each near-duplicate class.
+
+    Documents without an id are compared like all others, and one of them is
+    kept only where no document of its class has an id.
+    """
+    checkpoint_root(spark)
+    # Spread over all integers, so that they do not meet the ids; stored, so that each row keeps its key.
+    unnamed = docs.filter("doc_id is null").withColumn("row_key", F.xxhash64(F.monotonically_increasing_id())).checkpoint()
+    keyed = docs.filter("doc_id is not null").withColumn("row_key", F.col("doc_id").cast("long")).unionByName(unnamed)
+    classes = near_duplicates.near_duplicates(keyed, "row_key") \
+        .join(unnamed.select("row_key", F.lit(True).alias("unnamed")), "row_key", "left")
+    first = classes.groupBy("class_id").agg(F.min(F.struct(F.coalesce("unnamed", F.lit(False)), "row_key")).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]) \
+        .select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
-    found = decontamination.contamination(docs, read_table(spark, root, "benchmark"))
-    return docs.join(found.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    """Drop documents that hold a benchmark passage; those without an id are told apart by their text."""
+    key = F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256))
+    keyed = docs.withColumn("row_key", key)
+    found = decontamination.contamination(keyed, read_table(spark, root, "benchmark"), "row_key")
+    return keyed.join(found.filter("n_hit > 0").select("row_key"), "row_key", "left_anti").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str, tokenizers: str | None = None) -> DataFrame:
