@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import bpe, decontamination, language_id, licenses, near_duplicates, quality, url_trust, \
-    vector_search, warc
+from fleetscope.llm import bpe, decontamination, language_id, licenses, line_dedup, near_duplicates, quality, url_trust, \
+    vector_search, warc, whitening
 from fleetscope.session import checkpoint_root
 from fleetscope.sources.tables import read_table
 
@@ -110,6 +110,18 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents").select("doc_id", licenses.licenses(F.col("text")).alias("licenses"))
 
 
+def document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every document without those that at least ten documents share, and a digest of what stays."""
+    marked = line_dedup.keep_bitmaps(read_table(spark, root, "documents"), min_docs=10, keep_first=False)
+    return marked.select("doc_id", "n_lines", "n_dropped",
+                         F.sha2(line_dedup.kept_text("text", "keep"), 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The four strongest whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))
+
+
 # Stages of corpus preparation: (spark, docs, root) -> the documents that stay.
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str, least_score: float = 0.5) -> DataFrame:
