@@ -128,17 +128,28 @@ def _code(role: Column, text: Column, again: Column) -> Column:
     return number + 4 * fault
 
 
+def _emptied(turns: list[int], before: int) -> list[dict]:
+    """Edits that leave no user or assistant turn: all are deleted, but for a system turn at the beginning."""
+    n, gone = len(turns), COSTS["D"]
+    out = [{"before": before, "after": before, "cost": gone * n, "edits": "D" * n}]
+    stays = [(TRUNCATED if t // 4 else 0, -i) for i, t in enumerate(turns) if t in (1, 13)]
+    if not before and stays:                 # the last of the cheapest comes first in alphabetical order
+        extra, i = min(stays)
+        out.append({"before": 0, "after": 1, "cost": gone * (n - 1) + extra, "edits": "D" * -i + "K" + "D" * (n - 1 + i)})
+    return out
+
+
 def _solve(turns: list[int], whole: bool) -> list[dict]:
     """The best edits for each role before and after; for a whole conversation those that complete it."""
-    closing = [COSTS["I"] * len(c) for c in CLOSING]
-    out = []
-    for before in (0,) if whole else range(4):
-        for after in (None,) if whole else range(4):
-            found = cheapest_edits(turns, before, closing if whole else [0 if r == after else inf for r in range(4)])
-            if found:
-                cost, edits, last = found
-                out.append({"before": before, "after": last, "cost": int(cost - (closing[last] if whole else 0)),
-                            "edits": edits})
+    if whole:
+        closing = [COSTS["I"] * len(c) for c in CLOSING]
+        cost, edits, last = cheapest_edits(turns, 0, closing)
+        return [{"before": 0, "after": last, "cost": int(cost - closing[last]), "edits": edits}]
+    out = _emptied(turns, 0) + _emptied(turns, 1)
+    for before in range(4):
+        for after in (2, 3):
+            cost, edits, last = cheapest_edits(turns, before, [0 if r == after else inf for r in range(4)])
+            out.append({"before": before, "after": last, "cost": int(cost), "edits": edits})
     return out
 
 

@@ -109,3 +109,15 @@ def test_null_roles_and_texts_and_an_empty_table(spark):
     audits = cr.audit_conversations(df)
     assert cr.repair(df, audits).count() == 0
     assert cr.repair_report(df.limit(0)).count() == 0
+
+
+def test_pieces_put_together_equal_the_whole():
+    rnd = random.Random(9)
+    for _ in range(300):
+        turns = [rnd.choice([0, 1, 1, 2, 3, 13]) + (rnd.choice([0, 0, 4, 8]) if rnd.random() < 0.5 else 0) for _ in range(12)]
+        turns = [t if t < 16 else 0 for t in turns]
+        cost, edits, last = cr.cheapest_edits(turns, 0, (0, 4, 2, 0))
+        parts = [{"ways": cr._solve(turns[i:i + 3], False), "turns": 0, "faults": [0] * 3, "illegal": 0, "roles": [2, 3]}
+                 for i in range(0, 12, 3)]
+        whole = cr._put_together(parts)
+        assert (whole["cost"], whole["audit"]) == (cost, edits + cr.CLOSING[last]), turns
