@@ -120,23 +120,30 @@ def _products(y: np.ndarray) -> np.ndarray:
 
 
 def _add_up(vectors: DataFrame, measure: Callable[[np.ndarray], np.ndarray], exact: bool = True) -> list:
-    """Sum over all vectors of what ``measure`` returns for a few of them; one row per task and entry is shuffled."""
-    kind = pa.decimal128(38, 0) if exact else pa.float64()
+    """Sum over all vectors of what ``measure`` returns for a few of them.
 
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if batch.num_rows:
-                part = measure(_matrix(batch))
-                total = part.astype(object if exact else float) if total is None else total + part
-        if total is not None:
-            values = [Decimal(int(v)) for v in total] if exact else total
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(values, kind)],
-                                             ["at", "value"])
-
-    sums = vectors.select("x").mapInArrow(partial, f"at int, value {'decimal(38,0)' if exact else 'double'}") \
-        .groupBy("at").agg(F.sum("value").alias("value")).collect()
-    return [r.value if not exact else int(r.value) for r in sorted(sums, key=lambda r: r.at)]
+    Each task adds up its own, some dozen tasks add up theirs, and one adds up those.
+    """
+    kind = pa.list_(pa.decimal128(38, 0) if exact else pa.float64())
+
+    def total(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        out = None
+        for part in parts:
+            out = part if out is None else out + part
+        if out is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([[Decimal(int(v)) for v in out] if exact else out], kind)], ["values"])
+
+    def of_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return total(measure(_matrix(b)).astype(object if exact else float) for b in batches if b.num_rows)
+
+    def of_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return total(np.array([int(v) for v in row.as_py()] if exact else row.as_py(), object if exact else float)
+                     for b in batches for row in b.column("values"))
+
+    schema = f"values array<{'decimal(38,0)' if exact else 'double'}>"
+    found = (vectors.select("x").mapInArrow(of_vectors, schema).repartition(32).mapInArrow(of_sums, schema)
+             .repartition(1).mapInArrow(of_sums, schema).first())
+    return [int(v) if exact else v for v in found["values"]] if found else []
 
 
 def whole_vectors(df: DataFrame, id_col: str, vector_col: str, scale: float) -> DataFrame:
