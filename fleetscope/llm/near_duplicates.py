@@ -1,11 +1,12 @@
 """Near-duplicate documents by exact Jaccard similarity of five-word shingles.
 
 Documents with equal word sequences are one *text* with copies; only texts are
-compared.  MinHash bands propose candidates, whose components bound the pairs
-to look at.  Within a component MinHash values are compared a few at a time,
-and a pair is dropped once the posterior probability that its similarity
-reaches the threshold falls below a tolerance; the others are verified on their
-shingle sets.  Pairs never become rows: tasks return counts and spanning links.
+compared.  MinHash bands propose candidates: pairs that share a band.  Their
+MinHash values are compared a few at a time, and a pair is dropped once the
+posterior probability that its similarity reaches the threshold falls below a
+tolerance.  The components of what is left are small however common a passage
+is; within them all values count, and pairs are verified on their shingle sets.
+Pairs never become rows: tasks return counts and spanning links.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from fleetscope.llm.components import connected_components
 from fleetscope.session import checkpoint_root
 
 STEP = 25                    # MinHash values compared before each look at the posterior
-BLOCK_TEXTS = 500            # a component of more texts is compared block by block
+SKETCH = 50                  # values of each text that travel with its bands
+BLOCK_TEXTS = 500            # a band or component of more texts is compared block by block
 BLOCK_WORDS = 1_000_000      # likewise for the words in a group of components
 
 
@@ -60,15 +62,66 @@ def _fingerprints(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "bands": list(bands), "minhash": [r.tobytes() for r in values]})
 
 
-def _similar_pairs(values: np.ndarray, hashes: list[np.ndarray], left: np.ndarray, right: np.ndarray,
-                   least: list[int], threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Of the pairs (left, right), those whose exact Jaccard similarity reaches the threshold."""
+def _likely(values: np.ndarray, left: np.ndarray, right: np.ndarray, least: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that still may reach the threshold after all values given."""
     matches = np.zeros(len(left), dtype=np.int32)
-    for k, m in enumerate(least):
+    for k, m in enumerate(least[:values.shape[1] // STEP]):
         part = values[:, k * STEP:(k + 1) * STEP]
         matches += (part[left] == part[right]).sum(axis=1, dtype=np.int32)
         keep = matches >= m
         left, right, matches = left[keep], right[keep], matches[keep]
+    return left, right
+
+
+def _band_links(least: list[int]):
+    def links_of(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Spanning links between the likely pairs of whole groups of texts that share a band."""
+        keys = pdf[["band", "low", "high"]].to_numpy()
+        cuts = np.concatenate([[0], np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, [len(pdf)]])
+        values = np.frombuffer(b"".join(pdf["sketch"]), dtype=np.uint8).reshape(len(pdf), -1)
+        block, halves = pdf["block"].to_numpy(), keys[:, 1] != keys[:, 2]
+        ids, same = np.unique(pdf["id"].to_numpy(), return_inverse=True)
+        found = []
+        for size in np.unique(sizes := np.diff(cuts)):
+            a, b = np.triu_indices(size, 1)
+            starts = cuts[:-1][sizes == size]
+            step = max(1, (1 << 19) // max(len(a), 1))
+            for i in range(0, len(starts), step):
+                left, right = ((starts[i:i + step, None] + x).ravel() for x in (a, b))
+                apart = ~halves[left] | (block[left] != block[right])     # pairs within a block are another group's
+                found.append(_likely(values, left[apart], right[apart], least))
+        left, right = (same[np.concatenate(x)] for x in zip(*found, strict=True))
+        root = _roots(len(ids), left, right)
+        linked = root != np.arange(len(ids))
+        return pd.DataFrame({"id": ids[linked], "root": ids[root[linked]]})
+
+    def links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for pdf in frames:
+            pdf = pdf if rest is None else pd.concat([rest, pdf], ignore_index=True)
+            if len(pdf):
+                whole = (pdf[["band", "low", "high"]] != pdf[["band", "low", "high"]].iloc[-1]).any(axis=1).to_numpy()
+                rest = pdf[~whole]                                        # its last group may go on
+                if whole.any():
+                    yield links_of(pdf[whole])
+        if rest is not None and len(rest):
+            yield links_of(rest)
+
+    return links
+
+
+def _in_blocks(texts: DataFrame, blocks: F.Column) -> DataFrame:
+    """Copies of each text for every pair of blocks (``low``, ``high``) that its ``block`` is in."""
+    return (texts.withColumn("blocks", blocks.cast("int"))
+            .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+
+
+def _similar_pairs(values: np.ndarray, hashes: list[np.ndarray], left: np.ndarray, right: np.ndarray,
+                   least: list[int], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Of the pairs (left, right), those whose exact Jaccard similarity reaches the threshold."""
+    left, right = _likely(values, left, right, least)
     if not len(left):
         return left, right
     order = np.argsort(left, kind="stable")
@@ -165,21 +218,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .agg(F.min("id").alias("id"), F.count("*").alias("copies"),
                   F.any_value("bands").alias("bands"), F.any_value("minhash").alias("minhash"))).checkpoint()
     members = texts.select("id", F.explode("bands").alias("band"))
-    centres = members.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).filter("n > 1")
-    found = connected_components(members.join(centres, "band").select("id", "centre"))
+    shared = members.join(members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band")
+    sketches = texts.select("id", F.substring("minhash", 1, SKETCH).alias("sketch"))
+    group = ["band", "low", "high"]
+    likely = (_in_blocks(shared.join(sketches, "id"), F.ceil(F.col("n") / BLOCK_TEXTS))
+              .select(*group, "block", "id", "sketch").repartition(*group).sortWithinPartitions(*group)
+              .mapInPandas(_band_links(least_matches(threshold, tolerance)), "id long, root long"))
+    found = connected_components(likely)
     grouped = (found.unionByName(found.select(F.col("root").alias("node"), "root").distinct())
                .select(F.col("node").alias("id"), F.col("root").alias("component"))
                .join(texts.select("id", "words", "copies", "minhash"), "id")).checkpoint()
     sizes = (grouped.groupBy("component").agg(F.count("*").alias("n"), F.sum("words").alias("w"))
-             .select("component", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("w") / BLOCK_WORDS)).cast("int")
-                     .alias("blocks")))
+             .select("component", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("w") / BLOCK_WORDS)).alias("blocks")))
     total = grouped.agg(F.coalesce(F.sum("words"), F.lit(0)), F.count("*")).first()
     bins = max(1, math.ceil(total[0] / BLOCK_WORDS), math.ceil(total[1] / BLOCK_TEXTS))
     one = F.col("blocks") == 1
-    placed = (grouped.join(sizes, "component")
-              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    placed = (_in_blocks(grouped.join(sizes, "component"), F.col("blocks"))
               .withColumn("group", F.when(one, F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(F.col("component"))))
     compared = (placed.join(rows, "id")
                 .groupBy(one.alias("whole"), "group", "low", "high")
