@@ -15,6 +15,9 @@ from fleetscope.session import checkpoint_root
 
 ALLOW, BLOCK = "allow", "block"
 ROUNDS = 8                   # rounds between checkpoints
+LINKS_PER_TASK = 500_000
+COMMON = 1000                # a host with more than one in so many pages is common
+SPREAD = 64                  # tasks among which the pages of a common host are dealt
 
 
 def host_of(url: Column) -> Column:
@@ -58,6 +61,23 @@ def host_links(pages: DataFrame) -> DataFrame:
              .groupBy("source", "target").agg(F.sum("n").alias("n")))
 
 
+def join_spread(left: DataFrame, right: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
+    """Left join that splits the rows of common keys among tasks; ``right`` has one row per key.
+
+    ``sizes`` (``key``, ``n``) counts the rows of ``left``.  Keys with over a
+    thousandth of them, which are fewer than a thousand, are dealt to many
+    tasks, each with a copy of the key's row in ``right``.
+    """
+    total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = F.broadcast(sizes.filter(F.col("n") * COMMON > total).select(key, F.lit(True).alias("common")))
+    parts = F.sequence(F.lit(0), F.lit(SPREAD - 1))
+    dealt = left.join(common, key, "left").withColumn(
+        "part", F.when(F.col("common"), F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD)).cast("int")).otherwise(0))
+    copies = right.join(common, key, "left").withColumn(
+        "part", F.explode(F.when(F.col("common"), parts).otherwise(F.array(F.lit(0)))))
+    return dealt.drop("common").join(copies.drop("common"), [key, "part"], "left").drop("part")
+
+
 def _normalised(edges: DataFrame, kind: str, start: str, end: str) -> DataFrame:
     total = edges.groupBy(F.col(start).alias("u")).agg(F.sum("n").alias("total"))
     return edges.select(F.lit(kind).alias("kind"), F.col(start).alias("u"), F.col(end).alias("v"), "n") \
@@ -74,20 +94,24 @@ def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, miss
     Masses only grow from round to round, and ever more slowly.  Rounds end when
     all that is still to come, over all hosts, is at most ``missing`` of each kind.
     """
+    # Rounds are many and a host graph is often small, so the tasks of a round follow the number of links.
+    tasks = edges.count() * 2 // LINKS_PER_TASK + 1
     steps = _normalised(edges, "trust", "source", "target").unionByName(
-        _normalised(edges, "distrust", "target", "source")).checkpoint()
+        _normalised(edges, "distrust", "target", "source")).coalesce(tasks).checkpoint()
     start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trusted", F.lit("distrust"), "blocked"))
                          .alias("kind", "weight")).filter("weight > 0")
     total = start.groupBy("kind").agg(F.sum("weight").alias("total"))
     start = start.join(F.broadcast(total), "kind").select(
-        "kind", F.col("host").alias("u"), ((1 - damping) * F.col("weight") / F.col("total")).alias("mass")).checkpoint()
+        "kind", F.col("host").alias("u"), ((1 - damping) * F.col("weight") / F.col("total")).alias("mass")) \
+        .coalesce(tasks).checkpoint()
     rank, before, left = start, {}, 1.0
     slower = damping ** ROUNDS
     while left > missing:
         for _ in range(ROUNDS):
             passed = rank.join(steps, ["kind", "u"]).select("kind", F.col("v").alias("u"),
                                                             (damping * F.col("mass") * F.col("share")).alias("mass"))
-            rank = passed.unionByName(start).groupBy("kind", "u").agg(F.sum("mass").alias("mass"))
+            rank = passed.coalesce(tasks).unionByName(start).groupBy("kind", "u").agg(F.sum("mass").alias("mass")) \
+                .coalesce(tasks)
         rank = rank.checkpoint()
         sums = dict(rank.groupBy("kind").agg(F.sum("mass")).collect())
         left = max((m - before.get(k, 0.0) for k, m in sums.items()), default=0.0) * slower / (1 - slower)
@@ -114,7 +138,8 @@ def judge(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col:
     counts = rows.groupBy("host", "path").agg(F.count("*").alias("n")).checkpoint()
     ruled = _rules_by_host(counts.select("host").distinct(), rules).checkpoint()
     fitting = F.get(F.filter("rules", lambda r: F.startswith(F.col("path"), r["prefix"])), F.lit(0))
-    seeds = (counts.join(ruled, "host").withColumn("fit", fitting["verdict"]).groupBy("host").agg(
+    sizes = counts.groupBy("host").agg(F.sum("n").alias("n"))
+    seeds = (join_spread(counts, ruled, "host", sizes).withColumn("fit", fitting["verdict"]).groupBy("host").agg(
         F.sum(F.when(F.col("fit") == ALLOW, F.col("n")).otherwise(0)).alias("trusted"),
         F.sum(F.when(F.col("fit") == BLOCK, F.col("n")).otherwise(0)).alias("blocked"), F.sum("n").alias("all"))
         .select("host", (F.col("trusted") / F.col("all")).alias("trusted"), (F.col("blocked") / F.col("all")).alias("blocked")))
@@ -123,7 +148,7 @@ def judge(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col:
              .select(F.col("host"), "rules", F.coalesce("trust", F.lit(0.0)).alias("trust"),
                      F.coalesce("distrust", F.lit(0.0)).alias("distrust")))
     spread = F.when(F.col("distrust") > tolerance * F.col("trust"), BLOCK).otherwise(ALLOW)
-    return rows.join(hosts, "host", "left").select(
+    return join_spread(rows, hosts, "host", sizes).select(
         F.col("id").alias(id_col), "host", "path", fitting["rule"].alias("rule"),
         F.coalesce(fitting["verdict"], spread).alias("verdict"), F.coalesce("trust", F.lit(0.0)).alias("trust"),
         F.coalesce("distrust", F.lit(0.0)).alias("distrust"))
