@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import round_half_up_ratio
 from fleetscope.functions.labels import PARTITION_COUNTERS
+from fleetscope.session import checkpoint_root
 from fleetscope.sources.tables import SNAPSHOT
 
 MIB = 1024 * 1024
@@ -172,61 +173,79 @@ FROM w JOIN g USING (instance_id, partnum) WHERE latest = 1 AND nrows = 0 AND nk
 """
 
 
-def pending_alters(partitions: DataFrame, page_headers: DataFrame, page_slots: DataFrame,
-                   instances: DataFrame, max_pages: int = 10_000) -> DataFrame:
+def _chain_offsets(pages: DataFrame, page_key: list[str]) -> DataFrame:
+    """``(*page_key, page, head, before)`` for every page that others lead to.
+
+    ``pages`` has ``page``, ``next`` (0 ends a chain) and ``size``.  ``head`` is
+    the page at the beginning of the chain and ``before`` the size of the pages
+    between the two.  Each round doubles the distance that a page knows of, so
+    a chain of n pages takes log2(n) rounds.  Of several pages that lead to one,
+    that with the smallest number counts; pages in a circle without a head are
+    left out.
+    """
+    ahead = (pages.filter("next <> 0").groupBy(*page_key, F.col("next").alias("page")).agg(F.min("page").alias("head"))
+             .join(pages.select(*page_key, "page", "size"), [*page_key, "page"])
+             .withColumn("before", F.lit(0).cast("long")).checkpoint())
+    found, rounds = None, ahead.count().bit_length() + 1
+    for _ in range(rounds):
+        further = ahead.select(*page_key, F.col("page").alias("head"), F.col("head").alias("_head"),
+                               (F.col("size") + F.col("before")).alias("_more"))
+        joined = ahead.join(further, [*page_key, "head"], "left").checkpoint()
+        done = joined.filter("_head is null").drop("_head", "_more")
+        found = done
+        if joined.filter("_head is not null").isEmpty():
+            break
+        ahead = joined.select(*page_key, "page", F.coalesce("_head", "head").alias("head"), "size",
+                              (F.col("before") + F.coalesce("_more", F.lit(0))).alias("before"))
+    return ahead.limit(0) if found is None else found
+
+
+def pending_alters(partitions: DataFrame, page_headers: DataFrame, instances: DataFrame) -> DataFrame:
     """Pages still stored in an old row format, per partition and format version.
 
     ``page_headers``: ``(instance_id, snapshot_ts, pg_partnum, pg_pagenum,
-    pg_next)``; ``page_slots``: ``(instance_id, snapshot_ts, pg_partnum,
-    pg_pagenum, slot, hexdata)``.  The byte order comes from the first slot
-    of the root header page (``01001000`` little-endian, ``00100001``
-    big-endian; other values give no rows).  For every partition outside
-    ``sysmaster`` whose header page links to a next page, the chain is walked
-    with a frontier of equi-joins (at most ``max_pages`` pages, else an
-    error), the alter slot's hex of every page is concatenated in chain order
-    and cut into records of 48 hex digits (40 before major version 10).  A
-    record's digits 1-4 are the format version and 9-16 the page count,
-    byte-swapped on little-endian servers; records with pages are kept.
+    pg_next, slots)`` with slots ``(slotnum, slotoff, hexdata)``.  A partition's
+    header page links to pages whose slot 6 holds records of 24 bytes (20
+    before major version 10): the format version in bytes 1-2 and the number of
+    pages in bytes 5-8.  Records run on from page to page; the pieces of a slot
+    are put at their place in the chain, and each record is built from the
+    pieces it touches.  Records with pages are kept, except in ``sysmaster``.
+
+    The byte order is that of the instance's machine, so any capture of its
+    first page tells it (slot 1 begins with ``01001000`` little-endian,
+    ``00100001`` big-endian).  An instance that never shows one gives no rows,
+    and neither does a record that is cut off.
     """
-    from fleetscope.session import checkpoint_root
     checkpoint_root(partitions.sparkSession)
-    key = list(SNAPSHOT)
-    order_mark = (page_slots.filter((F.col("pg_partnum") == ROOT_HEADER_PARTNUM) & (F.col("pg_pagenum") == 1)
-                                    & (F.col("slot") == 1))
-                  .select(*key, F.substring(F.regexp_replace("hexdata", r"\s+", ""), 1, 8).alias("_mark"))
-                  .select(*key, F.when(F.col("_mark") == LITTLE_ENDIAN_MARK, True)
-                          .when(F.col("_mark") == BIG_ENDIAN_MARK, False).alias("little")))
+    key, page_key = list(SNAPSHOT), [*SNAPSHOT, "pg_partnum"]
+    digits = F.regexp_replace("slot.hexdata", r"\s+", "")
+    captured = page_headers.dropDuplicates([*page_key, "pg_pagenum"]).withColumnsRenamed(
+        {"pg_pagenum": "page", "pg_next": "next"})
+    slots = captured.select(*page_key, "page", F.explode("slots").alias("slot")).select(
+        *page_key, "page", F.col("slot.slotnum").alias("slot"), (F.col("slot.slotoff") * 2).alias("at"), digits.alias("hex"))
+    mark = F.substring("hex", 1, 8)
+    little = (slots.filter((F.col("pg_partnum") == ROOT_HEADER_PARTNUM) & (F.col("page") == 1) & (F.col("slot") == 1)
+                           & (F.col("at") == 0) & mark.isin(LITTLE_ENDIAN_MARK, BIG_ENDIAN_MARK))
+              .groupBy("instance_id").agg(F.max(mark == LITTLE_ENDIAN_MARK).alias("little")))
+    size = F.aggregate(F.filter("slots", lambda s: s["slotnum"] == ALTER_SLOT), F.lit(0), lambda most, s: F.greatest(
+        most, (s["slotoff"] * 2 + F.length(F.regexp_replace(s["hexdata"], r"\s+", ""))).cast("int")))
+    places = _chain_offsets(captured.select(*page_key, "page", "next", size.cast("long").alias("size")), page_key)
     cand = (partitions.filter(F.col("dbsname") != "sysmaster")
             .select(*key, "partnum", "lockid", "dbsname", "tabname",
                     (F.shiftleft(F.shiftright("partnum", 20), 20) + 1).alias("pg_partnum"),
-                    F.col("partnum").bitwiseAND(0xFFFFF).alias("pg_pagenum")))
-    heads = page_headers.select(*key, "pg_partnum", "pg_pagenum", "pg_next")
-    frontier = cand.join(heads, key + ["pg_partnum", "pg_pagenum"]).filter(F.col("pg_next") != 0) \
-        .withColumn("step", F.lit(0))
-    chain = [frontier.select(*key, "partnum", "pg_partnum", "pg_pagenum", "step")]
-    for step in range(1, max_pages + 1):
-        nxt = (frontier.select(*key, "partnum", "pg_partnum", F.col("pg_next").alias("pg_pagenum"))
-               .join(heads, key + ["pg_partnum", "pg_pagenum"]).withColumn("step", F.lit(step)).checkpoint())
-        if nxt.isEmpty():
-            break
-        chain.append(nxt.select(*key, "partnum", "pg_partnum", "pg_pagenum", "step"))
-        frontier = nxt.filter(F.col("pg_next") != 0)
-    else:
-        raise RuntimeError(f"page chains longer than {max_pages} pages")
-    pages = chain[0]
-    for c in chain[1:]:
-        pages = pages.unionByName(c)
-    slots = page_slots.filter(F.col("slot") == ALTER_SLOT).select(
-        *key, "pg_partnum", "pg_pagenum", F.regexp_replace("hexdata", r"\s+", "").alias("hex"))
-    text = (pages.join(slots, key + ["pg_partnum", "pg_pagenum"])
-            .groupBy(*key, "partnum").agg(F.array_join(
-                F.sort_array(F.collect_list(F.struct("step", "hex"))).getField("hex"), "").alias("hex")))
-    rec_len = F.when(F.col("major_version") < 10, 40).otherwise(48)
-    recs = (text.join(instances.select("instance_id", "major_version"), "instance_id")
-            .join(order_mark, key)
-            .withColumn("rec_len", rec_len)
-            .withColumn("i", F.explode(F.sequence(F.lit(0), F.floor(F.length("hex") / F.col("rec_len")) - 1)))
-            .withColumn("rec", F.expr("substring(hex, i * rec_len + 1, rec_len)")))
+                    F.col("partnum").bitwiseAND(0xFFFFF).alias("head")).dropDuplicates([*key, "partnum"]))
+    pieces = (cand.select(*page_key, "head", "partnum").join(places, [*page_key, "head"])
+              .join(slots.filter(F.col("slot") == ALTER_SLOT), [*page_key, "page"])
+              .join(instances.select("instance_id", F.when(F.col("major_version") < 10, 40).otherwise(48).alias("width")),
+                    "instance_id")
+              .select(*key, "partnum", "width", "hex", (F.col("before") + F.col("at")).alias("start"))
+              .filter("hex <> ''").withColumn("stop", F.col("start") + F.length("hex"))
+              .withColumn("record", F.explode(F.expr("sequence(start div width, (stop - 1) div width)"))))
+    part = F.expr("substring(hex, int(greatest(record * width - start, 0)) + 1,"
+                  " int(least(stop, (record + 1) * width) - greatest(start, record * width)))")
+    recs = (pieces.groupBy(*key, "partnum", "width", "record").agg(F.array_join(F.sort_array(F.collect_list(
+                F.struct("start", part.alias("hex")))).getField("hex"), "").alias("rec"))
+            .filter("length(rec) = width").join(little, "instance_id"))
     raw_v, raw_n = F.substring("rec", 1, 4), F.substring("rec", 9, 8)
     version = F.conv(F.when(F.col("little"), _swap_bytes(raw_v)).otherwise(raw_v), 16, 10).cast("long")
     pages_n = F.conv(F.when(F.col("little"), _swap_bytes(raw_n)).otherwise(raw_n), 16, 10).cast("long")

@@ -171,3 +171,9 @@ def full_log_diagnosis(spark: SparkSession, root: str) -> DataFrame:
     states = _t(spark, root, "server_states")
     return logs.diagnose_full_logs(server_state.logical_logs(states), server_state.transactions(states),
                                    _t(spark, root, "thread_snapshots"), _t(spark, root, "session_snapshots"))
+
+
+def pending_alters(spark: SparkSession, root: str) -> DataFrame:
+    """Pages that still wait for an earlier table alter, per partition and row format."""
+    return catalog.pending_alters(*(read_table(spark, root, t) for t in (
+        "partition_snapshots", "page_headers", "fleet_instances")))

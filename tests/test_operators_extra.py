@@ -1,6 +1,7 @@
 """Operators whose inputs the sample tables lack, on small made-up tables with odd rows."""
 
 import datetime as dt
+import random
 
 from fleetscope.operators import activity, logs, statistics
 
@@ -132,26 +133,82 @@ def test_plan_temp_objects(spark):
     assert got == [(1, "HASH JOIN", 0), (2, "VIEW", 1), (3, "GROUP", 1), (4, "OTHER", 2)]
 
 
-def test_pending_alters_follow_page_chain(spark):
+def walk_pending(partitions, headers, versions):
+    """Pending pages found by following each chain page by page."""
+    pages = {(r.instance_id, r.snapshot_ts, r.pg_partnum, r.pg_pagenum): r for r in headers}
+    little = {}
+    for r in headers:
+        if (r.pg_partnum, r.pg_pagenum) == (0x100001, 1):
+            little |= {r.instance_id: s.hexdata.replace(" ", "").startswith("01001000") for s in r.slots if s.slotnum == 1}
+    out = set()
+    for p in partitions:
+        at = (p.instance_id, p.snapshot_ts, (p.partnum >> 20 << 20) + 1)
+        page, text, seen = pages.get((*at, p.partnum & 0xFFFFF)), "", set()
+        while page and page.pg_next and page.pg_next not in seen:
+            seen.add(page.pg_next)
+            page = pages.get((*at, page.pg_next))
+            for s in sorted(page.slots if page else [], key=lambda s: s.slotoff):
+                text += s.hexdata.replace(" ", "") if s.slotnum == 6 else ""
+        if p.dbsname == "sysmaster" or p.instance_id not in little:
+            continue
+        data, size = bytes.fromhex(text), 20 if versions[p.instance_id] < 10 else 24
+        order = "little" if little[p.instance_id] else "big"
+        for i in range(0, len(data) - size + 1, size):
+            n = int.from_bytes(data[i + 4:i + 8], order)
+            if n:
+                out.add((p.instance_id, p.snapshot_ts, p.partnum, int.from_bytes(data[i:i + 2], order), n))
+    return out
+
+
+PENDING = ["instance_id", "snapshot_ts", "partnum", "version", "pages"]
+
+
+def test_pending_alters_follow_page_chains(spark):
+    from pyspark.sql import Row
+
     from fleetscope.operators import catalog
-    # Made-up pages: partition 0x300005 of a little-endian server, a header page linking to one more page.
-    part = 0x300005
-    hp = (part >> 20 << 20) + 1
-    parts = spark.createDataFrame([(1, TS, part, part, "billing", "invoices")],
-                                  "instance_id long, snapshot_ts timestamp_ntz, partnum long, lockid long,"
-                                  " dbsname string, tabname string")
-    heads = spark.createDataFrame([(1, TS, hp, 5, 9), (1, TS, hp, 9, 0)],
-                                  "instance_id long, snapshot_ts timestamp_ntz, pg_partnum long, pg_pagenum long,"
-                                  " pg_next long")
-    rec1 = "0200" + "0000" + "05000000" + "0" * 32   # version 2, 5 pages, little-endian
-    rec2 = "0300" + "0000" + "00000000" + "0" * 32   # version 3, no pages
-    slots = spark.createDataFrame([
-        (1, TS, 0x100001, 1, 1, "01 00 10 00 ff"),
-        (1, TS, hp, 5, 6, rec1[:30]), (1, TS, hp, 9, 6, rec1[30:] + rec2)],
-        "instance_id long, snapshot_ts timestamp_ntz, pg_partnum long, pg_pagenum long, slot int, hexdata string")
-    inst = spark.createDataFrame([(1, 12)], "instance_id long, major_version int")
-    got = [(r.kind, r.version, r.pages) for r in catalog.pending_alters(parts, heads, slots, inst).collect()]
-    assert got == [("Table", 2, 5)]
+    # Made-up pages: partitions of a little-endian server and an old big-endian one, whose chains have 1 to 9 pages,
+    # with records that run over page ends, one chain that leads back into itself, and one whose last page is missing.
+    rnd = random.Random(6)
+    slot = "array<struct<slotnum int, slotoff int, hexdata string>>"
+    parts, heads = [], []
+    for inst, order, size in ((1, "little", 24), (2, "big", 20)):
+        heads.append((inst, TS, 0x100001, 1, 0, [(1, 0, "01001000 ff" if order == "little" else "00100001")]))
+        for k in range(1, 13):
+            part = 0x300000 + k
+            parts.append((inst, TS, part, part, "sysmaster" if k == 12 else "billing", f"t{k}"))
+            data = b"".join(v.to_bytes(2, order) + b"\0\0" + rnd.choice([0, v * 7]).to_bytes(4, order) + bytes(size - 8)
+                            for v in range(1, 8))
+            n = min(k, 9)
+            cuts = [0, *sorted(rnd.sample(range(1, len(data)), n - 1)), len(data)]
+            for j, (a, b) in enumerate(zip([0, *cuts], cuts, strict=False)):
+                piece = [(6, i, data[a:b][i:i + 16].hex(" ", 4)) for i in range(0, b - a, 16)]
+                rnd.shuffle(piece)
+                after = (j < n) * (1000 * k + j + 1)
+                after = {10: 10001, 11: 99}.get(k, 0) if j == n else after
+                heads.append((inst, TS, 0x300001, 1000 * k + j if j else k, after, piece or [(5, 0, "00")]))
+    partitions = spark.createDataFrame(parts, "instance_id long, snapshot_ts timestamp_ntz, partnum long, lockid long,"
+                                              " dbsname string, tabname string")
+    headers = spark.createDataFrame(heads, "instance_id long, snapshot_ts timestamp_ntz, pg_partnum long, pg_pagenum long,"
+                                           f" pg_next long, slots {slot}")
+    inst = spark.createDataFrame([(1, 12), (2, 9)], "instance_id long, major_version int")
+    got = [tuple(r) for r in catalog.pending_alters(partitions, headers, inst).select(PENDING).collect()]
+    plain = [Row(*[f.name for f in headers.schema])(*r[:5], [Row("slotnum", "slotoff", "hexdata")(*s) for s in r[5]])
+             for r in heads]
+    assert len(got) == len(set(got))
+    assert set(got) == walk_pending(partitions.collect(), plain, {1: 12, 2: 9})
+    assert {g[2] & 0xFF for g in got} == set(range(1, 12))
+
+
+def test_pending_alters_of_captured_pages(spark, sample):
+    from fleetscope.plans import snapshot_jobs
+    from fleetscope.sources.tables import read_table
+    root, _ = sample
+    got = [tuple(r) for r in snapshot_jobs.pending_alters(spark, root).select(PENDING).collect()]
+    versions = {r.instance_id: r.major_version for r in read_table(spark, root, "fleet_instances").collect()}
+    want = walk_pending(read_table(spark, root, "partition_snapshots").collect(),
+                        read_table(spark, root, "page_headers").collect(), versions)
+    assert len(got) == len(set(got)) and set(got) == want and want
 
 
 def test_sort_files_by_pool_address_range(spark):
