@@ -79,10 +79,35 @@ def unload_import(spark: SparkSession, root: str) -> DataFrame:
     """Export the alarm feed as unload text, then load the files back into typed rows."""
     dest = new_work_dir(spark, "unload")
     feed = read_table(spark, root, "alarm_feed")
-    unload.write_unload(feed, dest, compression="gzip")
+    unload.write_unload(feed, dest)
     return unload.read_unload(spark, dest, feed.schema)
 
 
+def trace_archive(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Archive every traced statement once, in one folder of unload text per day, and return the archive as read back.
+
+    Several captures may hold a statement; the latest counts.  A rerun replaces
+    the days it writes.  Records that do not come back as written are an error.
+    """
+    dest = dest or new_work_dir(spark, "traces")
+    trace = read_table(spark, root, "sql_trace")
+    latest = trace.groupBy("instance_id", "sql_id").agg(F.max_by(F.struct(*trace.columns), "snapshot_ts").alias("t"))
+    day = F.date_from_unix_date(F.floor(F.col("finished") / 86400).cast("int"))
+    kept = latest.select("t.*")
+    (unload.to_unload_lines(kept, keep=("finished",)).select("line", day.alias("day"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").text(dest))
+    back = unload.read_unload(spark, dest, trace.schema)
+    days = kept.select(day.alias("day")).distinct()
+
+    def digest(rows: DataFrame) -> tuple:
+        return unload.to_unload_lines(rows).agg(F.count("*"), F.sum(F.xxhash64("line").cast("decimal(38,0)"))).first()
+
+    if digest(kept) != digest(back.withColumn("day", day).join(days, "day", "left_semi").drop("day")):
+        raise RuntimeError(f"the archive in {dest} differs from the traces written")
+    return back.select("instance_id", "sql_id", day.alias("day"), "snapshot_ts", "sid", "dbname", "stmt_type", "statement",
+                       "finished", "runtime", "bufreads", "pagreads", "bufwrites", "pagwrites", "sorts", "disksorts")
+
+
 def fleet_findings(spark: SparkSession, root: str, dest: str | None = None, cycle: str | None = None) -> DataFrame:
     """Run the snapshot checks of a monitoring cycle (default: every cycle) and append the findings.
 
@@ -105,3 +130,11 @@ def daily_health(spark: SparkSession, root: str) -> DataFrame:
     """Worst color per instance, day and check over all snapshot checks (computed, not stored)."""
     from fleetscope.operators.findings import daily_health as summarize
     return summarize(run_checks(spark, root))
+
+
+TRACE_ARCHIVE_SQL = """
+SELECT instance_id, sql_id, CAST(make_timestamp(finished * 1000000) AS DATE) AS day, date_trunc('second', snapshot_ts),
+       sid, nullif(dbname, ''), nullif(stmt_type, ''), nullif(statement, ''), finished, runtime, bufreads, pagreads,
+       bufwrites, pagwrites, sorts, disksorts
+FROM sql_trace QUALIFY row_number() OVER (PARTITION BY instance_id, sql_id ORDER BY snapshot_ts DESC) = 1
+"""

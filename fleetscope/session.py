@@ -36,6 +36,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system that Spark finds it on, for readers and writers outside Spark."""
+    fs, hpath = _fs(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on whatever file system Spark reads it from."""
     fs, hpath = _fs(spark, path)

@@ -4,24 +4,33 @@ A record is one line of fields, each followed by the separator (the last one
 is optional on input).  A backslash escapes a backslash, the separator or a
 newline; an empty field is NULL.  Timestamps are ``yyyy-MM-dd HH:mm:ss``.
 
-Writing is a projection and a text write.  Reading is line-based: every line
-is tokenized in the JVM by expressions.  Records continued over an escaped
-newline need the ``multiline`` reader, which reads each file whole (a file is
-then the unit of parallelism, so such files should be written in parts).
+Writing is a projection and a text write.  A record with escaped newlines spans
+several lines of the file, so files are read by a data source of their own:
+tasks take byte ranges, and each reads the records that begin in its range.  A
+newline ends a record if the run of backslashes before it is even, which a task
+can tell wherever its range begins.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from fleetscope.functions.columns import clock_text, clock_time
+from fleetscope.session import full_uri
 
-# Placeholders for escaped characters while a line is split.
-_BS, _SEP, _NL = "\u0001", "\u0002", "\u0003"
+RANGE_BYTES = 64 << 20
+CHUNK = 1 << 20
+BATCH = 10_000
+RECORD = re.compile(rb"((?:[^\\\n]++|\\.)*+)\n", re.S)
 
 
 def _field_text(field: T.StructField, sep: str) -> F.Column:
@@ -55,23 +64,102 @@ def write_unload(df: DataFrame, path: str, sep: str = "|", compression: str | No
     w.text(path)
 
 
-def _protect(text: F.Column, sep: str) -> F.Column:
-    """Replace escaped backslashes, separators and newlines by placeholders; drop other escapes."""
-    s = F.regexp_replace(text, r"\\\\", _BS)
-    s = F.regexp_replace(s, r"\\" + re.escape(sep), _SEP)
-    s = F.regexp_replace(s, "\\\\\n", _NL)
-    return F.regexp_replace(s, r"\\(.)", "$1")
-
-
-def _fields(protected: F.Column, sep: str) -> F.Column:
-    arr = F.split(protected, re.escape(sep), -1)
-    arr = F.when(F.element_at(arr, -1) == "", F.slice(arr, 1, F.size(arr) - 1)).otherwise(arr)
-    return F.transform(arr, lambda x: F.nullif(F.translate(x, _BS + _SEP + _NL, "\\" + sep + "\n"), F.lit("")))
-
-
-def split_unload(line: F.Column, sep: str = "|") -> F.Column:
-    """The fields of one record as an array of strings, escapes resolved, empty fields NULL."""
-    return _fields(_protect(line, sep), sep)
+@dataclass
+class FileRange(InputPartition):
+    """Bytes ``start`` to ``stop`` of a file of ``end`` bytes."""
+
+    path: str
+    start: int
+    stop: int
+    end: int
+
+
+def records_in(read: Callable[[int], bytes], begin: int, start: int, stop: int) -> Iterator[bytes]:
+    """Records that begin in [start, stop), from a stream at ``begin``.
+
+    ``begin`` is ``start`` at the beginning of a file.  Elsewhere it is where the
+    run of backslashes before the byte ahead of ``start`` begins, so that the
+    record going on there can be skipped.
+    """
+    data, at, skip, more = b"", 0, begin < start, True
+    while begin + at < stop:
+        found = RECORD.match(data, at)
+        if found is None and more:
+            more = read(CHUNK)
+            begin, data, at = begin + at, data[at:] + more, 0
+            continue
+        if found is None:                            # the last record of a file may lack its newline
+            if data[at:] and not skip:
+                yield data[at:]
+            return
+        if not skip:
+            yield found[1]
+        at, skip = found.end(), False
+
+
+class UnloadReader(DataSourceReader):
+    def __init__(self, uri: str, sep: str, range_bytes: int) -> None:
+        self.uri, self.sep, self.range_bytes = uri, sep.encode(), range_bytes
+
+    def partitions(self) -> list[FileRange]:
+        store, root = fs.FileSystem.from_uri(self.uri)
+        found = store.get_file_info(root)
+        files = [found] if found.is_file else store.get_file_info(fs.FileSelector(root, recursive=True))
+        out = []
+        for f in files:
+            if not f.is_file or f.base_name[:1] in ("_", "."):
+                continue
+            step = self.range_bytes if f.extension not in ("gz", "bz2", "zst", "lz4") else max(f.size, 1)
+            out += [FileRange(f.path, a, min(a + step, f.size), f.size) for a in range(0, f.size, step)]
+        return out
+
+    def read(self, partition: FileRange) -> Iterator[pa.RecordBatch]:
+        if partition is None:                        # Spark asks for one even where there is no file
+            return
+        store, _ = fs.FileSystem.from_uri(self.uri)
+        sep = re.escape(self.sep)
+        field = re.compile(rb"((?:[^\\" + sep + rb"]++|\\.)*+)(?:" + sep + rb"|\Z)", re.S)
+        escape = re.compile(rb"\\(.)", re.S)
+        start, stop = partition.start, partition.stop
+        if (start, stop) == (0, partition.end):      # a whole file, perhaps compressed
+            source, begin, stop = store.open_input_stream(partition.path), 0, float("inf")
+        else:
+            source, begin = store.open_input_file(partition.path), start
+            while start and begin > 0:
+                piece = source.read_at(min(4096, begin), max(begin - 4096, 0)) if begin < start else b"\\"
+                run = len(piece) - len(piece.rstrip(b"\\"))
+                begin -= run
+                if run < len(piece):
+                    break
+            source.seek(begin)
+        with source:
+            rows: list[list[str | None]] = []
+            for record in records_in(source.read, begin, start, stop):
+                if record:
+                    fields = field.findall(record)
+                    if not fields[-1]:               # after the last separator
+                        fields.pop()
+                    rows.append([(escape.sub(rb"\1", f) if b"\\" in f else f).decode("utf-8", "replace") or None
+                                 for f in fields])
+                if len(rows) == BATCH:
+                    yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.string()))], ["fields"])
+                    rows = []
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.string()))], ["fields"])
+
+
+class UnloadSource(DataSource):
+    """Records of unload text files as ``fields array<string>``, escapes resolved, empty fields NULL."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "unload"
+
+    def schema(self) -> str:
+        return "fields array<string>"
+
+    def reader(self, schema: T.StructType) -> UnloadReader:
+        return UnloadReader(self.options["path"], self.options.get("sep", "|"), int(self.options["rangeBytes"]))
 
 
 def _typed(text: F.Column, dtype: T.DataType) -> F.Column:
@@ -84,20 +172,15 @@ def _typed(text: F.Column, dtype: T.DataType) -> F.Column:
     return text.try_cast(dtype)
 
 
-def parse_unload(lines: DataFrame, schema: T.StructType, sep: str = "|", protected: bool = False) -> DataFrame:
-    """Typed rows from unload lines (column ``value``); records with too few fields get NULLs."""
-    f = _fields(F.col("value"), sep) if protected else split_unload(F.col("value"), sep)
-    arr = lines.select(f.alias("_f"))
-    cols = [_typed(F.get(F.col("_f"), i), fd.dataType).alias(fd.name) for i, fd in enumerate(schema.fields)]
-    return arr.select(*cols)
-
-
 def read_unload(spark: SparkSession, path: str, schema: T.StructType, sep: str = "|",
-                multiline: bool = False) -> DataFrame:
-    """Read unload text files into typed rows."""
-    if not multiline:
-        return parse_unload(spark.read.text(path), schema, sep)
-    whole = spark.read.text(path, wholetext=True)
-    records = whole.select(F.explode(F.split(_protect(F.col("value"), sep), "\n")).alias("value")) \
-        .filter(F.col("value") != "")
-    return parse_unload(records, schema, sep, protected=True)
+                range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Read unload text files below ``path`` into typed rows.
+
+    Fields beyond the schema are ignored and missing ones are NULL, as are
+    values that do not fit their type.  Files are split into ranges of
+    ``range_bytes``; compressed files are read whole, as a stream.
+    """
+    spark.dataSource.register(UnloadSource)
+    records = spark.read.format("unload").option("sep", sep).option("rangeBytes", range_bytes).load(full_uri(spark, path))
+    return records.select(*[_typed(F.get("fields", F.lit(i)), f.dataType).alias(f.name)
+                            for i, f in enumerate(schema.fields)])

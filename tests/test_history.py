@@ -2,6 +2,7 @@
 
 import bisect
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,10 +118,41 @@ def test_unload_escapes(spark, tmp_path):
     lines = [r.line for r in unload.to_unload_lines(df).orderBy("line").collect()]
     assert lines[0] == "1|a\\|b|c\\\\d|"
     unload.write_unload(df, str(tmp_path / "u"))
-    back = unload.read_unload(spark, str(tmp_path / "u"), df.schema, multiline=True)
+    back = unload.read_unload(spark, str(tmp_path / "u"), df.schema)
     assert rows(back.collect()) == rows([(1, "a|b", "c\\d"), (2, None, "line1\nline2"), (3, None, "x")])
 
 
+@pytest.mark.parametrize("range_bytes", [1, 7, 64, 1000, 1 << 20])
+def test_unload_records_come_back_for_any_range(spark, tmp_path, range_bytes):
+    # Made-up fields full of separators, backslashes and newlines, as one file that many tasks read.
+    rnd = random.Random(8)
+    want = [(i, "".join(rnd.choice("\\\\\\|\n\nxé\x01") for _ in range(rnd.randrange(12))) or None, i % 3 == 0)
+            for i in range(60 if range_bytes < 64 else 3000)]
+    df = spark.createDataFrame(want, "id long, s string, b boolean").coalesce(1)
+    unload.write_unload(df, str(tmp_path / "u"))
+    back = unload.read_unload(spark, str(tmp_path / "u"), df.schema, range_bytes=range_bytes)
+    assert sorted(tuple(r) for r in back.collect()) == want
+    if range_bytes == 1000:
+        assert back.rdd.getNumPartitions() > 10
+
+
+def test_unload_without_last_separator_or_newline(spark, tmp_path):
+    (tmp_path / "x.unl").write_bytes(b"1|a\n\n2||\n3|b\\\nc|t|more|\n4|d")
+    schema = spark.createDataFrame([], "id int, s string, b boolean").schema
+    got = [tuple(r) for r in unload.read_unload(spark, str(tmp_path / "x.unl"), schema).collect()]
+    assert got == [(1, "a", None), (2, None, None), (3, "b\nc", True), (4, "d", None)]
+    (tmp_path / "empty").mkdir()
+    assert unload.read_unload(spark, str(tmp_path / "empty"), schema).count() == 0
+
+
+def test_trace_archive_holds_each_statement_once(spark, sample, tmp_path):
+    root, con = sample
+    for _ in range(2):                               # a rerun archives nothing twice
+        got = H.trace_archive(spark, root, str(tmp_path / "a"))
+        assert_same(got, con, H.TRACE_ARCHIVE_SQL)
+    assert len(list((tmp_path / "a").glob("day=*"))) == got.select("day").distinct().count()
+
+
 def test_findings_rerun_replaces_cycle(spark, sample, tmp_path):
     root, _ = sample
     cycle = spark.read.parquet(f"{root}/dbspaces.parquet").agg({"snapshot_ts": "max"}).first()[0]
