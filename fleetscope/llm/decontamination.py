@@ -56,7 +56,7 @@ def benchmark_windows(docs: DataFrame, benchmark: DataFrame, text_col: str, item
     vocabulary = pieces.select(F.explode("words").alias("word")).select(_token(F.col("word")).alias("token")).distinct()
     seen = (docs.select(F.explode(words_of(F.col(f"`{text_col}`"))).alias("word"))
             .select(_token(F.col("word")).alias("token"))
-            .join(F.broadcast(vocabulary), "token").groupBy("token").agg(F.count("*").alias("n")))
+            .join(vocabulary, "token").groupBy("token").agg(F.count("*").alias("n")))
     tokens = pieces.dropDuplicates(["window"]).select("window", F.size("words").alias("length"),
                                                       F.posexplode("words").alias("offset", "word")) \
         .withColumn("token", _token(F.col("word"))).join(seen, "token", "left")
@@ -67,13 +67,13 @@ def benchmark_windows(docs: DataFrame, benchmark: DataFrame, text_col: str, item
 
 def _occurrences(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """``(id, start, length, window)`` of every window in a document, and a row without window at each one's end."""
-    words = docs.select("id", "words", F.posexplode(F.concat("words", F.array(F.lit(None).cast("string"))))
+    words = docs.select("id", "unnamed", "words", F.posexplode(F.concat("words", F.array(F.lit(None).cast("string"))))
                         .alias("at", "word"))
     start = F.col("at") - F.col("offset")
     here = ((_token(F.col("word")) == F.col("token")) & (start >= 0) & (start + F.col("length") <= F.size("words"))
             & (_lowered(F.slice("words", start + 1, F.col("length"))) == F.col("window")))
     return (words.join(F.broadcast(windows), here, "left").filter("window is not null or word is null")
-            .select("id", F.when(F.col("window").isNull(), F.col("at")).alias("end"), start.alias("start"),
+            .select("id", "unnamed", F.when(F.col("window").isNull(), F.col("at")).alias("end"), start.alias("start"),
                     "length", "window"))
 
 
@@ -84,14 +84,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     ``n_hit`` counts the words inside any occurrence of a benchmark window and
     ``items`` lists the items with such windows, as sorted strings.  A null,
     empty or wordless text has no words and no hits.  Rows that share an id
-    are one document: repeated rows give one row.  An empty benchmark, or
+    are one document: repeated rows give one row; each row without an id is a
+    document of its own.  An empty benchmark, or
     items without words, match nothing.  Only the named columns are read.
     """
     checkpoint_root(docs.sparkSession)
     windows, items = benchmark_windows(docs, benchmark, text_col, item_col, item_text_col, width)
     size = windows.agg(F.coalesce(F.sum(F.octet_length("window") + 64), F.lit(0))).first()[0]
     parts = size // PART_BYTES + 1
-    own = docs.select(F.col(f"`{id_col}`").alias("id"), words_of(F.col(f"`{text_col}`")).alias("words"))
+    own = docs.select(F.col(f"`{id_col}`").alias("id"), words_of(F.col(f"`{text_col}`")).alias("words")) \
+        .withColumn("unnamed", F.when(F.col("id").isNull(), F.monotonically_increasing_id()))
     found = None
     for part in range(parts):
         one = _occurrences(own, windows.filter(F.pmod("token", F.lit(parts)) == part) if parts > 1 else windows)
@@ -101,10 +103,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     covered = F.aggregate("spans", F.struct(F.lit(0).alias("hit"), F.lit(0).alias("upto")), lambda a, s: F.struct(
         (a["hit"] + F.greatest(s["stop"] - F.greatest(s["start"], a["upto"]), F.lit(0))).alias("hit"),
         F.greatest(s["stop"], a["upto"]).alias("upto")), lambda a: a["hit"])
-    per_doc = found.groupBy("id").agg(F.max("end").cast("long").alias("n_words"), spans.alias("spans"),
+    per_doc = found.groupBy("id", "unnamed").agg(F.max("end").cast("long").alias("n_words"), spans.alias("spans"),
                                       F.collect_set("window").alias("windows")).checkpoint()
-    named = (per_doc.filter("size(windows) > 0").select("id", F.explode("windows").alias("window"))
-             .join(items, "window").groupBy("id").agg(F.sort_array(F.collect_set("item")).alias("items")))
-    return per_doc.join(named.withColumnRenamed("id", "key"), F.col("id").eqNullSafe(F.col("key")), "left").select(
+    named = (per_doc.filter("size(windows) > 0").select("id", "unnamed", F.explode("windows").alias("window"))
+             .join(items, "window").groupBy("id", "unnamed").agg(F.sort_array(F.collect_set("item")).alias("items")))
+    return per_doc.join(named.withColumnsRenamed({"id": "key", "unnamed": "row"}),
+                        F.col("id").eqNullSafe(F.col("key")) & F.col("unnamed").eqNullSafe(F.col("row")), "left").select(
         F.col("id").alias(id_col), "n_words", covered.cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))

@@ -125,17 +125,22 @@ def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
 # Stages of corpus preparation: (spark, docs, root) -> the documents that stay.
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str, least_score: float = 0.5) -> DataFrame:
-    """Drop documents whose language cannot be told; the languages are learned from the documents' own labels."""
+    """Drop documents whose language cannot be told; the languages are learned from the documents' own labels.
+
+    Where no document has a label there is nothing to judge by, and all stay.
+    """
     model = language_id.train(docs)
+    if not model.languages:
+        return docs
     return docs.filter(language_id.identify(F.col("text"), model)["score"] >= least_score)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents scored below the quality threshold; learned from the labelled ones among them."""
     checkpoint_root(spark)
-    measured = docs.select("doc_id", quality.measure(F.col("text")).alias("values"))
     labels = read_table(spark, root, "labels")
-    model = _quality_model(measured, labels)
+    labelled = docs.join(labels.dropna(subset=["quality"]).select("doc_id").distinct(), "doc_id", "left_semi")
+    model = _quality_model(labelled.select("doc_id", quality.measure(F.col("text")).alias("values")), labels)
     return docs.filter(quality.score(quality.measure(F.col("text")), model) >= GOOD_SCORE)
 
 

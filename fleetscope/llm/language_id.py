@@ -121,15 +121,16 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang",
     """Learn the languages of ``label_col`` from whole texts.
 
     Document frequencies cover every labelled row.  The weights are fitted on
-    about ``max_rows`` rows in all, as many for each language, chosen by a
-    hash of their text; one in five of them sets the temperature.  Rows with a
+    about ``max_rows`` different texts in all, as many for each language, chosen
+    by a hash of the text; one in five of them sets the temperature.  Rows with a
     null label or text are ignored; without any other, the model knows no
     language.  The languages must be few enough to list on the driver.
     """
     spark = labelled.sparkSession
     rows = labelled.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{label_col}`").cast("string").alias("label")) \
         .dropna()
-    sizes = {r[0]: r[1] for r in rows.groupBy("label").count().collect()}
+    hashed = rows.withColumn("hash", F.xxhash64("text"))
+    sizes = {r[0]: r[1] for r in hashed.select("hash", "label").distinct().groupBy("label").count().collect()}
     languages = tuple(sorted(sizes))
     counted = rows.select("text").mapInPandas(_document_frequencies, "bucket int, n long") \
         .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas().set_index("bucket")["n"]
@@ -142,8 +143,9 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang",
         return empty
     wanted = max_rows / len(languages)
     shares = spark.createDataFrame([(k, min(1.0, wanted / n)) for k, n in sizes.items()], "label string, share double")
-    position = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    picked = (rows.join(F.broadcast(shares), "label").filter(position < F.col("share")).select("text", "label")
+    position = F.pmod("hash", F.lit(1 << 30)) / (1 << 30)
+    picked = (hashed.join(F.broadcast(shares), "label").filter(position < F.col("share"))
+              .dropDuplicates(["hash", "label"]).select("text", "label")
               .mapInPandas(_sample_features, "label string, at binary, n binary").toPandas()
               .sort_values(["label", "at", "n"]).drop_duplicates().sample(frac=1, random_state=7))
     features = []

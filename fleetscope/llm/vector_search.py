@@ -72,7 +72,7 @@ def max_score(query: np.ndarray, own: int, ids: np.ndarray, rows: np.ndarray, k:
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
-          scale: float = 1024.0, spread: int = 32) -> DataFrame:
+          scale: float = 1024.0, spread: int | None = None) -> DataFrame:
     """``(query_id, rank, id_col, score)``: each query's k best vectors by inner product of ``floor(scale * x)``.
 
     Ties go to the smaller id and a query never finds rows of its own id.
@@ -83,8 +83,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "ve
     others, all are returned.
 
     Query blocks are copied to ``spread`` groups of vector blocks, which sets
-    how many tasks share the work.
+    how many tasks share the work: by default one for each four full blocks, and
+    32 at least.
     """
+    spread = spread or max(32, vectors.count() // (4 * BLOCK))
     kind = "width int, ids binary, rows binary"
 
     def rows_of(df: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.session import checkpoint_root
+from fleetscope.session import checkpoint_root, full_uri
 
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 64 << 20
@@ -35,7 +35,8 @@ def plan_records(pages: DataFrame, id_col: str, uri_col: str, payload_col: str,
 
     Of rows with equal payloads of at least ``least_bytes`` bytes the smallest
     id is the response; the others refer to it.  Shorter payloads never refer.
-    A null payload is an empty one; rows that share an id are all kept.
+    A null payload is an empty one; rows that share an id are all kept.  Rows
+    without an id are kept too, and refer to an equal payload that has one.
     """
     rows = pages.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{uri_col}`").cast("string").alias("uri"),
                         F.encode(F.coalesce(F.col(f"`{payload_col}`"), F.lit("")), "UTF-8").alias("payload")) \
@@ -43,14 +44,14 @@ def plan_records(pages: DataFrame, id_col: str, uri_col: str, payload_col: str,
     shared = (rows.filter(F.octet_length("payload") >= least_bytes).groupBy("digest")
               .agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").select("digest", "first"))
     return rows.join(shared, "digest", "left").select(
-        "id", "uri", "payload", "digest", F.when(F.col("first") != F.col("id"), F.col("first")).alias("refers_to"))
+        "id", "uri", "payload", "digest", F.when(~F.col("first").eqNullSafe(F.col("id")), F.col("first")).alias("refers_to"))
 
 
-def _member(record_id: str, uri: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
+def _member(record_id: str | None, uri: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
     """One gzip member: WARC headers, HTTP headers, and the payload unless it is found elsewhere."""
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:page:{record_id}>", "WARC-Date: 1970-01-01T00:00:00Z",
+            f"WARC-Record-ID: <urn:page:{record_id or ''}>", "WARC-Date: 1970-01-01T00:00:00Z",
             f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http; msgtype=response"]
     if uri is not None:
         head.append("WARC-Target-URI: " + uri.replace("\r", "%0D").replace("\n", "%0A"))
@@ -143,7 +144,7 @@ def parse_record(raw: bytes) -> dict:
         size, digest = len(payload), hashlib.sha256(payload).hexdigest()
 
     def name(field: str) -> str | None:
-        return fields[field].strip("<>").removeprefix("urn:page:") if field in fields else None
+        return fields[field].strip("<>").removeprefix("urn:page:") or None if field in fields else None
 
     return {"record_id": name("warc-record-id"), "record_type": kind, "target_uri": fields.get("warc-target-uri"),
             "refers_to": name("warc-refers-to"), "payload_digest": digest, "payload_bytes": size, "payload": payload}
@@ -178,6 +179,5 @@ def read_archives(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES)
 
 
 def archive_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for archives in the session's shared checkpoint folder, as a URI."""
-    root = checkpoint_root(spark)
-    return f"{root if '://' in root or root.startswith('file:') else 'file://' + root}/{name}-{uuid.uuid4().hex}"
+    """A new folder for archives in the session's shared checkpoint folder, as a URI of the storage Spark finds it on."""
+    return full_uri(spark, f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}")
