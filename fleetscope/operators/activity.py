@@ -8,6 +8,7 @@ only the top rows of its groups before the window runs.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -102,6 +103,13 @@ def thread_profile(threads: DataFrame, sids: Sequence[int] | None = None) -> Dat
     return t.select(*SNAPSHOT, "tid", "sid", "name", *THREAD_PROFILE_COLUMNS)
 
 
+def profile_all_databases(partitions: DataFrame, system: Sequence[str] = ()) -> DataFrame:
+    """:func:`partition_profile` of every database but ``system`` ones, from one scan, tagged by ``database``."""
+    p = partitions.filter(~F.col("dbsname").isin(list(system)) & _touched(partitions)).withColumn("database", F.col("dbsname"))
+    return partition_labels(partitions, rows=p, keep=[*PARTITION_COUNTERS, "database"]) \
+        .select(*SNAPSHOT, "partnum", "label", "content", *PARTITION_COUNTERS, "database")
+
+
 def partition_profile(partitions: DataFrame, database: str = "billing") -> DataFrame:
     """All thirteen counters of each touched partition of one database, with labels."""
     p = partitions.filter((F.col("dbsname") == database) & _touched(partitions))
@@ -176,8 +184,9 @@ def top_sampled_sessions(threads: DataFrame, state: str = "ready", min_seen: int
 
     Each snapshot is one sample.  A primary thread (flag 0x80000) is
     ``running`` when it waits on nothing and is not sleeping, ``ready`` when it
-    sleeps on the scheduler, ``io`` with an I/O wait time, or in the wait state
-    of the session-state counts.  ``state`` is a preset name or a regular
+    sleeps on the scheduler, or in the wait state of the session-state counts.
+    Where ``io`` is asked for, a thread whose I/O wait time has risen since the
+    sample before is in that state.  ``state`` is a preset name or a regular
     expression over these names.  Counts below ``min_seen`` are dropped; the
     rank is per instance by count, then sid.
     """
@@ -185,6 +194,10 @@ def top_sampled_sessions(threads: DataFrame, state: str = "ready", min_seen: int
     pattern = SAMPLED_STATES.get(state, state)
     st = thread_state()
     name = (F.when(st == "active", F.lit("running")).when(st == "sleeping", F.lit("ready")).otherwise(st))
+    if re.search(pattern, "io"):
+        before = F.lag("iowaittime").over(Window.partitionBy("instance_id", "sid", "tid").orderBy("snapshot_ts"))
+        threads = threads.withColumn("_waited", F.coalesce(F.col("iowaittime") > before, F.lit(False)))
+        name = F.when(F.col("_waited"), F.lit("io")).otherwise(name)
     p = threads.filter(has_bit("flags", PRIMARY_THREAD) & (F.col("sid") != 0)).select(
         "instance_id", "sid", "username", name.alias("sampled"))
     per = (p.filter(F.col("sampled").rlike(pattern)).groupBy("instance_id", "sid")

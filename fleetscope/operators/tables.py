@@ -6,9 +6,9 @@ lockid``); a table's fragments and indexes share its ``lockid``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.sources.tables import SNAPSHOT
@@ -67,9 +67,10 @@ def stale_tables(partitions: DataFrame, stat_change: float = 10.0, force: bool =
 
     The last run is taken at ``since`` (default: each instance's first
     snapshot).  Changes are the inserts, updates and deletes between
-    consecutive snapshots of each partition after it (a counter decrease is a
-    restart: the new value is the change), summed per table; the rows counted
-    are the table's rows at the run.  ``force`` marks every table due.
+    consecutive snapshots of each partition after it, summed per table.  After a
+    restart, which lowers the counters, and for a partition made after the run
+    the new value is the change.  The rows counted are the table's rows at the
+    run.  ``force`` marks every table due.
     """
     if not 1 <= stat_change <= 100:
         raise ValueError("stat_change must lie in 1..100")
@@ -81,7 +82,7 @@ def stale_tables(partitions: DataFrame, stat_change: float = 10.0, force: bool =
     p = p.join(first, "instance_id")
     w = Window.partitionBy("instance_id", "partnum").orderBy("snapshot_ts")
     prev = F.lag("_chg").over(w)
-    delta = F.when(prev.isNull(), F.lit(0)).when(F.col("_chg") < prev, F.col("_chg")).otherwise(F.col("_chg") - prev)
+    delta = F.when(F.col("snapshot_ts") == F.col("_run"), F.lit(0)).when(prev.isNull(), F.col("_chg")).when(F.col("_chg") < prev, F.col("_chg")).otherwise(F.col("_chg") - prev)
     p = p.withColumn("_delta", delta)
     per = p.groupBy("instance_id", "lockid").agg(
         F.sum("_delta").alias("changed_rows"),
@@ -152,7 +153,7 @@ def cache_sizing(partitions: DataFrame, instances: DataFrame, pct: float = 100.0
     databases are skipped.  Without those catalogs their columns are null.
     """
     t = latest_snapshot(partitions).filter(F.col("partnum") == F.col("lockid"))
-    n = t.groupBy("instance_id").agg(F.countDistinct("dbsname", "tabname").alias("tables"))
+    n = t.groupBy("instance_id").agg(F.countDistinct("partnum").alias("tables"))
     n = n.withColumn("n", F.floor(F.col("tables") * F.lit(pct) / 100).cast("long"))
     out = (instances.select("instance_id", "server").join(n, "instance_id", "left")
            .select("instance_id", "server", F.coalesce("tables", F.lit(0)).alias("tables"),
@@ -170,38 +171,3 @@ def cache_sizing(partitions: DataFrame, instances: DataFrame, pct: float = 100.0
         out = (out.join(counts, "instance_id", "left").withColumn(f"{label}_buckets", buckets)
                .withColumn(f"{label}_pool", F.col(f"{label}_buckets") * 4).drop(f"_{label}_n"))
     return out
-
-
-def across_databases(databases: Sequence[str], report: Callable[[str], DataFrame],
-                     include_system: bool = False, on_error: str = "continue") -> DataFrame:
-    """One per-database report over every chosen database, concatenated and tagged by database.
-
-    The per-database plans are lazy; their union runs as one job.  With
-    ``on_error='continue'`` a database whose plan cannot be built is skipped
-    and named in the ``errors`` attribute of the result.
-    """
-    parts, errors = [], []
-    for db in databases:
-        if not include_system and db in SYSTEM_DATABASES:
-            continue
-        try:
-            parts.append(report(db).withColumn("database", F.lit(db)))
-        except Exception as e:  # record and continue, or stop, as asked
-            if on_error != "continue":
-                raise
-            errors.append((db, str(e)))
-    if not parts:
-        raise ValueError("no database to report on")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    out.errors = errors
-    return out
-
-
-def database_names(partitions: DataFrame, spark: SparkSession | None = None, limit: int = 100_000) -> list[str]:
-    """Distinct database names (a small list; refused beyond ``limit``)."""
-    rows = partitions.select("dbsname").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} databases")
-    return sorted(r[0] for r in rows)

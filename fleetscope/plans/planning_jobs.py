@@ -68,9 +68,7 @@ def cache_sizing(spark: SparkSession, root: str) -> DataFrame:
 
 def across_databases(spark: SparkSession, root: str) -> DataFrame:
     """The partition profile of every non-system database, tagged by database."""
-    parts = _t(spark, root, "partition_snapshots")
-    return tables.across_databases(tables.database_names(parts),
-                                   lambda db: activity.partition_profile(parts, db))
+    return activity.profile_all_databases(_t(spark, root, "partition_snapshots"), tables.SYSTEM_DATABASES)
 
 
 def session_detail(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Temporary space, settings, table selection, change tracking, cache sizing and per-database runs."""
 
+import datetime as dt
+
 import pytest
 
 from compare import assert_same, rows
@@ -63,6 +65,35 @@ def test_stale_force_lists_every_table(spark, sample):
     assert tables.stale_tables(parts, stat_change=100).count() <= tables.stale_tables(parts, stat_change=1).count()
 
 
+COUNTERS = "instance_id long, snapshot_ts timestamp_ntz, partnum long, lockid long, dbsname string, tabname string, " \
+           "nrows long, isreads long, iswrites long, isrewrites long, isdeletes long"
+
+
+def test_table_made_after_the_statistics_run_is_stale(spark):
+    # Made-up counters: table 1 stays as it is, table 2 appears on the second day with 40 inserted rows.
+    day = [dt.datetime(2026, 3, d) for d in (1, 2, 3)]
+    parts = spark.createDataFrame(
+        [(1, day[0], 1, 1, "shop", "old", 9, 0, 9, 0, 0), (1, day[1], 1, 1, "shop", "old", 9, 0, 9, 0, 0),
+         (1, day[1], 2, 2, "shop", "new", 40, 0, 40, 0, 0), (1, day[2], 2, 2, "shop", "new", 41, 0, 41, 0, 0)], COUNTERS)
+    assert [(r.tabname, r.changed_rows, r.rows_counted) for r in tables.stale_tables(parts).collect()] == [("new", 41, 0)]
+
+
+def test_cache_sizing_counts_tables_of_equal_name(spark):
+    # Made-up catalog: two owners have a table of the same name.
+    parts = spark.createDataFrame([(1, dt.datetime(2026, 3, 1), i, i, "shop", "orders", 0, 0, 0, 0, 0) for i in (1, 2)], COUNTERS)
+    inst = spark.createDataFrame([(1, "a")], "instance_id long, server string")
+    assert tables.cache_sizing(parts, inst).first().tables == 2
+
+
+def test_sampled_sessions_that_wait_for_io(spark):
+    # Made-up samples: session 5 waits for I/O in two of three intervals, session 6 never.
+    rows_ = [(1, dt.datetime(2026, 3, 1, h), sid, sid, "u", 0x80001, 0, 0, 0, io) for sid, times in
+             ((5, (1.0, 2.0, 2.0, 3.5)), (6, (4.0, 4.0, 4.0, 4.0))) for h, io in enumerate(times)]
+    threads = spark.createDataFrame(rows_, "instance_id long, snapshot_ts timestamp_ntz, tid long, sid long, username string, "
+                                           "flags long, sched_flags long, state long, wtcondp long, iowaittime double")
+    assert [(r.sid, r.seen) for r in activity.top_sampled_sessions(threads, "io").collect()] == [(5, 2)]
+
+
 def test_next_prime(spark):
     from pyspark.sql import functions as F
     df = spark.createDataFrame([(0,), (30,), (31,), (100,), (20388,), (50000,)], "x long")
