@@ -19,6 +19,7 @@ from fleetscope.session import checkpoint_root
 WIDTH = 10
 # Windows are sent to every task in parts of at most so many bytes; each part is one pass over the documents.
 PART_BYTES = 64 << 20
+BROADCAST_TOKENS = 1_000_000     # 8 bytes each
 
 _SEPARATORS = "".join(chr(c) for c in range(128) if chr(c) not in string.ascii_letters + string.digits)
 
@@ -53,7 +54,10 @@ def benchmark_windows(docs: DataFrame, benchmark: DataFrame, text_col: str, item
     pieces = items.select("item", "words", F.explode(starts).alias("start")) \
         .select("item", F.slice("words", F.col("start") + 1, width).alias("words"))
     pieces = pieces.select("item", "words", _lowered(F.col("words")).alias("window")).distinct().checkpoint()
-    vocabulary = pieces.select(F.explode("words").alias("word")).select(_token(F.col("word")).alias("token")).distinct()
+    vocabulary = pieces.select(F.explode("words").alias("word")).select(_token(F.col("word")).alias("token")).distinct() \
+        .checkpoint()
+    if vocabulary.count() <= BROADCAST_TOKENS:       # else all words of the documents are shuffled
+        vocabulary = F.broadcast(vocabulary)
     seen = (docs.select(F.explode(words_of(F.col(f"`{text_col}`"))).alias("word"))
             .select(_token(F.col("word")).alias("token"))
             .join(vocabulary, "token").groupBy("token").agg(F.count("*").alias("n")))
