@@ -2,27 +2,20 @@
 
 The statistics modes of a database's optimizer, done as table jobs: LOW is
 counts, nulls, distinct counts and extremes; HIGH an exact equal-depth
-histogram; MEDIUM the same histogram on a sample sized by the
-Dvoretzky-Kiefer-Wolfowitz bound.
+histogram; MEDIUM the same histogram on a sample
+(:mod:`fleetscope.operators.histograms`).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fleetscope.functions import sequence as seq
+from fleetscope.operators import histograms
 
 DEFAULT_COLUMNS = ("username", "hostname", "progname", "memtotal", "dbname", "isolation")
-# Value-count tables up to this many distinct values are binned in one task;
-# larger ones by the join-based greedy chain.
-FOLD_LIMIT = 2_000_000
 
 
 def column_statistics(df: DataFrame, columns: Sequence[str] = DEFAULT_COLUMNS) -> DataFrame:
@@ -40,96 +33,25 @@ def column_statistics(df: DataFrame, columns: Sequence[str] = DEFAULT_COLUMNS) -
     return one.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
 
 
-def _bins_in_one_task(pdf: pd.DataFrame, target: int) -> pd.DataFrame:
-    """Greedy equal-depth bins: each closes at the first value where its count reaches ``target``.
-
-    Counts are positive, so the running total is increasing and each closing
-    point is one binary search over it: one step per bin, not per value.
-    """
-    pdf = pdf.sort_values("v")
-    v = pdf["v"].to_numpy()
-    cum = np.cumsum(pdf["c"].to_numpy().astype(np.int64))
-    bins, start, base, no = [], 0, 0, 1
-    while start < len(v):
-        end = min(int(np.searchsorted(cum, base + target, side="left")), len(v) - 1)
-        bins.append((no, int(v[start]), int(v[end]), int(cum[end] - base), end - start + 1))
-        base, start, no = int(cum[end]), end + 1, no + 1
-    return pd.DataFrame(bins, columns=["bin_no", "lo", "hi", "n", "distinct"])
-
-
-def _bins_by_chain(counts: DataFrame, target: int, block: int = 1 << 16) -> DataFrame:
-    """Equal-depth bins over a large value-count table, without a single-task walk.
-
-    Cumulative counts come from a range-partitioned prefix sum; the bin
-    closing points are the greedy chain from a virtual start at count 0 with
-    step ``target`` (:func:`fleetscope.functions.sequence.greedy_chain`).
-    """
-    g = F.lit(0).alias("_g")
-    ranked = counts.repartitionByRange("v").withColumn("_blk", F.spark_partition_id()).withColumn("_g", g)
-    ranked = seq.running(ranked, ["_g"], "_blk", ["v"], "c", "cum")
-    ranked = seq.running(ranked.withColumn("_one", F.lit(1)), ["_g"], "_blk", ["v"], "_one", "pos")
-    start = counts.sparkSession.createDataFrame([(0, 0, 0)], "_g int, pos long, cum long")
-    chain_in = ranked.select("_g", F.col("pos").cast("long"), F.col("cum").cast("long")).unionByName(start)
-    closes = seq.greedy_chain(chain_in, ["_g"], "pos", "cum", target, max(target, 1) * block)
-    marked = (ranked.join(closes.withColumn("_close", F.lit(1)), ["_g", "pos"], "left")
-              .withColumn("_close", F.coalesce("_close", F.lit(0))))
-    marked = seq.running(marked, ["_g"], "_blk", ["v"], "_close", "_closed_before", inclusive=False)
-    marked = marked.withColumn("bin_no", (F.coalesce("_closed_before", F.lit(0)) + 1).cast("int"))
-    return marked.groupBy("bin_no").agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
-                                        F.sum("c").alias("n"), F.count(F.lit(1)).alias("distinct"))
-
-
-def equal_depth_bins(values: DataFrame, target: int, fold_limit: int = FOLD_LIMIT) -> DataFrame:
-    """Bins of ascending distinct values, each closed once it holds at least ``target`` rows."""
-    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    distinct = counts.count()
-    schema = T.StructType([T.StructField("bin_no", T.IntegerType()), T.StructField("lo", T.LongType()),
-                           T.StructField("hi", T.LongType()), T.StructField("n", T.LongType()),
-                           T.StructField("distinct", T.LongType())])
-    if distinct <= fold_limit:
-        return (counts.withColumn("_g", F.lit(0)).groupBy("_g")
-                .applyInPandas(lambda pdf: _bins_in_one_task(pdf, target), schema))
-    return _bins_by_chain(counts, target).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
 def exact_histogram(df: DataFrame, column: str = "memtotal", resolution: float = 0.5,
-                    fold_limit: int = FOLD_LIMIT) -> DataFrame:
-    """Equal-depth histogram with bins of ``resolution`` percent of the non-null rows."""
-    values = df.select(F.col(column).cast("long").alias("v")).filter(F.col("v").isNotNull())
-    n = values.count()
-    target = max(1, math.ceil(n * resolution / 100))
-    return equal_depth_bins(values, target, fold_limit)
-
-
-def dkw_sample_size(resolution: float, confidence: float) -> int:
-    """Sample size at which the empirical CDF is within ``resolution``% everywhere with ``confidence``."""
-    eps = resolution / 100
-    return math.ceil(math.log(2 / (1 - confidence)) / (2 * eps * eps))
+                    cells: int = histograms.GRID_CELLS) -> DataFrame:
+    """Equal-depth histogram of a column of any type, with bins of ``resolution`` percent of the non-null rows."""
+    values, slots, _ = histograms.column_values({"": df.select(column)})
+    bins = histograms.equal_depth_bins(values, slots, resolution, cells).filter("bin_no > 0")
+    return bins.select("bin_no", F.col("lo")[slots[0]].alias("lo"), F.col("hi")[slots[0]].alias("hi"), "n", "distinct")
 
 
 def sampled_histogram(df: DataFrame, column: str = "memtotal", resolution: float = 2.5,
                       confidence: float = 0.95, sample_size: int | None = None, seed: int | None = None) -> DataFrame:
-    """Equal-depth histogram of a Bernoulli sample; bin sizes scaled to the full column.
+    """Equal-depth histogram of a random sample of a column of any type; bin sizes scaled to the full column.
 
-    The sample is sized by the DKW bound (or ``sample_size`` when given), with
-    a margin so the drawn sample rarely falls short; when the column is no
-    larger than that, the histogram is exact.
+    The sample is sized so that ranks are within ``resolution`` percent with
+    ``confidence``, unless ``sample_size`` is given; a column no larger than
+    that is taken whole.
     """
-    if not 0.80 <= confidence <= 0.99:
-        raise ValueError("confidence must lie in 0.80..0.99")
-    values = df.select(F.col(column).cast("long").alias("v")).filter(F.col("v").isNotNull())
-    total = values.count()
-    need = sample_size or dkw_sample_size(resolution, confidence)
-    if total <= need:
-        sample, drawn = values, total
-    else:
-        frac = min(1.0, (need + 4 * math.sqrt(need)) / total)
-        sample = values.sample(fraction=frac, seed=seed).cache()
-        drawn = sample.count()
-    target = max(1, math.ceil(drawn * resolution / 100))
-    bins = equal_depth_bins(sample, target)
-    scale = total / drawn if drawn else 0
-    return bins.select("bin_no", "lo", "hi", F.round(F.col("n") * F.lit(scale)).cast("long").alias("n"))
+    values, slots, _ = histograms.column_values({"": df.select(column)})
+    bins = histograms.sampled_bins(values, slots, resolution, confidence, sample_size, seed).filter("bin_no > 0")
+    return bins.select("bin_no", F.col("lo")[slots[0]].alias("lo"), F.col("hi")[slots[0]].alias("hi"), "n")
 
 
 EXACT_HISTOGRAM_SQL = """

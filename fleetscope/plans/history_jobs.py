@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import clock_text
-from fleetscope.operators import checkpoints, statistics
+from fleetscope.operators import checkpoints, histograms, statistics
 from fleetscope.operators.findings import fleet_findings as run_checks
 from fleetscope.session import list_dirs, new_work_dir
 from fleetscope.sources import snapshots, unload
 from fleetscope.sources.tables import read_table
 
+DATABASE = ["region", "nation", "customer", "supplier", "part", "orders", "lineitem"]
+
 
 def checkpoint_history_merge(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Upsert the checkpoint collections into the merged table at ``dest`` and return it.
@@ -52,6 +54,11 @@ def sampled_histogram(spark: SparkSession, root: str) -> DataFrame:
     return statistics.sampled_histogram(read_table(spark, root, "session_snapshots"))
 
 
+def database_statistics(spark: SparkSession, root: str, resolution: float = 0.5) -> DataFrame:
+    """Nulls and distribution of every column of the order database, whatever its type."""
+    return histograms.database_statistics({name: read_table(spark, root, name) for name in DATABASE}, resolution)
+
+
 def snapshot_load_report(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Write the six snapshot tables without copies and return the load report as written."""
     from concurrent.futures import ThreadPoolExecutor

@@ -63,14 +63,6 @@ def test_audit_rerun_adds_nothing(spark, sample, tmp_path):
     assert audit.read_loaded(spark, str(tmp_path)).count() == n
 
 
-def test_histogram_by_chain_equals_single_task(spark, sample):
-    root, _ = sample
-    df = spark.read.parquet(f"{root}/session_snapshots.parquet")
-    one = statistics.exact_histogram(df, resolution=2.0)
-    chain = statistics.exact_histogram(df, resolution=2.0, fold_limit=0)
-    assert rows(one.collect()) == rows(chain.collect())
-
-
 def test_sampled_histogram_within_dkw_bound(spark, sample):
     root, con = sample
     values = sorted(r[0] for r in con.execute(
