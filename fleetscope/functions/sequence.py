@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetscope.session import checkpoint_root
+
 _PRE = Window.unboundedPreceding
 
 
@@ -52,6 +54,7 @@ def sequence_pass(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequen
     linear instead of recomputing their inputs.
     """
     keys, order = list(keys), list(order)
+    checkpoint_root(df.sparkSession)
     base = df.checkpoint() if materialize else df
     wb = Window.partitionBy(*keys, bucket).orderBy(*order)
     full = wb.rowsBetween(*_FULL)
@@ -156,7 +159,6 @@ def greedy_chain(rows: DataFrame, group: Sequence[str], pos: str, key: str, step
     number of rounds grows with the logarithm of the group size.  Lineage is
     cut with reliable checkpoints.  Returns ``(group..., pos)``.
     """
-    from fleetscope.session import checkpoint_root
     checkpoint_root(rows.sparkSession)
     group = list(group)
     base = rows.select(*group, F.col(pos).alias("_pos"), F.col(key).alias("_key")).checkpoint()

@@ -274,6 +274,41 @@ def table_users(threads: DataFrame, locks: DataFrame, partitions: DataFrame, dbs
     return rows
 
 
+def table_access_blockers(locks: DataFrame, threads: DataFrame, partitions: DataFrame, sessions: DataFrame,
+                          statements: DataFrame) -> DataFrame:
+    """Sessions that stand in the way of exclusive access to a table, one row per snapshot, table and session.
+
+    A session blocks a table if it holds a lock on any of the table's
+    partitions, or if its current statement names the table in the session's
+    database (``in_use``).  Tables of one name but different owners cannot be
+    told apart in a statement and all count.  ``statements`` holds each
+    session's current statement as ``sql_text``.
+    """
+    table = [*SNAPSHOT, "lockid"]
+    parts = partitions.select(*table, "partnum", "dbsname", "owner", "tabname")
+    mains = parts.filter(F.col("partnum") == F.col("lockid")).drop("partnum")
+    exclusive = F.col("type").isin([code for code, name in LOCK_TYPES.items() if "X" in name])
+    held = (locks.select(*SNAPSHOT, "partnum", F.col("owner").alias("address"), "type", "grtime")
+            .join(parts.select(*table, "partnum"), SNAPSHOT + ["partnum"])
+            .join(threads.select(*SNAPSHOT, "address", "sid"), SNAPSHOT + ["address"]).filter("sid <> 0")
+            .groupBy(*table, "sid").agg(F.count("*").alias("locks"), F.count_if(exclusive).alias("exclusive_locks"),
+                                        F.min("grtime").alias("locked_since")))
+    without_texts = F.regexp_replace(F.lower("sql_text"), "'[^']*'", " ")
+    names = F.array_distinct(F.regexp_extract_all(without_texts, F.lit(r"[\p{L}_][\p{L}0-9_]*"), F.lit(0)))
+    used = (statements.select(*SNAPSHOT, "sid", F.explode(names).alias("name"))
+            .join(sessions.select(*SNAPSHOT, "sid", "dbname"), SNAPSHOT + ["sid"])
+            .join(mains.select(*table, F.col("dbsname").alias("dbname"), F.lower("tabname").alias("name")),
+                  SNAPSHOT + ["dbname", "name"])
+            .select(*table, "sid", F.lit(True).alias("in_use")))
+    return (held.join(used, [*table, "sid"], "full").join(mains, table)
+            .join(sessions.select(*SNAPSHOT, "sid", "username", "hostname", "progname"), SNAPSHOT + ["sid"], "left")
+            .join(statements.select(*SNAPSHOT, "sid", F.col("sql_text").alias("current_sql")), SNAPSHOT + ["sid"], "left")
+            .select(*SNAPSHOT, "dbsname", "owner", "tabname", "sid", "username", "hostname", "progname",
+                    F.coalesce("in_use", F.lit(False)).alias("in_use"), F.coalesce("locks", F.lit(0)).alias("locks"),
+                    F.coalesce("exclusive_locks", F.lit(0)).alias("exclusive_locks"),
+                    from_epoch("locked_since").alias("locked_since"), "current_sql"))
+
+
 _LOCK_TYPE_SQL = """CASE type WHEN 1 THEN 'S' WHEN 2 THEN 'X' WHEN 3 THEN 'IX' WHEN 4 THEN 'IS' WHEN 5 THEN 'SIX'
  WHEN 6 THEN 'U' WHEN 7 THEN 'IU' WHEN 8 THEN 'B' ELSE '?' END"""
 

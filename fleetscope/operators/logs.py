@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions import sequence as seq
-from fleetscope.functions.columns import epoch_seconds, has_bit
+from fleetscope.functions.columns import epoch_seconds, has_bit, round_half_up_ratio
+from fleetscope.session import checkpoint_root
 from fleetscope.sources.tables import SNAPSHOT, dedup
 
 LONG_TX_FLAG = 0x800
@@ -129,6 +130,42 @@ def alarm_log_state(events: DataFrame, server_states: DataFrame, threads: DataFr
         .alias("blamed_sids"))
 
 
+def log_write_volume(server_states: DataFrame) -> DataFrame:
+    """Log written per instance and day of filling, and how fast the ring of logs turned.
+
+    Every filled log counts once, as the latest capture with it has it.
+    ``unseen`` counts logs that were overwritten before any capture saw them;
+    ``ring_s`` is the day's shortest time in which as many logs were filled as
+    the ring has.
+    """
+    checkpoint_root(server_states.sparkSession)
+    entry = F.struct("snapshot_ts", F.col("log.filltime").alias("filltime"), F.size("logs").alias("ring"),
+                     (F.col("log.used") * F.col("log.pagesize")).alias("written"))
+    filled = (server_states.select(*SNAPSHOT, "logs", F.explode("logs").alias("log"))
+              .filter("log.uniqid > 0 AND log.filltime > 0")
+              .groupBy("instance_id", F.col("log.uniqid").alias("uniqid")).agg(F.max(entry).alias("e"))
+              .select("instance_id", "uniqid", "e.*").withColumn("block", F.floor(F.col("uniqid") / 65536)).checkpoint())
+    earlier = filled.select("instance_id", F.col("uniqid").alias("turned"), F.col("filltime").alias("turned_at"))
+    logs = (seq.previous(filled, ["instance_id"], "block", ["uniqid"], ["uniqid"], materialize=False)
+            .withColumn("turned", F.col("uniqid") - F.col("ring")).join(earlier, ["instance_id", "turned"], "left"))
+    day = F.date_from_unix_date(F.floor(F.col("filltime") / 86400).cast("int"))
+    return logs.groupBy("instance_id", day.alias("day")).agg(
+        F.count("*").alias("filled"), F.sum(F.coalesce(F.col("uniqid") - F.col("prev_uniqid") - 1, F.lit(0))).alias("unseen"),
+        round_half_up_ratio(F.sum("written"), F.lit(1048576), 2).alias("written_mib"),
+        F.min(F.col("filltime") - F.col("turned_at")).alias("ring_s"))
+
+
+LOG_WRITE_VOLUME_SQL = """
+WITH e AS (SELECT instance_id, snapshot_ts, len(logs) AS k, unnest(logs) AS l FROM server_states),
+f AS (SELECT DISTINCT ON (instance_id, l.uniqid) instance_id, l.uniqid AS u, l.filltime AS t, l.used * l.pagesize AS bytes, k
+      FROM e WHERE l.uniqid > 0 AND l.filltime > 0 ORDER BY instance_id, l.uniqid, snapshot_ts DESC),
+g AS (SELECT *, u - lag(u) OVER (PARTITION BY instance_id ORDER BY u) - 1 AS gap FROM f)
+SELECT g.instance_id, CAST(make_timestamp(g.t * 1000000) AS DATE), count(*), sum(coalesce(gap, 0)),
+       round(sum(g.bytes)::DECIMAL(30, 4) / 1048576, 2), min(g.t - p.t)
+FROM g LEFT JOIN f p ON p.instance_id = g.instance_id AND p.u = g.u - g.k
+GROUP BY ALL
+"""
+
 ALARM_LOG_STATE_SQL = """
 WITH e AS (SELECT DISTINCT ON (event_id) * FROM alarm_feed WHERE class_id IN (20, 23)),
 s AS (SELECT DISTINCT ON (instance_id, snapshot_ts) * FROM server_states),

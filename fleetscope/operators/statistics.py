@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.operators import histograms
@@ -86,7 +86,8 @@ UNION ALL SELECT 'isolation', count(*), count(*) - count(isolation), count(DISTI
 """
 
 
-def plan_statistics(columns: DataFrame, indexes: DataFrame, quick_low: bool = False) -> DataFrame:
+def plan_statistics(columns: DataFrame, indexes: DataFrame, quick_low: bool = False,
+                    table: Sequence[str] = ("tabid",)) -> DataFrame:
     """Distribution modes per table: HIGH, MEDIUM and LOW column lists.
 
     ``columns``: ``(tabid, colno, colname)``; ``indexes``: ``(tabid, idxname,
@@ -94,32 +95,58 @@ def plan_statistics(columns: DataFrame, indexes: DataFrame, quick_low: bool = Fa
     the list.  HIGH takes columns that lead an index, MEDIUM the other
     columns, LOW all indexed columns (the whole table when it has no index).
     With ``quick_low``, LOW takes the unindexed columns instead, or the first
-    indexed column when every column is indexed.
+    indexed column when every column is indexed.  ``table`` names the columns
+    that tell tables apart, if their ids are unique only within an instance or
+    database.
     """
-    parts = indexes.select("tabid", "idxname", F.posexplode("parts").alias("pos", "part")) \
+    parts = indexes.select(*table, "idxname", F.posexplode("parts").alias("pos", "part")) \
         .filter(F.col("part") != 0) \
-        .select("tabid", "idxname", "pos", F.abs("part").alias("colno"))
-    stop = indexes.select("tabid", "idxname", F.array_position("parts", F.lit(0)).alias("_end"))
-    parts = parts.join(stop, ["tabid", "idxname"]).filter((F.col("_end") == 0) | (F.col("pos") < F.col("_end") - 1))
-    leading = parts.filter(F.col("pos") == 0).select("tabid", "colno").distinct()
-    indexed = parts.select("tabid", "colno").distinct()
-    cols = columns.select("tabid", "colno", "colname")
-    high = cols.join(leading, ["tabid", "colno"], "left_semi")
-    medium = cols.join(leading, ["tabid", "colno"], "left_anti")
-    in_idx = cols.join(indexed, ["tabid", "colno"], "left_semi")
-    has_index = indexed.select("tabid").distinct()
+        .select(*table, "idxname", "pos", F.abs("part").alias("colno"))
+    stop = indexes.select(*table, "idxname", F.array_position("parts", F.lit(0)).alias("_end"))
+    parts = parts.join(stop, [*table, "idxname"]).filter((F.col("_end") == 0) | (F.col("pos") < F.col("_end") - 1))
+    leading = parts.filter(F.col("pos") == 0).select(*table, "colno").distinct()
+    indexed = parts.select(*table, "colno").distinct()
+    cols = columns.select(*table, "colno", "colname")
+    high = cols.join(leading, [*table, "colno"], "left_semi")
+    medium = cols.join(leading, [*table, "colno"], "left_anti")
+    in_idx = cols.join(indexed, [*table, "colno"], "left_semi")
+    has_index = indexed.select(*table).distinct()
     if quick_low:
-        un = cols.join(indexed, ["tabid", "colno"], "left_anti")
-        first = in_idx.groupBy("tabid").agg(F.min_by("colname", "colno").alias("colname"))
-        low = un.select("tabid", "colname").unionByName(
-            first.join(un.select("tabid").distinct(), "tabid", "left_anti"))
+        un = cols.join(indexed, [*table, "colno"], "left_anti")
+        first = in_idx.groupBy(*table).agg(F.min_by("colname", "colno").alias("colname"))
+        low = un.select(*table, "colname").unionByName(
+            first.join(un.select(*table).distinct(), [*table], "left_anti"))
     else:
-        low = in_idx.select("tabid", "colname").unionByName(
-            cols.join(has_index, "tabid", "left_anti").select("tabid", F.lit("*").alias("colname")).distinct())
+        low = in_idx.select(*table, "colname").unionByName(
+            cols.join(has_index, [*table], "left_anti").select(*table, F.lit("*").alias("colname")).distinct())
 
     def listed(df, mode):
-        return df.groupBy("tabid").agg(F.sort_array(F.collect_set("colname")).alias("columns")) \
+        return df.groupBy(*table).agg(F.sort_array(F.collect_set("colname")).alias("columns")) \
             .withColumn("mode", F.lit(mode))
-    return listed(high.select("tabid", "colname"), "HIGH").unionByName(
-        listed(medium.select("tabid", "colname"), "MEDIUM")).unionByName(listed(low, "LOW")) \
-        .select("tabid", "mode", "columns")
+    return listed(high.select(*table, "colname"), "HIGH").unionByName(
+        listed(medium.select(*table, "colname"), "MEDIUM")).unionByName(listed(low, "LOW")) \
+        .select(*table, "mode", "columns")
+
+
+MODE_ORDER = ["LOW", "MEDIUM", "HIGH"]
+
+
+def maintenance_run(due: DataFrame, columns: DataFrame, indexes: DataFrame) -> DataFrame:
+    """The steps of a statistics run over every table that is due, in running order within each instance.
+
+    ``due`` holds ``instance_id, partnum, dbsname, tabname, rows_counted,
+    changed_rows, change_pct``; ``columns`` and ``indexes`` are catalogs as in
+    :func:`plan_statistics` with tables told apart by ``instance_id, partnum``.
+    Tables that changed most relative to their size come first, those never
+    counted before all others.  Each table gets its cheap LOW step first and
+    the exact HIGH distributions last.
+    """
+    table = ["instance_id", "partnum"]
+    wanted = due.select(*table)
+    steps = plan_statistics(columns.join(wanted, table, "left_semi"), indexes.join(wanted, table, "left_semi"), table=table)
+    mode = F.array_position(F.array(*map(F.lit, MODE_ORDER)), F.col("mode"))
+    # A window over the steps of an instance's tables, not over their rows.
+    order = Window.partitionBy("instance_id").orderBy(F.col("change_pct").desc_nulls_first(), F.col("changed_rows").desc(),
+                                                      "partnum", mode)
+    return due.join(steps, table).withColumn("step", F.row_number().over(order)).select(
+        "instance_id", "step", "dbsname", "tabname", "partnum", "mode", "columns", "rows_counted", "changed_rows", "change_pct")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators import availability as av
-from fleetscope.operators import alarms, logrules
+from fleetscope.operators import alarms, incidents, logrules
 from fleetscope.session import new_work_dir
 from fleetscope.sources import message_log as ml
 from fleetscope.sources.tables import read_table
@@ -57,6 +57,15 @@ def outage_report(spark: SparkSession, root: str) -> DataFrame:
     return av.outage_report(av.state_intervals(stamped_lines(spark, root)), events)
 
 
+def incident_report(spark: SparkSession, root: str, gap_s: int = 600) -> DataFrame:
+    """Severe alarms, severe log messages and outages grouped into incidents, for on-call review."""
+    lines, events = stamped_lines(spark, root), alarms.unique_events(read_table(spark, root, "alarm_feed"))
+    severe = log_alarm_classification(spark, root).filter(F.col("severity") >= incidents.SEVERE)
+    return incidents.incident_report(
+        events, severe.join(lines.select(*ml.LINE_KEY, "event_ts"), ml.LINE_KEY),
+        av.outage_report(av.state_intervals(lines), events), gap_s)
+
+
 def interval_clip(spark: SparkSession, root: str) -> DataFrame:
     return av.clip_intervals(uptime_intervals(spark, root))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.operators import activity, checks, tables, tempspace
+from fleetscope.operators import activity, checks, statistics, tables, tempspace
 from fleetscope.sources import server_state
 from fleetscope.sources.tables import dedup, read_table
 
@@ -62,6 +62,17 @@ def stale_tables(spark: SparkSession, root: str) -> DataFrame:
     return tables.stale_tables(_t(spark, root, "partition_snapshots"))
 
 
+def statistics_maintenance(partitions: DataFrame, columns: DataFrame, indexes: DataFrame,
+                           stat_change: float = 10.0, **selection) -> DataFrame:
+    """Plan the statistics run of the fleet: selected tables that changed enough, with modes and running order.
+
+    ``selection`` holds the lists of :func:`fleetscope.operators.tables.table_selection`.
+    """
+    chosen = tables.table_selection(partitions, **selection).select("instance_id", "partnum")
+    due = tables.stale_tables(partitions, stat_change).withColumnRenamed("lockid", "partnum")
+    return statistics.maintenance_run(due.join(chosen, ["instance_id", "partnum"], "left_semi"), columns, indexes)
+
+
 def cache_sizing(spark: SparkSession, root: str) -> DataFrame:
     return tables.cache_sizing(_t(spark, root, "partition_snapshots"), _t(spark, root, "fleet_instances"))
 

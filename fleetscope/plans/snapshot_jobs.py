@@ -154,6 +154,20 @@ def statement_costs(spark: SparkSession, root: str) -> DataFrame:
     return statements.statement_costs(_t(spark, root, "sql_trace"))
 
 
+def sampled_statement_load(spark: SparkSession, root: str) -> DataFrame:
+    return statements.sampled_statement_load(_t(spark, root, "thread_snapshots"), _t(spark, root, "session_states"))
+
+
+def table_access_blockers(spark: SparkSession, root: str) -> DataFrame:
+    return locks.table_access_blockers(*(_t(spark, root, t) for t in (
+        "lock_snapshots", "thread_snapshots", "partition_snapshots", "session_snapshots")),
+        server_state.current_statements(_t(spark, root, "session_states")))
+
+
+def log_write_volume(spark: SparkSession, root: str) -> DataFrame:
+    return logs.log_write_volume(_t(spark, root, "server_states"))
+
+
 def log_switch_check(spark: SparkSession, root: str) -> DataFrame:
     return logs.check_log_switch(server_state.logical_logs(_t(spark, root, "server_states")))
 

@@ -48,6 +48,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def list_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Names of the files directly in ``path``, with their full paths."""
+    fs, hpath = _fs(spark, path)
+    return {st.getPath().getName(): st.getPath().toString() for st in fs.listStatus(hpath) if st.isFile()}
+
+
 def list_dirs(spark: SparkSession, path: str, complete_only: bool = True) -> list[str]:
     """Names of the sub-folders of ``path`` (those holding a ``_SUCCESS`` marker by default)."""
     fs, hpath = _fs(spark, path)

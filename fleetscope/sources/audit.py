@@ -8,11 +8,14 @@ stray and cut-off lines are not records.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.functions import sequence as seq
 from fleetscope.functions.columns import clock_time
-from fleetscope.session import new_work_dir
+from fleetscope.session import is_dir, list_dirs, list_files, new_work_dir
 
 NO_TABLE = 4294967295
 RECORD_TAG = "ONLN"
@@ -83,8 +86,13 @@ def pending_files(lines: DataFrame, progress: DataFrame | None, max_files: int |
     return cand
 
 
+def _progress(spark: SparkSession, dest: str) -> DataFrame | None:
+    path = f"{dest}/_progress"
+    return spark.read.parquet(path).select("server", "last_no") if is_dir(spark, path) else None
+
+
 def incremental_load(spark: SparkSession, lines: DataFrame, dest: str, max_files: int | None = None) -> int:
-    """Load the pending audit files into ``dest`` and record the highest file loaded per server.
+    """Load the pending audit files of a table of lines into ``dest`` and record the highest file loaded per server.
 
     The table is partitioned by ``server`` and ``file_no`` and written with
     dynamic partition overwrite, so a rerun after a failure rewrites the same
@@ -92,14 +100,36 @@ def incremental_load(spark: SparkSession, lines: DataFrame, dest: str, max_files
     and is replaced only after the data is written.  Returns the number of
     files loaded.
     """
-    progress_path = f"{dest}/_progress"
-    try:
-        progress = spark.read.parquet(progress_path).select("server", "last_no")
-    except Exception:  # first run: no progress table yet
-        progress = None
+    progress = _progress(spark, dest)
     todo = pending_files(lines, progress, max_files)
     keyed = lines.withColumn("file_no", file_number()).join(todo, ["server", "file_no"], "left_semi")
-    recs = (normalize(keyed.drop("file_no").withColumnRenamed("server", "file_server"), keep=["file_server"])
+    return _store(spark, keyed.drop("file_no"), todo, progress, dest)
+
+
+def load_new_files(spark: SparkSession, folder: str, dest: str, max_files: int | None = None) -> int:
+    """Load the audit files in ``folder`` that are new since the last load; works as :func:`incremental_load`.
+
+    Which files are new follows from their names (``<server>.<N>``), so a run
+    opens no file but those it loads.  Files with other names are left alone.
+    """
+    paths = {name: path for name, path in list_files(spark, folder).items() if re.fullmatch(r".+\.[0-9]+", name)}
+    listed = spark.createDataFrame([(name.rpartition(".")[0], name) for name in paths], "server string, file_name string")
+    progress = _progress(spark, dest)
+    todo = pending_files(listed, progress, max_files)
+    chosen = listed.withColumn("file_no", file_number()).join(todo, ["server", "file_no"], "left_semi").collect()
+    if not chosen:
+        return 0
+    text = spark.read.text([paths[r.file_name] for r in chosen]).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("record"))
+    numbered = seq.running(text, ["file_name"], "block", ["block", "place"], F.lit(1), "line_no")
+    lines = numbered.select(F.regexp_extract("file_name", r"^(.+)\.[0-9]+$", 1).alias("server"), "file_name", "line_no", "record")
+    return _store(spark, lines, todo, progress, dest)
+
+
+def _store(spark: SparkSession, lines: DataFrame, todo: DataFrame, progress: DataFrame | None, dest: str) -> int:
+    """Write the records of ``lines``, which are those of the files ``todo``, then the new progress."""
+    recs = (normalize(lines.withColumnRenamed("server", "file_server"), keep=["file_server"])
             .drop("server").withColumnRenamed("file_server", "server"))
     files = todo.count()
     if files == 0:
@@ -112,7 +142,7 @@ def incremental_load(spark: SparkSession, lines: DataFrame, dest: str, max_files
         done = done.unionByName(progress).groupBy("server").agg(F.max("last_no").alias("last_no"))
     staging = new_work_dir(spark, "audit-progress")
     done.write.parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(progress_path)
+    spark.read.parquet(staging).write.mode("overwrite").parquet(f"{dest}/_progress")
     return files
 
 
@@ -121,12 +151,12 @@ LOAD_SCHEMA = ("server string, file_no bigint, line_no bigint, ts timestamp_ntz,
 
 
 def read_loaded(spark: SparkSession, dest: str) -> DataFrame:
-    """The loaded audit table; empty before the first file is loaded."""
-    try:
-        return spark.read.parquet(f"{dest}/records").select(
-            *[F.col(c).cast("bigint") if c == "file_no" else F.col(c) for c in LOAD_COLUMNS])
-    except Exception:  # nothing loaded yet
+    """The loaded audit table; empty before the first record is loaded."""
+    path = f"{dest}/records"
+    if not (is_dir(spark, path) and list_dirs(spark, path, complete_only=False)):
         return spark.createDataFrame([], LOAD_SCHEMA)
+    return spark.read.parquet(path).select(
+        *[F.col(c).cast("bigint") if c == "file_no" else F.col(c) for c in LOAD_COLUMNS])
 
 
 NORMALIZE_SQL = r"""

@@ -63,6 +63,32 @@ def test_audit_rerun_adds_nothing(spark, sample, tmp_path):
     assert audit.read_loaded(spark, str(tmp_path)).count() == n
 
 
+def test_audit_files_are_opened_once(spark, tmp_path):
+    # Audit records made up for this test.
+    def record(server, n):
+        return f"ONLN|2026-03-01 10:00:{n:02}.000|host|{n}|{server}|ann|0|OPDB|crm|{n}||||||||"
+    folder, dest = tmp_path / "audit", str(tmp_path / "loaded")
+    folder.mkdir()
+    for name, count in (("a.1", 3), ("a.2", 2), ("a.10", 4), ("a.11", 1), ("b.c.7", 2), ("b.c.8", 1)):
+        lines = ["header", *[record(name.rpartition(".")[0], n) for n in range(count)]]
+        (folder / name).write_text("\n".join(lines) + "\n")
+    (folder / "notes.txt").write_text("no audit file")
+
+    def loaded():
+        return sorted((r.server, r.file_no, r.line_no, r.pid) for r in audit.read_loaded(spark, dest).collect())
+    assert loaded() == []
+    assert audit.load_new_files(spark, str(folder), dest, max_files=2) == 3
+    first = [("a", 1, n + 2, n) for n in range(3)] + [("a", 2, n + 2, n) for n in range(2)] + [
+        ("b.c", 7, n + 2, n) for n in range(2)]
+    assert loaded() == first
+    for name in ("a.1", "a.2", "b.c.7"):                       # reading one of these again would add a record
+        (folder / name).write_text("\n" * 50 + record("again", 59))
+    (folder / "b.c.9").write_text("")
+    assert audit.load_new_files(spark, str(folder), dest) == 2
+    assert loaded() == sorted(first + [("a", 10, n + 2, n) for n in range(4)] + [("b.c", 8, 2, 0)])
+    assert audit.load_new_files(spark, str(folder), dest) == 0
+
+
 def test_sampled_histogram_within_dkw_bound(spark, sample):
     root, con = sample
     values = sorted(r[0] for r in con.execute(

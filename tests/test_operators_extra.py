@@ -88,6 +88,20 @@ def test_load_job_status_codes(spark):
     assert got == {7: 0, 8: 2, 9: -2}
 
 
+def test_maintenance_run_order(spark):
+    due = spark.createDataFrame([(1, 7, "crm", "a", 100, 20, 20.0), (1, 8, "crm", "b", 0, 5, None), (2, 7, "hr", "c", 10, 9, 90.0)],
+                                "instance_id long, partnum long, dbsname string, tabname string, rows_counted long, "
+                                "changed_rows long, change_pct double")
+    cols = spark.createDataFrame([(i, p, n, f"c{n}") for i, p in ((1, 7), (1, 8), (2, 7), (2, 9)) for n in (1, 2)],
+                                 "instance_id long, partnum long, colno int, colname string")
+    idx = spark.createDataFrame([(1, 7, "ix", [2, 0])], "instance_id long, partnum long, idxname string, parts array<int>")
+    got = statistics.maintenance_run(due, cols, idx).orderBy("instance_id", "step").collect()
+    assert [(r.instance_id, r.step, r.tabname, r.mode, r.columns) for r in got] == [
+        (1, 1, "b", "LOW", ["*"]), (1, 2, "b", "MEDIUM", ["c1", "c2"]),
+        (1, 3, "a", "LOW", ["c2"]), (1, 4, "a", "MEDIUM", ["c1"]), (1, 5, "a", "HIGH", ["c2"]),
+        (2, 1, "c", "LOW", ["*"]), (2, 2, "c", "MEDIUM", ["c1", "c2"])]
+
+
 def test_statistics_plan_modes(spark):
     cols = spark.createDataFrame([(100, 1, "a"), (100, 2, "b"), (100, 3, "c"), (101, 1, "x")],
                                  "tabid long, colno int, colname string")
