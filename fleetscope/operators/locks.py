@@ -135,12 +135,16 @@ def lock_waiters(locks: DataFrame, threads: DataFrame, partitions: DataFrame) ->
 
 
 def wait_edges(locks: DataFrame, threads: DataFrame) -> DataFrame:
-    """Thread-to-thread wait edges: a waiting thread points at the owner of the awaited lock."""
+    """Thread-to-thread wait edges: a waiting thread points at the owner of the awaited lock.
+
+    All sides grow with the fleet, so the joins sort and merge: a side that
+    is small as stored can be large once the driver holds it for a broadcast.
+    """
     waiting = threads.filter(F.col("lkwait") != 0).select(*SNAPSHOT, "tid", F.col("lkwait").alias("address"))
     lk = locks.select(*SNAPSHOT, "address", "owner")
     owners = threads.select(*SNAPSHOT, F.col("address").alias("owner"), F.col("tid").alias("next_tid"))
-    return (waiting.join(lk, SNAPSHOT + ["address"], "inner")
-            .join(owners, SNAPSHOT + ["owner"], "inner")
+    return (waiting.join(lk.hint("merge"), SNAPSHOT + ["address"], "inner")
+            .join(owners.hint("merge"), SNAPSHOT + ["owner"], "inner")
             .select(*SNAPSHOT, "tid", "next_tid"))
 
 
@@ -152,20 +156,24 @@ def lock_wait_chains(locks: DataFrame, threads: DataFrame, max_depth: int | None
     walks by one edge at once.  A walk ends at a thread without an edge (the
     root) or at a thread it has already visited (a cycle).  The loop stops at
     the largest snapshot thread count; going past it raises.  Lineage is cut
-    with reliable checkpoints in the session's checkpoint folder.
+    with reliable checkpoints in the session's checkpoint folder.  The edges
+    are shuffled and sorted once for all rounds; a round moves only the walks.
     """
     from fleetscope.session import checkpoint_root
-    checkpoint_root(threads.sparkSession)
+    spark = threads.sparkSession
+    checkpoint_root(spark)
     edges = wait_edges(locks, threads).cache()
     if max_depth is None:
         row = threads.groupBy(*SNAPSHOT).count().agg(F.max("count")).collect()[0][0]
         max_depth = int(row or 0)
     frontier = edges.select(*SNAPSHOT, "tid", F.col("tid").alias("cur"), F.array("tid").alias("seen"))
-    step = edges.select(*SNAPSHOT, F.col("tid").alias("cur"), F.col("next_tid").alias("nxt"))
+    at = SNAPSHOT + ["cur"]
+    step = (edges.select(*SNAPSHOT, F.col("tid").alias("cur"), F.col("next_tid").alias("nxt"))
+            .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *at).sortWithinPartitions(*at).cache())
     done = []
     rounds = 0
     while True:
-        j = frontier.join(step, SNAPSHOT + ["cur"], "left")
+        j = frontier.join(step.hint("merge"), at, "left").cache()
         depth = (F.size("seen") - 1).alias("depth")
         ended = (j.filter(F.col("nxt").isNull() | F.array_contains("seen", F.col("nxt")))
                  .select(*SNAPSHOT, "tid",
@@ -177,8 +185,6 @@ def lock_wait_chains(locks: DataFrame, threads: DataFrame, max_depth: int | None
         if rounds % checkpoint_every == 0:
             frontier = frontier.checkpoint()
             ended = ended.checkpoint()
-        else:
-            frontier = frontier.cache()
         done.append(ended)
         if frontier.isEmpty():
             break
