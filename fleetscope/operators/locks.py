@@ -201,19 +201,22 @@ def blocking_report(chains: DataFrame, threads: DataFrame, sessions: DataFrame,
 
     ``chains`` are rows of :func:`lock_wait_chains`, of which cycles have no
     root and are left out; ``statements`` holds each session's current
-    statement as ``sql_text``.
+    statement as ``sql_text``.  The joins sort and merge, as in
+    :func:`wait_edges`.
     """
     waiters = threads.select(*SNAPSHOT, "tid", "sid", "start_wait")
-    blocked = (chains.filter(F.col("root_tid").isNotNull()).join(waiters, SNAPSHOT + ["tid"])
+    blocked = (chains.filter(F.col("root_tid").isNotNull()).join(waiters.hint("merge"), SNAPSHOT + ["tid"])
                .groupBy(*SNAPSHOT, "root_tid").agg(
                    F.count("*").alias("blocked_threads"),
                    F.count_distinct(F.when(F.col("sid") != 0, F.col("sid"))).alias("blocked_sessions"),
                    F.max("depth").alias("max_depth"),
                    F.max(epoch_seconds("snapshot_ts") - F.col("start_wait")).alias("longest_wait_s")))
     roots = threads.select(*SNAPSHOT, F.col("tid").alias("root_tid"), "sid", "username")
-    return (blocked.join(roots, SNAPSHOT + ["root_tid"], "left")
-            .join(sessions.select(*SNAPSHOT, "sid", "hostname", "progname"), SNAPSHOT + ["sid"], "left")
-            .join(statements.select(*SNAPSHOT, "sid", F.col("sql_text").alias("current_sql")), SNAPSHOT + ["sid"], "left")
+    clients = sessions.select(*SNAPSHOT, "sid", "hostname", "progname")
+    current = statements.select(*SNAPSHOT, "sid", F.col("sql_text").alias("current_sql"))
+    return (blocked.join(roots.hint("merge"), SNAPSHOT + ["root_tid"], "left")
+            .join(clients.hint("merge"), SNAPSHOT + ["sid"], "left")
+            .join(current.hint("merge"), SNAPSHOT + ["sid"], "left")
             .select(*SNAPSHOT, "root_tid", "sid", "username", "hostname", "progname", "current_sql", "blocked_threads",
                     "blocked_sessions", "max_depth", "longest_wait_s"))
 

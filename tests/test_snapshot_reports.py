@@ -71,7 +71,7 @@ def test_wait_chain_cycle_and_root(spark):
     assert got == {1: (3, 2, False), 2: (3, 1, False), 4: (None, 1, True), 5: (None, 1, True)}
 
 
-@pytest.mark.parametrize("job", [S.lock_wait_chains], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [S.lock_wait_chains, S.blocking_report], ids=lambda job: job.__name__)
 def test_lock_waits_are_joined_without_broadcasts(spark, sample, job):
     # Tables that grow with the fleet must not pass through the driver, however small they are here.
     plan = job(spark, sample[0])._jdf.queryExecution().executedPlan().toString()
