@@ -57,9 +57,10 @@ def state_intervals(stamped: DataFrame) -> DataFrame:
             .when(_starts("message", SECONDARY), "C").when(_starts("message", STOP), "X")
             .when(_starts("message", HEARTBEAT), "H"))
     cause = F.when(F.col("message").startswith(PANIC), "panic").when(kind == "X", "stop").when(kind == "S", "crash")
-    beats = (stamped.filter(F.col("event_ts").isNotNull())
+    # One pattern picks the lines, so that most messages are looked at once and not for every prefix.
+    known = F.col("message").rlike(f"^(?:{'|'.join((*STARTUP, *ONLINE, *SECONDARY, *STOP, *HEARTBEAT))})")
+    beats = (stamped.filter(F.col("event_ts").isNotNull() & known)
              .select("instance_id", *ORDER, kind.alias("kind"), cause.alias("cause"))
-             .filter(F.col("kind").isNotNull())
              .withColumn("day", F.to_date("event_ts")))
     keys = ["instance_id"]
     state_kind = F.when(F.col("kind") != "H", F.col("kind"))

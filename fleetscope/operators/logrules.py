@@ -51,8 +51,9 @@ def first_matching_rule(rule_rows: list, text: F.Column, version: F.Column) -> F
 def classify_lines(lines: DataFrame, instances: DataFrame, rule_rows: list) -> DataFrame:
     """Each line with the first applicable rule; lines without one give no row."""
     inst = instances.select("instance_id", "major_version")
-    j = lines.join(inst, "instance_id", "inner")
-    rule = first_matching_rule(rule_rows, collapse_ws(F.col("line")), F.col("major_version"))
+    # The text is made before the join: made after it, every rule would make it anew.
+    j = lines.select(*LINE_KEY, collapse_ws(F.col("line")).alias("_text")).join(inst, "instance_id", "inner")
+    rule = first_matching_rule(rule_rows, F.col("_text"), F.col("major_version"))
     return (j.withColumn("_rule", rule).filter(F.col("_rule").isNotNull())
             .select(*LINE_KEY, *[F.col(f"_rule.{f}").alias(f) for f in RULE_FIELDS]))
 

@@ -58,11 +58,11 @@ def noise_filter(server_log: DataFrame, patterns: Sequence[str] = DEFAULT_NOISE_
 
 def collapse_ws(col: F.Column) -> F.Column:
     """Each run of white space replaced by one space."""
-    return F.regexp_replace(col, r"\s+", " ")
+    return F.regexp_replace(col, r"\s{2,}|[^\S ]", " ")     # single spaces, the most common runs, stay as they are
 
 
 def _trim_ws(col: F.Column) -> F.Column:
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(" \t\n\x0b\f\r"))
 
 
 def stamp_lines(lines: DataFrame, block: int = LINE_BLOCK, dedup: bool = False) -> DataFrame:
@@ -78,7 +78,7 @@ def stamp_lines(lines: DataFrame, block: int = LINE_BLOCK, dedup: bool = False)
         lines = (lines.withColumn("_blk", F.floor(F.col("line_no") / block))
                  .repartition("instance_id", "file", "_blk")
                  .dropDuplicates(["instance_id", "file", "_blk", "line_no"]))
-    t = lines.withColumn("_t", _trim_ws(F.col("line")))
+    t = lines.select(*[c for c in lines.columns if c != "line"], _trim_ws(F.col("line")).alias("_t"))
     header_date = F.when(
         F.col("_t").rlike(HEADER_RE),
         F.try_make_timestamp_ntz(
@@ -87,18 +87,18 @@ def stamp_lines(lines: DataFrame, block: int = LINE_BLOCK, dedup: bool = False)
             F.regexp_extract("_t", HEADER_RE, 3).cast("int"), F.lit(0), F.lit(0), F.lit(0)))
     t = t.withColumn("_hdr", header_date).withColumn("_blk", F.floor(F.col("line_no") / block))
     t = seq.carry_forward(t, ["instance_id", "file"], "_blk", ["line_no"], "_hdr", "_date")
-    dated = F.col("_t").rlike(DATED_RE)
-    timed = F.col("_t").rlike(TIMED_RE)
+    t = t.withColumn("_dated", F.col("_t").rlike(DATED_RE))
+    dated, timed = F.col("_dated"), F.col("_t").rlike(TIMED_RE)
 
-    def part(rx: str, i: int) -> F.Column:
-        return F.regexp_extract("_t", rx, i).cast("int")
+    def part(start: int) -> F.Column:
+        return F.substring("_t", start, 2).try_cast("int")
 
-    dated_ts = F.try_make_timestamp_ntz(part(DATED_RE, 3) + 2000, part(DATED_RE, 1), part(DATED_RE, 2),
-                                        part(DATED_RE, 4), part(DATED_RE, 5), part(DATED_RE, 6))
+    # Both prefixes have a fixed width, so their parts stand at fixed places.
+    dated_ts = F.try_make_timestamp_ntz(part(7) + 2000, part(1), part(4), part(10), part(13), part(16))
     timed_ts = F.try_make_timestamp_ntz(F.year("_date"), F.month("_date"), F.dayofmonth("_date"),
-                                        part(TIMED_RE, 1), part(TIMED_RE, 2), part(TIMED_RE, 3))
+                                        part(1), part(4), part(7))
     event_ts = F.when(dated, dated_ts).otherwise(timed_ts)
-    rest = F.when(dated, F.regexp_replace("_t", DATED_RE, "")).otherwise(F.regexp_replace("_t", TIMED_RE, ""))
+    rest = F.expr("substring(_t, if(_dated, 18, 9))")
     return (t.filter(dated | timed)
             .select(*LINE_KEY, event_ts.alias("event_ts"), _trim_ws(collapse_ws(rest)).alias("message"),
                     "collected_at"))

@@ -120,3 +120,9 @@ def test_timeline_lists_every_interval_with_its_instance(spark, sample):
     want = sorted((i.instance_id, servers.get(i.instance_id), i.state, i.start_ts, i.end_ts,
                    int((i.end_ts - i.start_ts).total_seconds())) for i in intervals)
     assert got == want and want
+
+
+def test_rules_share_one_normalized_text(spark, sample):
+    # Each rule used to normalize the line again, which took most of the time of every job that reads log alarms.
+    plan = L.log_alarm_classification(spark, sample[0])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
