@@ -179,12 +179,11 @@ def test_findings_rerun_replaces_cycle(spark, sample, tmp_path):
     assert once == twice > 0
 
 
-def test_in_task_bins_match_sequential_greedy_model():
+def test_in_task_bins_match_sequential_greedy_model(spark):
+    import math
     import random
 
-    import pandas as pd
-
-    from fleetscope.operators.statistics import _bins_in_one_task
+    from fleetscope.operators.histograms import equal_depth_bins
 
     def model(values, counts, target):
         bins, cur, no = [], [], 1
@@ -198,10 +197,14 @@ def test_in_task_bins_match_sequential_greedy_model():
         return bins
 
     rng = random.Random(11)
-    for _ in range(500):
-        values = rng.sample(range(-500, 500), rng.randint(0, 30))
-        counts = [rng.randint(1, 9) for _ in values]
-        target = rng.choice([1, 2, 5, 20, 1000])
-        pdf = pd.DataFrame({"v": values, "c": counts}, dtype="int64")
-        got = [tuple(int(x) for x in r) for r in _bins_in_one_task(pdf, target).itertuples(index=False)]
-        assert got == model(values, counts, target)
+    for resolution in (0.1, 5, 20, 50, 100):
+        cases = []
+        for _ in range(100):
+            values = rng.sample(range(-500, 500), rng.randint(0, 30))
+            cases.append((values, [rng.randint(1, 9) for _ in values]))
+        rows = [(s, v) for s, (values, counts) in enumerate(cases) for v, c in zip(values, counts) for _ in range(c)]
+        got = {}
+        for r in equal_depth_bins(spark.createDataFrame(rows, "series int, v long"), ["v"], resolution).collect():
+            got.setdefault(r.series, []).append((r.bin_no, r.lo.v, r.hi.v, r.n, r.distinct))
+        for s, (values, counts) in enumerate(cases):
+            assert sorted(got.get(s, [])) == model(values, counts, math.ceil(sum(counts) * resolution / 100))
