@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.sources.tables import SNAPSHOT
+from fleetscope.sources.tables import SNAPSHOT, write_by_day
 
 SNAPSHOT_TABLES = ["dbspaces", "dbchunks", "partition_snapshots", "session_snapshots", "thread_snapshots",
                    "lock_snapshots"]
@@ -39,9 +39,7 @@ def load_snapshot_table(name: str, df: DataFrame, dest: str) -> DataFrame:
     report; a rerun overwrites the days it covers.
     """
     counted = dedup_with_counts(df).persist(StorageLevel.MEMORY_AND_DISK)
-    (counted.drop("_copies")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("instance_id", "day").parquet(f"{dest}/{name}"))
+    write_by_day(counted.drop("_copies"), f"{dest}/{name}")
     return load_report(name, counted)
 
 
