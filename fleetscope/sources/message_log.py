@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions import sequence as seq
+from fleetscope.sources.tables import write_by_day
 
 LINE_KEY = ["instance_id", "file", "line_no"]
 
@@ -110,10 +111,7 @@ def message_log_ingest(server_log: DataFrame) -> DataFrame:
 
 def write_stamped(stamped: DataFrame, path: str) -> None:
     """Store stamped lines partitioned by instance and day; a rerun replaces the days it covers."""
-    (stamped.withColumn("day", F.to_date("event_ts"))
-     .repartition("instance_id", "day")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("instance_id", "day").parquet(path))
+    write_by_day(stamped.withColumn("day", F.to_date("event_ts")).repartition("instance_id", "day"), path)
 
 
 INGEST_SQL = r"""
